@@ -50,8 +50,8 @@ def infer_field_types(lines: DataFrame, names: list[str]) -> DataFrame:
         .agg(F.max("rank").alias("rank"), F.count("rank").alias("n_values"), F.count("*").alias("n_fields"))
         .select(
             "file_name",
-            F.lit(names)[F.col("column_no")].alias("column_name"),
-            F.coalesce(F.lit(list(INFERRED_TYPES))[F.col("rank")], F.lit("double")).alias("inferred_type"),
+            F.get(F.lit(names), "column_no").alias("column_name"),
+            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "rank"), F.lit("double")).alias("inferred_type"),
             "n_values",
             F.expr("n_fields - n_values AS n_missing"),
         )
