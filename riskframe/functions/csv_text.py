@@ -37,10 +37,10 @@ def unquoted(field: str) -> Column:
     return F.expr(f"""if(startswith(`{field}`, '"'), replace({inner}, '""', '"'), `{field}`)""")
 
 
-def parsed(text: str, data_type: str = "string") -> Column:
-    """Unquoted text as a value of the type; null if it spells a missing value or cannot be cast."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"try_cast(if(`{text}` IN ({tokens}), NULL, `{text}`) AS {data_type})")
+def unless_missing(text: str) -> Column:
+    """Unquoted text, or null if it spells a missing value."""
+    # An IN list per column would make the generated code of a wide table too large for the JVM to compile.
+    return F.expr(f"if(find_in_set(`{text}`, '{','.join(MISSING_TOKENS)}') > 0, NULL, `{text}`)")
 
 
 def is_number(text: str, data_type: str) -> Column:

@@ -1,18 +1,18 @@
-"""Choosing columns by type, filling them, and stacking the columns of many tables."""
+"""Choosing columns by type, filling them, and other small steps on whole tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructType
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructType
 
 
-def columns_of_type(df: DataFrame, data_type: type[DataType], exclude: Collection[str] = ()) -> list[str]:
+def columns_of_type(df: DataFrame, data_type: type | tuple[type, ...], exclude: Collection[str] = ()) -> list[str]:
     """The names of the columns of a type, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, data_type) and field.name not in exclude]
 
@@ -56,31 +56,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def stack_cells(
-    tables: Mapping[str, DataFrame],
-    pick: Callable[[DataFrame], Sequence[str]],
-    value_type: str,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One row ``(table_name, column_name, value, *keep)`` per cell of the picked columns.
-
-    In this form a single aggregation serves any number of columns, and each table is scanned once.
-    """
-
-    def cells(table_name: str, df: DataFrame) -> DataFrame:
-        names = pick(df)
-        if not names:
-            no_cell = {"column_name": F.lit(""), "value": F.lit(None)}
-            stacked = df.withColumns(no_cell).where(F.lit(False))
-        else:
-            stacked = df.unpivot(list(keep), list(names), "column_name", "value")
-        return stacked.select(
-            F.lit(table_name).alias("table_name"), "column_name", F.col("value").cast(value_type), *keep
-        )
-
-    return union_all(cells(name, df) for name, df in tables.items())
-
-
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few records, such as one per fold or column, that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.columns import small_table, stack_cells, text_columns, union_all
+from riskframe.operators.cells import Cells
+from riskframe.operators.columns import text_columns, union_all
 from riskframe.operators.joins import heavy_keys, row_bytes, salted_join
 from riskframe.operators.slicing import with_preceding
 from riskframe.session import broadcast_bytes
@@ -47,8 +48,9 @@ def first_values(df: DataFrame, column: str, order: str, n: int) -> list[str]:
 
 
 def _first_appearances(tables: Mapping[str, DataFrame], order: str) -> DataFrame:
-    cells = stack_cells(tables, text_columns, "string", keep=[order])
-    return cells.where("value IS NOT NULL").groupBy(*ENTRY).agg(F.min(order).alias("_first"))
+    cells = Cells(tables, text_columns, "string", keep=[order])
+    values = cells.rows.where("value IS NOT NULL").groupBy("column_no", "value")
+    return cells.named(values.agg(F.min(order).alias("_first")))
 
 
 def _number(appearances: DataFrame) -> DataFrame:
@@ -113,27 +115,26 @@ def unseen_categories(fitted: DataFrame, arriving: DataFrame, order: str) -> Dat
     ``top_unseen`` is the unseen value with most rows, the earliest on ties.
     """
     columns = text_columns(fitted)
-    cells = stack_cells({"fitted": fitted, "arriving": arriving}, lambda _: columns, "string", keep=[order])
-    values = cells.groupBy("column_name", "value").agg(
-        F.expr("count_if(table_name = 'arriving') AS n"),
-        F.expr(f"min(`{order}`) AS first_row"),
-        F.expr("value IS NOT NULL AND bool_or(table_name = 'fitted') AS known"),
-        F.expr("value IS NOT NULL AND bool_and(table_name = 'arriving') AS unseen"),
+    both = union_all(
+        df.select(*columns, F.col(order).alias("_order"), F.lit(arrives).alias("_arrives"))
+        for df, arrives in ((fitted, False), (arriving, True))
     )
-    # One blank row per column keeps it in the report when both tables are empty.
-    blanks = small_table(fitted.sparkSession, ({"column_name": name} for name in columns), "column_name string")
-    return (
-        values.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.expr("count_if(known) AS dictionary_size"),
-            F.expr("sum(if(known, n, 0)) AS n_known"),
-            F.expr("coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS n_null"),
-            F.expr("sum(if(unseen, n, 0)) AS n_unseen"),
-            F.expr("count_if(unseen) AS n_unseen_values"),
-            F.expr("min_by(value, struct(-n, first_row)) FILTER (WHERE unseen) AS top_unseen"),
-        )
+    cells = Cells({"both": both}, text_columns, "string", keep=["_order", "_arrives"])
+    values = cells.rows.groupBy("column_no", "value").agg(
+        F.expr("count_if(_arrives) AS n"),
+        F.expr("min(_order) AS first_row"),
+        F.expr("value IS NOT NULL AND NOT bool_and(_arrives) AS known"),
+        F.expr("value IS NOT NULL AND bool_and(_arrives) AS unseen"),
     )
+    return cells.per_column(
+        values,
+        "count_if(known) AS dictionary_size",
+        "sum(if(known, n, 0)) AS n_known",
+        "coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS n_null",
+        "sum(if(unseen, n, 0)) AS n_unseen",
+        "count_if(unseen) AS n_unseen_values",
+        "min_by(value, struct(-n, first_row)) FILTER (WHERE unseen) AS top_unseen",
+    ).drop("table_name")
 
 
 def estimate_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:

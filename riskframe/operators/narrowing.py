@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import FLOAT_MAX
-from riskframe.operators.columns import double_columns, small_table, stack_cells
+from riskframe.operators.cells import Cells
+from riskframe.operators.columns import double_columns, small_table
 from riskframe.operators.profiling import profile
 
 log = logging.getLogger(__name__)
@@ -122,31 +123,25 @@ def float_losses(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``n_values`` fit a float and ``n_unfit`` do not. Of the former, ``n_changed`` are altered, by at most
     ``max_abs_error``, and ``n_merged`` distinct values can no longer be told from a neighbour.
     """
-    column = ["table_name", "column_name"]
-    values = (
-        stack_cells(tables, double_columns, "double")
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .groupBy(*column, "value")
+    cells = Cells(tables, double_columns, "double")
+    floats = (
+        cells.rows.where("NOT isnan(value) AND value IS NOT NULL")
+        .groupBy("column_no", "value")
         .count()
-        .withColumn("rounded", F.expr(f"if(abs(value) <= double('{FLOAT_MAX}'), double(float(value)), NULL)"))
-    )
-    floats = values.groupBy(*column, "rounded").agg(
-        F.expr("sum(count) AS n"),
-        F.expr("sum(if(rounded != value, count, 0)) AS n_changed"),
-        F.expr("count(*) - 1 AS n_merged"),
-        F.expr("max(abs(rounded - value)) AS error"),
-    )
-    # One blank row per column keeps it in the report when it has no values.
-    names = (dict(zip(column, (table, name))) for table, df in tables.items() for name in double_columns(df))
-    blanks = small_table(floats.sparkSession, names, "table_name string, column_name string")
-    return (
-        floats.unionByName(blanks, allowMissingColumns=True)
-        .groupBy(*column)
+        .withColumn("rounded", F.expr(f"if(abs(value) <= {FLOAT_MAX}, double(float(value)), NULL)"))
+        .groupBy("column_no", "rounded")
         .agg(
-            F.expr("sum(if(rounded IS NULL, 0, n)) AS n_values"),
-            F.expr("coalesce(sum(n) FILTER (WHERE rounded IS NULL), 0) AS n_unfit"),
-            F.expr("coalesce(sum(n_changed), 0) AS n_changed"),
-            F.expr("sum(if(rounded IS NULL, 0, n_merged)) AS n_merged"),
-            F.expr("max(error) AS max_abs_error"),
+            F.expr("sum(count) AS n"),
+            F.expr("sum(if(rounded != value, count, 0)) AS n_changed"),
+            F.expr("count(*) - 1 AS n_merged"),
+            F.expr("max(abs(rounded - value)) AS error"),
         )
     )
+    return cells.per_column(
+        floats,
+        "sum(if(rounded IS NULL, 0, n)) AS n_values",
+        "coalesce(sum(n) FILTER (WHERE rounded IS NULL), 0) AS n_unfit",
+        "coalesce(sum(n_changed), 0) AS n_changed",
+        "sum(if(rounded IS NULL, 0, n_merged)) AS n_merged",
+        "max(error) AS max_abs_error",
+    )

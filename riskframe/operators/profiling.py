@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField
 
-from riskframe.operators.columns import union_all
+from riskframe.operators.cells import Cells
+from riskframe.operators.columns import columns_of_type, union_all
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,49 +47,26 @@ def _column_statistics(field: StructField) -> str:
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column of numbers or text: figures that two copies of a table must share.
+    """Per integer, floating-point and text column: figures that two copies of a table must share.
 
     ``n_rows``, ``n_missing``, the exact ``n_distinct``, and ``total``: the sum of the finite numbers, or
     of the text lengths in code points.
     """
 
-    def value_counts(table_name: str, df: DataFrame) -> DataFrame:
-        cells = ", ".join(_typed_cell(number, field) for number, field in enumerate(df.schema))
-        counts = df.selectExpr(f"inline(array({cells}))").groupBy("column_no", "whole", "real", "text").count()
-        # One blank row per column keeps it in the result when the table is empty.
-        blanks = df.sparkSession.range(len(df.columns), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS count")
-        names = ", ".join(f"'{name}'" for name in df.columns)
-        return counts.unionByName(blanks, allowMissingColumns=True).withColumns(
-            {"table_name": F.lit(table_name), "column_name": F.expr(f"array({names})[column_no]")}
+    def totals(types: tuple[type, ...], value_type: str, value: str, size: str) -> DataFrame:
+        cells = Cells(tables, lambda df: columns_of_type(df, types), value_type)
+        return cells.per_column(
+            cells.rows.groupBy("column_no", F.expr(value).alias("value")).count(),
+            "coalesce(sum(count), 0) AS n_rows",
+            "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS n_missing",
+            "count(value) AS n_distinct",
+            f"coalesce(sum(double({size}) * count), 0) AS total",
         )
 
-    return (
-        union_all(value_counts(name, df) for name, df in tables.items())
-        .selectExpr(
-            "*",
-            "whole IS NULL AND real IS NULL AND text IS NULL AS missing",
-            "coalesce(double(whole), if(abs(real) < double('inf'), real, NULL), length(text), 0) AS size",
-        )
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("sum(count) AS n_rows"),
-            F.expr("sum(if(missing, count, 0)) AS n_missing"),
-            F.expr("count_if(NOT missing) AS n_distinct"),
-            F.expr("sum(size * count) AS total"),
-        )
-    )
-
-
-def _typed_cell(column_no: int, field: StructField) -> str:
-    """A cell with its value in the one of three slots that holds it without loss."""
-    whole = real = text = "NULL"
-    if isinstance(field.dataType, IntegralType):
-        whole = f"`{field.name}`"
-    elif isinstance(field.dataType, (FloatType, DoubleType)):
-        real = f"nanvl(`{field.name}`, NULL)"
-    else:
-        text = f"`{field.name}`"
-    return (
-        f"named_struct('column_no', {column_no}, 'whole', bigint({whole}), 'real', double({real}), "
-        f"'text', string({text}))"
+    return union_all(
+        [
+            totals((IntegralType,), "bigint", "value", "value"),
+            totals((FloatType, DoubleType), "double", "nanvl(value, NULL)", "if(abs(value) < double('inf'), value, 0)"),
+            totals((StringType,), "string", "value", "length(value)"),
+        ]
     )

@@ -52,6 +52,20 @@ def mean_blends(predictions: DataFrame) -> DataFrame:
     return attach(blends, run_means, [RUN], [APPLICANT])
 
 
+def approx_rank_blends(predictions: DataFrame) -> DataFrame:
+    """Per run and test applicant: ``n_models`` and the approximate ``rank_blend``."""
+    # Dropping repeats per applicant leaves an applicant's scores next to each other. They then combine
+    # before the blend's shuffle, so this is the only shuffle of all rows.
+    scores = (
+        predictions.where(f"{DATA_SET} = 'test'")
+        .groupBy(RUN, APPLICANT)
+        .agg(F.array(*score_per_fold()).alias("scores"))
+        .selectExpr(RUN, APPLICANT, f"posexplode(scores) AS ({FOLD}, score)")
+        .where(HAS_SCORE)
+    )
+    return WITHIN_RUN.approx_rank_blend(checkpoint(scores))
+
+
 def leaderboard(predictions: DataFrame, train: DataFrame) -> DataFrame:
     """Per run: its folds with an AUC, their ``mean_auc``, the ``pooled_auc`` of all its rows and its ``place``."""
     # Every row is counted in its fold and once more in the pool, which is marked by a null fold.

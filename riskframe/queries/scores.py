@@ -67,7 +67,7 @@ def rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank blend to within 0.01, from histograms instead of a sort."""
-    blends = runs.WITHIN_RUN.approx_rank_blend(_test_scores(spark, data_dir))
+    blends = runs.approx_rank_blends(read_table(spark, data_dir, FOLD_PREDICTIONS))
     return blends.selectExpr(RUN, APPLICANT, "n_models AS n_folds", "rank_blend AS blend")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.csv_text import INFERRED_TYPES, parsed, type_rank
+from riskframe.functions.csv_text import INFERRED_TYPES, type_rank, unless_missing
 from riskframe.operators.columns import small_table
 from riskframe.operators.joins import attach
 from riskframe.schema import InputError
@@ -59,7 +59,7 @@ def read_csv(
     lines = spark.read.options(**options).schema(header).csv(path)
     needs_order = order is not None and order not in names
     position = [F.expr(part) for part in _POSITION] if needs_order else []
-    rows = lines.select(*(parsed(raw).alias(name) for raw, name in zip(header.names, names)), *position)
+    rows = lines.select(*(unless_missing(raw).alias(name) for raw, name in zip(header.names, names)), *position)
     if needs_order:
         rows = _number_lines(checkpoint(rows), order).select(*names, order)
     if types is None:

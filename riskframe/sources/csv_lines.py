@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.csv_text import INFERRED_TYPES, is_number, parsed, split_fields, type_rank, unquoted
+from riskframe.functions.csv_text import INFERRED_TYPES, is_number, split_fields, type_rank, unless_missing, unquoted
 
 SKIPPED = "skipped"
 OK = "ok"
@@ -70,5 +70,5 @@ def _with_field_texts(lines: DataFrame, names: list[str]) -> DataFrame:
     return (
         split.selectExpr("*", *(f"_fields[{number}] AS `{name}`" for number, name in enumerate(names)))
         .withColumns({name: unquoted(name) for name in names})
-        .withColumns({name: parsed(name) for name in names})
+        .withColumns({name: unless_missing(name) for name in names})
     )

@@ -10,6 +10,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a :func:`scratch_folder` and remove it as soon as the block is left."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder, for a plan that reads it several times."""
     shared_folder(df.sparkSession)
