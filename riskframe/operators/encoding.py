@@ -17,7 +17,7 @@ from riskframe.operators.columns import text_columns, union_all
 from riskframe.operators.joins import heavy_keys, row_bytes, salted_join
 from riskframe.operators.slicing import with_preceding
 from riskframe.session import broadcast_bytes
-from riskframe.sources.folders import checkpoint, write_parquet
+from riskframe.sources.folders import write_parquet
 
 UNKNOWN_CODE = -1
 COLUMN = ["table_name", "column_name"]
@@ -54,7 +54,7 @@ def _first_appearances(tables: Mapping[str, DataFrame], order: str) -> DataFrame
 
 
 def _number(appearances: DataFrame) -> DataFrame:
-    numbered = with_preceding(checkpoint(appearances), COLUMN, F.col("_first"), ENTRY, sums={"code": F.lit(1)})
+    numbered = with_preceding(appearances, COLUMN, F.col("_first"), ENTRY, sums={"code": F.lit(1)}, compute_once=True)
     return numbered.selectExpr(*ENTRY, "int(code) AS code")
 
 

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.operators.joins import keep_keys
 from riskframe.sources.stored_tables import KeyedTable
 
 
@@ -45,7 +46,7 @@ class IncrementalSummary:
         summary = self._summary
         partials = summary.partials(rows)
         if self._partials.batches():
-            touched = self._partials.read().join(partials.select(summary.key), summary.key, "left_semi")
+            touched = keep_keys(self._partials.read(), rows.select(summary.key), summary.grain)
             partials = summary.merge(touched.unionByName(partials))
         self._partials.upsert(partials, batch)
         self.table.upsert(summary.finish(self._partials.changes(batch)), batch)

@@ -1,4 +1,4 @@
-"""Left joins to tables that have one row per key, safe when one key holds a large share of the rows."""
+"""Joins to tables that have one row per key, safe when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.columns import text_columns
 from riskframe.operators.slicing import PROBES_PER_SLICE, probe_rows
 from riskframe.session import broadcast_bytes
-from riskframe.sources.folders import checkpoint
+from riskframe.sources.folders import checkpoint_and_sum
 
 _BYTES_PER_FIELD = 16
 
@@ -27,13 +27,21 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], identity: Seque
     The table is computed once and measured. A small one is broadcast and any other is salted.
     ``identity`` names columns that tell the rows of one key apart.
     """
-    table = checkpoint(table)
-    size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+    table, size = checkpoint_and_sum(table, row_bytes(table))
     if size <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(on), "left")
     return salted_join(rows, table, on, identity, heavy_keys(rows, on, identity))
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+    """The rows whose key is among ``keys``, a table of key columns that may have repeats.
+
+    The few keys of a small batch are broadcast, so picking its rows from a large table shuffles nothing.
+    """
+    wanted = keys.distinct().withColumn("_wanted", F.lit(True))
+    return attach(rows, wanted, keys.columns, [*keys.columns, *identity]).where("_wanted").select(*rows.columns)
+
+
 def heavy_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should take, or ``None`` if there are none.
 
@@ -69,21 +77,23 @@ def salted_join(
     return scattered.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
-def suffix_clashes(taken: Iterable[str], summaries: Mapping[str, DataFrame], key: str) -> dict[str, DataFrame]:
-    """Rename the columns whose names are taken, so that all summaries fit side by side in one table.
+def suffix_clashes(
+    taken: Iterable[str], summaries: Iterable[DataFrame], suffixes: Iterable[str], key: str
+) -> list[DataFrame]:
+    """Add its table's suffix to each column whose name is taken, so that the summaries fit side by side.
 
-    ``summaries`` maps a suffix to its table. Earlier tables keep their names, so the order matters.
+    Earlier tables keep their names, so the order matters.
     """
     used = {name.lower() for name in taken}
-    renamed = {}
-    for suffix, summary in summaries.items():
+    renamed = []
+    for summary, suffix in zip(summaries, suffixes, strict=True):
         names = []
         for name in summary.columns:
             while name != key and name.lower() in used:
                 name += suffix
             used.add(name.lower())
             names.append(name)
-        renamed[suffix] = summary.toDF(*names)
+        renamed.append(summary.toDF(*names))
     return renamed
 
 

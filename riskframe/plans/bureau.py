@@ -117,7 +117,7 @@ def summarise_credits(credits: DataFrame, flags: DataFrame, recipe: Recipe = CLA
     partitioned by applicant, so putting them side by side needs no further shuffle.
     """
     own_means = number_columns(credits, exclude=(ROW_NO, APPLICANT, CREDIT))
-    (flags,) = suffix_clashes(credits.columns, {"_balance": flags}, CREDIT).values()
+    (flags,) = suffix_clashes(credits.columns, [flags], ["_balance"], CREDIT)
     flag_means = flags.drop(CREDIT).columns
     summaries = [count_credits(credits), CreditSpacing().of(credits).drop("entries_in")]
     amounts = total_debts(credits.join(flags, CREDIT, "left"), recipe, [*own_means, *flag_means])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import keep_keys
 from riskframe.plans.bureau import credit_flags, summarise_credits
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.schema import APPLICANT, BUREAU_DELIVERY_FIELDS, CREDIT, ROW_NO
@@ -78,12 +79,11 @@ class CreditRegister:
         if batch in self._table.batches():
             return
         self.inbox.ingest(lines, batch)
-        newest = (
-            self.inbox.reports.read(batch)
-            .groupBy(CREDIT)
-            .agg(F.max_by(F.struct(*_FIELDS), ROW_NO).alias("report"), F.max(ROW_NO).alias(ROW_NO))
+        reports = self.inbox.reports.read(batch)
+        newest = reports.groupBy(CREDIT).agg(
+            F.max_by(F.struct(*_FIELDS), ROW_NO).alias("report"), F.max(ROW_NO).alias(ROW_NO)
         )
-        stored = self._table.read().select(CREDIT, "origin", "report_no")
+        stored = keep_keys(self._table.read().select(CREDIT, "origin", "report_no"), reports.select(CREDIT))
         changes = newest.join(stored, CREDIT, "left").where(f"report_no IS NULL OR {ROW_NO} > report_no")
         origin = "if(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"
         self._table.upsert(changes.selectExpr("report.*", origin, f"{ROW_NO} AS report_no"), batch)
@@ -124,8 +124,8 @@ class BureauFeatureStore:
             return
         self.register.merge(lines, batch)
         touched = checkpoint(self.register.owners_touched_by(batch))
-        credits = checkpoint(self.register.read().join(touched, APPLICANT, "left_semi"))
-        flags = self._flags.read().join(credits, CREDIT, "left_semi")
+        credits = checkpoint(keep_keys(self.register.read(), touched, [CREDIT]))
+        flags = keep_keys(self._flags.read(), credits.select(CREDIT))
         left_without_credits = touched.subtract(credits.select(APPLICANT).distinct())
         self._features.upsert(self._summarise(credits, flags, refreshed=True), batch, left_without_credits)
 

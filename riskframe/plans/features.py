@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from riskframe import schema
-from riskframe.operators.columns import blank_columns, fill_missing, nan_to_null, number_columns, text_columns
+from riskframe.operators.cells import Cells
+from riskframe.operators.columns import blank_columns, nan_to_null, number_columns, text_columns
 from riskframe.operators.encoding import Dictionaries
-from riskframe.operators.joins import star_join, suffix_clashes
-from riskframe.operators.metrics import auc_of_tallies, class_tallies
+from riskframe.operators.joins import keep_keys, star_join, suffix_clashes
+from riskframe.operators.metrics import roc_auc
 from riskframe.operators.narrowing import narrow
 from riskframe.plans import bureau, histories
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.plans.validation import check_columns
-from riskframe.schema import APPLICANT, DATA_SET, ROW_NO, TARGET, TEST, TRAIN, InputError
+from riskframe.schema import APPLICANT, BUREAU, BUREAU_BALANCE, DATA_SET, ROW_NO, TARGET, TEST, TRAIN, InputError
 from riskframe.session import concurrently
 from riskframe.sources.folders import exists, read_record, write_parquet, write_record
 
@@ -32,6 +33,30 @@ HISTORY_SUFFIXES = {
 
 SCREEN_DECIMALS = 6
 
+# Saved into a table's folder once the table is written. Parquet readers skip names with this prefix.
+_LAYOUT_FILE = "_layout.json"
+
+
+@dataclass(frozen=True)
+class FeatureInputs:
+    """Raw tables that are fit to build features from: checked, and with only number and text columns."""
+
+    tables: Mapping[str, DataFrame]
+    dropped: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    """Per table, the columns that narrowing found no type for. Features that need one are null."""
+
+    @classmethod
+    def prepare(cls, tables: Mapping[str, DataFrame], narrow_types: bool = False) -> FeatureInputs:
+        """Check the tables, of which the test applications are optional, and narrow them on request."""
+        check_columns(tables)
+        tables = {name: _as_numbers_and_text(df) for name, df in tables.items()}
+        if TEST in tables:
+            _check_features(tables[TEST], tables[TRAIN].drop(TARGET).columns, text_columns(tables[TRAIN]))
+        if not narrow_types:
+            return cls(tables)
+        narrowed = narrow(tables)
+        return cls(narrowed.tables, narrowed.unfit)
+
 
 @dataclass(frozen=True)
 class FeatureLayout:
@@ -66,53 +91,43 @@ class Featurizer:
     folder: str
 
     @classmethod
-    def fit(
-        cls, tables: Mapping[str, DataFrame], folder: str, recipe: Recipe = CLASSIC, narrow_types: bool = False
-    ) -> tuple[Featurizer, dict[str, DataFrame]]:
-        """Store the dictionaries of the training and history tables in ``folder`` and plan the summaries.
-
-        With ``narrow_types`` the tables are narrowed first, and features that need a column which fits
-        no type keep their place and are null. The tables are returned as the featurizer has seen them.
-        """
-        check_columns(tables)
-        tables = {name: _as_numbers_and_text(df) for name, df in tables.items()}
-        dropped: Mapping[str, Collection[str]] = {}
-        if narrow_types:
-            narrowed = narrow(tables)
-            tables, dropped = narrowed.tables, narrowed.unfit
-        dictionaries = Dictionaries.fit(_tables_to_encode(tables, recipe), ROW_NO, f"{folder}/dictionaries")
-        summaries = _summarise_histories(tables, dictionaries, recipe, dropped)
-
-        application = [name for name in tables[TRAIN].columns if name not in (ROW_NO, APPLICANT, TARGET)]
-        named = suffix_clashes(
-            [DATA_SET, TARGET, *application], {HISTORY_SUFFIXES[name]: df for name, df in summaries.items()}, APPLICANT
-        )
+    def fit(cls, inputs: FeatureInputs, folder: str, recipe: Recipe = CLASSIC) -> Featurizer:
+        """Store the dictionaries in ``folder`` and plan the history summaries. Test rows play no part."""
+        train = inputs.tables[TRAIN]
+        steps: list[Callable] = [
+            lambda: Dictionaries.fit({TRAIN: train}, ROW_NO, f"{folder}/dictionaries/{TRAIN}"),
+            lambda: _summarise_histories(inputs, f"{folder}/dictionaries", recipe),
+        ]
+        dictionaries, summaries = concurrently(train.sparkSession, lambda step: step(), steps)
+
+        application = train.drop(ROW_NO, APPLICANT, TARGET).columns
+        summaries = suffix_clashes([DATA_SET, TARGET, *application], summaries, HISTORY_SUFFIXES.values(), APPLICANT)
         layout = FeatureLayout(
             application=application,
-            categories=text_columns(tables[TRAIN]),
-            blank=sorted({*dropped.get(TRAIN, ()), *dropped.get(TEST, ())}),
-            by_history={name: named[suffix].columns[1:] for name, suffix in HISTORY_SUFFIXES.items()},
+            categories=text_columns(train),
+            blank=sorted({*inputs.dropped.get(TRAIN, ()), *inputs.dropped.get(TEST, ())}),
+            by_history={name: summary.columns[1:] for name, summary in zip(HISTORY_SUFFIXES, summaries)},
             fill=recipe.fill,
         )
-        return cls(layout, dictionaries, list(named.values()), folder), tables
+        return cls(layout, dictionaries, summaries, folder)
 
     def save(self) -> Featurizer:
         """Store the summaries and layout beside the dictionaries, so that scoring needs no raw table."""
         first, *others = self.summaries
         history = write_parquet(star_join(first, others, APPLICANT, "full"), f"{self.folder}/history")
-        write_record(history.sparkSession, f"{self.folder}/history/_layout.json", vars(self.layout))
+        write_record(history.sparkSession, f"{self.folder}/history/{_LAYOUT_FILE}", vars(self.layout))
         return replace(self, summaries=[history])
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether :meth:`save` ran to its end in the folder."""
-        return exists(spark, f"{folder}/history/_layout.json")
+        return exists(spark, f"{folder}/history/{_LAYOUT_FILE}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Featurizer:
         """Open what :meth:`save` stored."""
-        layout = FeatureLayout(**read_record(spark, f"{folder}/history/_layout.json"))
-        dictionaries = Dictionaries.load(spark, f"{folder}/dictionaries")
+        layout = FeatureLayout(**read_record(spark, f"{folder}/history/{_LAYOUT_FILE}"))
+        dictionaries = Dictionaries.load(spark, f"{folder}/dictionaries/{TRAIN}")
         return cls(layout, dictionaries, [spark.read.parquet(f"{folder}/history")], folder)
 
     def transform(self, applications: DataFrame) -> DataFrame:
@@ -122,19 +137,21 @@ class Featurizer:
         sentinel of a missing value.
         """
         layout = self.layout
-        applications = _conform(applications, layout)
-        labels = [name for name in (DATA_SET, APPLICANT, TARGET) if name in applications.columns]
-        # The labels travel in a struct, out of reach of the fill.
-        rows = applications.select(F.struct(*labels).alias("_labels"), *layout.application)
-        rows = self.dictionaries.encode(rows, TRAIN, ["_labels"], layout.categories)
-        rows = nan_to_null(rows) if layout.fill is None else fill_missing(rows, layout.fill)
-        rows = blank_columns(rows, layout.blank).select("_labels.*", *layout.application)
+        rows = _as_numbers_and_text(applications)
+        _check_features(rows, [APPLICANT, *layout.application], layout.categories)
+        labels = [name for name in (DATA_SET, APPLICANT, TARGET) if name in rows.columns]
+        rows = blank_columns(rows.select(*labels, *layout.application), layout.blank)
+        if layout.fill is None:
+            rows = nan_to_null(rows)
+        else:
+            rows = rows.fillna(layout.fill, number_columns(rows, exclude=[*labels, *layout.blank]))
+        rows = self.dictionaries.encode(rows, TRAIN, [APPLICANT], layout.categories)
         return star_join(rows, self.summaries, APPLICANT).select(*labels, *layout.features)
 
     def restricted_to(self, applications: DataFrame) -> Featurizer:
-        """The same featurizer for a small batch, whose keys then filter the summaries before any shuffle."""
+        """The same featurizer for a small batch, whose keys then filter the summaries before they are joined."""
         keys = applications.select(APPLICANT)
-        return replace(self, summaries=[summary.join(keys, APPLICANT, "left_semi") for summary in self.summaries])
+        return replace(self, summaries=[keep_keys(summary, keys) for summary in self.summaries])
 
 
 @dataclass(frozen=True)
@@ -145,31 +162,28 @@ class FeatureMatrix:
     layout: FeatureLayout
 
     @classmethod
-    def build(
-        cls, tables: Mapping[str, DataFrame], folder: str, recipe: Recipe = CLASSIC, narrow_types: bool = False
-    ) -> FeatureMatrix:
+    def build(cls, inputs: FeatureInputs, folder: str, recipe: Recipe = CLASSIC) -> FeatureMatrix:
         """Compute the features of the training and any test applicants, and store them with their dictionaries."""
-        return cls.write(*Featurizer.fit(tables, folder, recipe, narrow_types))
+        return cls.write(Featurizer.fit(inputs, folder, recipe), inputs)
 
     @classmethod
-    def write(cls, featurizer: Featurizer, tables: Mapping[str, DataFrame]) -> FeatureMatrix:
-        """Store the features of the application tables in the featurizer's folder, in one pass over the histories."""
-        applications = {name: _conform(tables[name], featurizer.layout) for name in (TRAIN, TEST) if name in tables}
-        rows = featurizer.transform(histories.all_applications(applications))
+    def write(cls, featurizer: Featurizer, inputs: FeatureInputs) -> FeatureMatrix:
+        """Store both tables in the featurizer's folder, from one pass over the histories."""
+        rows = featurizer.transform(histories.all_applications(inputs.tables))
         path = f"{featurizer.folder}/matrix"
         stored = write_parquet(rows, path, DATA_SET).select(*rows.columns)
-        write_record(rows.sparkSession, f"{path}/_layout.json", vars(featurizer.layout))
+        write_record(rows.sparkSession, f"{path}/{_LAYOUT_FILE}", vars(featurizer.layout))
         return cls(stored, featurizer.layout)
 
     @staticmethod
     def is_stored(spark: SparkSession, folder: str) -> bool:
         """Whether a build in the folder ran to its end."""
-        return exists(spark, f"{folder}/matrix/_layout.json")
+        return exists(spark, f"{folder}/matrix/{_LAYOUT_FILE}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureMatrix:
         """Open what :meth:`build` stored."""
-        layout = FeatureLayout(**read_record(spark, f"{folder}/matrix/_layout.json"))
+        layout = FeatureLayout(**read_record(spark, f"{folder}/matrix/{_LAYOUT_FILE}"))
         rows = spark.read.parquet(f"{folder}/matrix").select(DATA_SET, APPLICANT, TARGET, *layout.features)
         return cls(rows, layout)
 
@@ -190,68 +204,56 @@ def pack_history(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
     return rows.withColumn("history", F.expr(f"array({values})")).drop(*layout.history)
 
 
-def screen_features(train: DataFrame, features: list[str]) -> DataFrame:
+def screen_features(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: the AUC of its values alone as a score, over the applicants who have one.
 
     Values are compared at six decimals, so that rounding noise in means does not break ties.
     """
-    values = ", ".join(f"double(`{name}`)" for name in features)
-    cells = train.selectExpr(TARGET, f"posexplode(array({values})) AS (feature_no, value)")
-    rounded = cells.withColumn("value", F.expr(f"if(value = rint(value), value, round(value, {SCREEN_DECIMALS}))"))
-    aucs = auc_of_tallies(class_tallies(rounded, ["feature_no"], "value", TARGET), ["feature_no"])
-    names = ", ".join(f"'{name}'" for name in features)
-    return aucs.selectExpr(f"array({names})[feature_no] AS feature", "n_rows", "n_positive", "auc")
+    cells = Cells({TRAIN: train}, lambda _: features, "double", keep=[TARGET])
+    # Rounding is slow, and most values are whole numbers that do not need it.
+    rounded = cells.rows.withColumn("value", F.expr(f"if(value = rint(value), value, round(value, {SCREEN_DECIMALS}))"))
+    aucs = cells.named(roc_auc(rounded, ["column_no"], "value", TARGET))
+    return aucs.selectExpr("column_name AS feature", "n_rows", "n_positive", "auc")
 
 
 def _as_numbers_and_text(df: DataFrame) -> DataFrame:
     """Booleans become 0 and 1. Anything else that is not a number, such as a date, becomes a category."""
     casts = {
-        field.name: F.col(field.name).cast("int" if isinstance(field.dataType, BooleanType) else "string")
-        for field in df.schema
-        if not isinstance(field.dataType, (NumericType, StringType))
+        column.name: F.col(column.name).cast("int" if isinstance(column.dataType, BooleanType) else "string")
+        for column in df.schema
+        if not isinstance(column.dataType, (NumericType, StringType))
     }
     return df.withColumns(casts) if casts else df
 
 
-def _conform(applications: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Fail unless the applications have every training feature, as a number or text like in training."""
-    applications = _as_numbers_and_text(applications)
+def _check_features(applications: DataFrame, names: Sequence[str], categories: Sequence[str]) -> None:
+    """Fail unless the applications have every named column, as text or as a number like in training."""
     text, numbers = text_columns(applications), number_columns(applications)
     lacking = [
-        f"{name} ({'text' if name in layout.categories else 'number'})"
-        for name in (APPLICANT, *layout.application)
-        if name not in (text if name in layout.categories else numbers)
+        f"{name} ({'text' if name in categories else 'number'})"
+        for name in names
+        if name not in (text if name in categories else numbers)
     ]
     if lacking:
         raise InputError(f"The applications to score lack columns of {TRAIN}: {', '.join(lacking)}")
-    return applications
-
-
-def _tables_to_encode(tables: Mapping[str, DataFrame], recipe: Recipe) -> dict[str, DataFrame]:
-    """The text whose codes reach a feature. Distinct counts and the status flags need no dictionary."""
-    chosen = {TRAIN: tables[TRAIN], schema.BUREAU_BALANCE: tables[schema.BUREAU_BALANCE].drop("status")}
-    if recipe.average_codes:
-        chosen[schema.PREVIOUS] = tables[schema.PREVIOUS]
-    return chosen
-
-
-def _summarise_histories(
-    tables: Mapping[str, DataFrame], dictionaries: Dictionaries, recipe: Recipe, dropped: Mapping[str, Collection[str]]
-) -> dict[str, DataFrame]:
-    def summarise_bureau(credits: DataFrame) -> DataFrame:
-        balance = tables[schema.BUREAU_BALANCE].drop(*dropped.get(schema.BUREAU_BALANCE, ()))
-        balance = dictionaries.encode(balance, schema.BUREAU_BALANCE, [ROW_NO], text_columns(balance, ["status"]))
-        return bureau.summarise_credits(credits, bureau.credit_flags(balance, recipe), recipe)
-
-    plans: dict[str, Callable[[DataFrame], DataFrame]] = {
-        schema.POS_CASH: lambda rows: histories.pos_cash_rollup(rows, recipe).of(rows),
-        schema.CREDIT_CARD: lambda rows: histories.credit_card_rollup(rows, recipe).of(rows),
-        schema.BUREAU: summarise_bureau,
-        schema.PREVIOUS: lambda rows: histories.summarise_previous(rows, dictionaries, recipe),
-    }
 
-    def summarise(name: str) -> DataFrame:
-        lost = dropped.get(name, ())
-        return blank_columns(plans[name](tables[name]), bureau.features_that_need(lost) if name == schema.BUREAU else lost)
 
-    return dict(zip(plans, concurrently(tables[TRAIN].sparkSession, summarise, plans)))
+def _summarise_histories(inputs: FeatureInputs, dictionary_folder: str, recipe: Recipe) -> list[DataFrame]:
+    """One table per entry of ``HISTORY_SUFFIXES``, each with the applicant and then its features."""
+
+    def summarise(name: str) -> DataFrame:
+        rows, lost = inputs.tables[name], set(inputs.dropped.get(name, ()))
+        if name == schema.POS_CASH:
+            summary = histories.pos_cash_rollup(rows, recipe).of(rows)
+        elif name == schema.CREDIT_CARD:
+            summary = histories.credit_card_rollup(rows, recipe).of(rows)
+        elif name == BUREAU:
+            path = f"{dictionary_folder}/{BUREAU_BALANCE}"
+            balance = histories.encode_history(inputs.tables[BUREAU_BALANCE], BUREAU_BALANCE, path, keep=["status"])
+            summary = bureau.summarise_credits(rows, bureau.credit_flags(balance, recipe), recipe)
+            lost = bureau.features_that_need(lost) | set(inputs.dropped.get(BUREAU_BALANCE, ()))
+        else:
+            summary = histories.summarise_previous(rows, f"{dictionary_folder}/{name}", recipe)
+        return blank_columns(summary, lost)
+
+    return concurrently(inputs.tables[TRAIN].sparkSession, summarise, HISTORY_SUFFIXES)

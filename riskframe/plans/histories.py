@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,10 +61,19 @@ def credit_card_rollup(balances: DataFrame, recipe: Recipe = CLASSIC, maxima: Se
     )
 
 
-def summarise_previous(previous: DataFrame, dictionaries: Dictionaries, recipe: Recipe = CLASSIC) -> DataFrame:
+def encode_history(rows: DataFrame, table_name: str, path: str, keep: Collection[str] = ()) -> DataFrame:
+    """Replace text columns, but for those to ``keep``, by the codes of dictionaries that are stored at ``path``."""
+    categories = text_columns(rows, exclude=keep)
+    if not categories:
+        return rows
+    dictionaries = Dictionaries.fit({table_name: rows.drop(*keep)}, ROW_NO, path)
+    return dictionaries.encode(rows, table_name, [ROW_NO], categories)
+
+
+def summarise_previous(previous: DataFrame, dictionary_path: str, recipe: Recipe = CLASSIC) -> DataFrame:
     """Per applicant: the means of the earlier applications, with their categories as the recipe asks."""
     if recipe.average_codes:
-        previous = dictionaries.encode(previous, PREVIOUS, [ROW_NO])
+        previous = encode_history(previous, PREVIOUS, dictionary_path)
     return _means_and_variety(previous, number_columns(previous, _IDS), recipe)
 
 

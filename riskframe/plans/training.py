@@ -16,7 +16,7 @@ from riskframe.learning.cross_validation import CrossValidator, FoldResult, mean
 from riskframe.operators.blending import Blender
 from riskframe.operators.columns import small_table
 from riskframe.operators.folds import FOLD, FOLD_SEED, N_FOLDS, with_stratified_folds
-from riskframe.plans.features import FeatureMatrix
+from riskframe.plans.features import FeatureInputs, FeatureMatrix
 from riskframe.plans.raw_tables import DEBUG_ROWS, cut_for_debugging
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.plans.runs import score_per_fold
@@ -67,7 +67,7 @@ class Experiment:
     def __init__(
         self,
         spark: SparkSession,
-        inputs: str,
+        data_dir: str,
         settings: Settings,
         folder: str | None = None,
         table_names: Sequence[str] = schema.FEATURE_TABLES,
@@ -75,18 +75,18 @@ class Experiment:
         self.spark = spark
         self.settings = settings
         self.folder = folder or scratch_folder(spark, "experiment")
-        self._inputs = inputs
+        self._data_dir = data_dir
         self._table_names = table_names
 
     @cached_property
-    def tables(self) -> dict[str, DataFrame]:
-        """The checked inputs, cut if this is a trial run."""
-        tables = read_tables(self.spark, self._inputs, self._table_names)
+    def inputs(self) -> FeatureInputs:
+        """The checked input tables, cut and narrowed as the settings ask."""
+        tables = read_tables(self.spark, self._data_dir, self._table_names)
         check_columns(tables)
         if self.settings.debug:
             tables = cut_for_debugging(tables, self.settings.debug_rows)
         check_target(tables[schema.TRAIN])
-        return tables
+        return FeatureInputs.prepare(tables, self.settings.narrow_types)
 
     @cached_property
     def matrix(self) -> FeatureMatrix:
@@ -94,7 +94,7 @@ class Experiment:
         folder = f"{self.folder}/features"
         if FeatureMatrix.is_stored(self.spark, folder):
             return FeatureMatrix.load(self.spark, folder)
-        return FeatureMatrix.build(self.tables, folder, self.settings.recipe, self.settings.narrow_types)
+        return FeatureMatrix.build(self.inputs, folder, self.settings.recipe)
 
     @property
     def features(self) -> list[str]:
@@ -189,14 +189,14 @@ class TrainingRun:
 
 
 def train_and_predict(
-    spark: SparkSession, inputs: str, output: str, settings: Settings = Settings(), run_folder: str | None = None
+    spark: SparkSession, data_dir: str, output: str, settings: Settings = Settings(), run_folder: str | None = None
 ) -> TrainingOutcome:
-    """Run the main job on the CSV files or Parquet tables in ``inputs`` and write the score files to ``output``.
+    """Run the main job on the CSV files or Parquet tables in ``data_dir`` and write the score files to ``output``.
 
     Without a ``run_folder`` every call starts afresh. With one, the features, folds and models are kept
     there, and calling again after a stop does only what is missing.
     """
-    run = TrainingRun(Experiment(spark, inputs, settings, run_folder))
+    run = TrainingRun(Experiment(spark, data_dir, settings, run_folder))
     run.fit()
     return run.finish(output)
 

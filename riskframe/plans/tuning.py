@@ -136,18 +136,18 @@ class ParameterSearch:
 
 def tune(
     spark: SparkSession,
-    inputs: str,
+    data_dir: str,
     output: str,
     settings: Settings = Settings(),
     budget: Budget = Budget(),
     run_folder: str | None = None,
 ) -> ParameterSearch:
-    """Search on the CSV files or Parquet tables in ``inputs``, export the log to ``output`` and refit the best.
+    """Search on the CSV files or Parquet tables in ``data_dir``, export the log to ``output`` and refit the best.
 
     All trials use the same folds and no early stopping. With a ``run_folder``, the trials and the refitted
     model are kept there, and calling again after a stop does only what is missing.
     """
-    search = ParameterSearch(Experiment(spark, inputs, settings, run_folder, TRAINING_TABLES), output, budget)
+    search = ParameterSearch(Experiment(spark, data_dir, settings, run_folder, TRAINING_TABLES), output, budget)
     search.run()
     search.refit()
     return search

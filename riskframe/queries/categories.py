@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.columns import text_columns
 from riskframe.operators.encoding import Dictionaries, estimate_cardinalities, unseen_categories
+from riskframe.plans.histories import encode_history
 from riskframe.plans.upkeep import DictionaryStore
 from riskframe.schema import APPLICANT, APPLICATION_TABLES, HISTORY_TABLES, PREVIOUS, RAW_TABLES, ROW_NO, TEST, TRAIN
 from riskframe.sources.folders import scratch_folder, write_parquet
@@ -31,8 +32,7 @@ def encode_previous_applications(spark: SparkSession, data_dir: str, output: str
     """Store the earlier applications with codes for all text, beside the dictionaries that undo it."""
     previous = read_table(spark, data_dir, PREVIOUS)
     folder = output or scratch_folder(spark, "categories")
-    dictionaries = Dictionaries.fit({PREVIOUS: previous}, ROW_NO, f"{folder}/dictionaries")
-    return write_parquet(dictionaries.encode(previous, PREVIOUS, [ROW_NO]), f"{folder}/{PREVIOUS}.parquet")
+    return write_parquet(encode_history(previous, PREVIOUS, f"{folder}/dictionaries"), f"{folder}/encoded")
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from riskframe.functions import numeric
 from riskframe.operators import scaling
 from riskframe.operators.columns import fill_missing
 from riskframe.plans import bureau
-from riskframe.plans.features import FeatureMatrix, pack_history, screen_features
+from riskframe.plans.features import FeatureInputs, FeatureMatrix, pack_history, screen_features
 from riskframe.plans.histories import all_applications
 from riskframe.plans.recipe import NULL_AWARE, SENTINEL
 from riskframe.schema import APPLICANT, DATA_SET, ROW_NO, TRAIN
@@ -23,29 +23,31 @@ SCALED_COLUMNS = ("amt_income", "amt_credit", "amt_annuity", "days_birth", "ext_
 
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one numeric row per training and test applicant; returned with the history features in an array."""
-    tables = read_tables(spark, data_dir, schema.FEATURE_TABLES)
-    matrix = FeatureMatrix.build(tables, output or scratch_folder(spark, "features"))
+    inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.FEATURE_TABLES))
+    matrix = FeatureMatrix.build(inputs, output or scratch_folder(spark, "features"))
     return pack_history(matrix.rows, matrix.layout)
 
 
 def feature_matrix_null_aware(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature matrix without sentinels, infinite ratios, order-dependent flags or averaged codes."""
-    tables = read_tables(spark, data_dir, schema.FEATURE_TABLES)
-    matrix = FeatureMatrix.build(tables, output or scratch_folder(spark, "features"), NULL_AWARE)
+    inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.FEATURE_TABLES))
+    matrix = FeatureMatrix.build(inputs, output or scratch_folder(spark, "features"), NULL_AWARE)
     return pack_history(matrix.rows, matrix.layout)
 
 
 def feature_matrix_narrowed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature matrix of the narrowed tables, shown in the wide types so that the two can be compared."""
     tables = read_tables(spark, data_dir, schema.FEATURE_TABLES)
-    matrix = FeatureMatrix.build(tables, output or scratch_folder(spark, "features"), narrow_types=True)
+    inputs = FeatureInputs.prepare(tables, narrow_types=True)
+    matrix = FeatureMatrix.build(inputs, output or scratch_folder(spark, "features"))
     wide = {name: F.col(name).cast(kind) for name, kind in tables[TRAIN].drop(ROW_NO).dtypes if kind != "string"}
     return pack_history(matrix.rows.withColumns(wide), matrix.layout)
 
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates the training applicants who defaulted from the rest."""
-    matrix = FeatureMatrix.build(read_tables(spark, data_dir, schema.TRAINING_TABLES), scratch_folder(spark, "features"))
+    inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.TRAINING_TABLES))
+    matrix = FeatureMatrix.build(inputs, scratch_folder(spark, "features"))
     return screen_features(matrix.train, matrix.layout.features)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import schema
-from riskframe.operators.encoding import Dictionaries
 from riskframe.operators.gaps import with_event_gaps
 from riskframe.plans import bureau, histories
 from riskframe.plans.recipe import CLASSIC
@@ -37,8 +36,7 @@ def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each applicant's earlier applications, category codes included."""
     previous = read_table(spark, data_dir, PREVIOUS)
-    dictionaries = Dictionaries.fit({PREVIOUS: previous}, ROW_NO, f"{scratch_folder(spark, 'categories')}/dictionaries")
-    return histories.summarise_previous(previous, dictionaries)
+    return histories.summarise_previous(previous, scratch_folder(spark, "dictionaries"))
 
 
 def previous_category_variety(spark: SparkSession, data_dir: str) -> DataFrame:

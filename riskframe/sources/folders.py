@@ -14,7 +14,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -59,6 +60,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_sum(df: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, and the sum of an amount per row, taken in the same pass."""
+    observation = Observation()
+    saved = checkpoint(df.observe(observation, F.sum(amount).alias("total")))
+    return saved, observation.get["total"] or 0
+
+
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return a scan of what was written."""
     writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

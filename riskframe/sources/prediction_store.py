@@ -36,10 +36,10 @@ class PredictionStore:
             predictions = predictions.join(self.read().select(RUN).distinct(), RUN, "left_anti")
         self._table.append(predictions, uuid.uuid4().hex)
 
-    def save_part(self, predictions: DataFrame, run_id: str, part: str) -> None:
-        """Add one part of a run that is still being scored. A part that is offered again is ignored."""
-        if self.enabled:
-            self._table.append(predictions.select(F.lit(run_id).alias(RUN), "*"), f"{run_id}-{part}")
+    def save_part(self, predictions: DataFrame, run_id: str, part: str) -> bool:
+        """Add one part of a run that is still being scored, unless it is there. Returns whether it was written."""
+        rows = predictions.select(F.lit(run_id).alias(RUN), "*")
+        return self.enabled and self._table.append(rows, f"{run_id}-{part}")
 
     def read(self) -> DataFrame:
         """The predictions of all runs."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +21,12 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def pairwise_auc(scored: Sequence[Sequence]) -> float:
+    """The AUC of ``(score, label)`` rows, by looking at every pair of a positive and a negative."""
+    positives, negatives = ([score for score, label in scored if label == wanted] for wanted in (1, 0))
+    return fmean((positive > negative) + (positive == negative) / 2 for positive in positives for negative in negatives)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal column names, in order, and equal rows."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)

@@ -7,13 +7,17 @@ form, repeated rows, orphans, row numbers with gaps and out of order, and one ke
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskframe import schema
 from riskframe.learning.search import SEARCH_SPACE
+from riskframe.operators.columns import small_table
 
 NAN = float("nan")
 INF = float("inf")
@@ -65,6 +69,12 @@ _TEST_IDS = range(118, 161)
 _CREDIT_IDS = range(2**53, 2**53 + 400)
 
 
+def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of a few rows."""
+    struct = StructType.fromDDL(columns)
+    return small_table(spark, (dict(zip(struct.names, row, strict=True)) for row in rows), struct)
+
+
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     """Write rows as one of the input tables; absent columns are null."""
     pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), folder / f"{name}.parquet")
