@@ -212,8 +212,12 @@ def screen_features(train: DataFrame, features: Sequence[str]) -> DataFrame:
     cells = Cells({TRAIN: train}, lambda _: features, "double", keep=[TARGET])
     # Rounding is slow, and most values are whole numbers that do not need it.
     rounded = cells.rows.withColumn("value", F.expr(f"if(value = rint(value), value, round(value, {SCREEN_DECIMALS}))"))
-    aucs = cells.named(roc_auc(rounded, ["column_no"], "value", TARGET))
-    return aucs.selectExpr("column_name AS feature", "n_rows", "n_positive", "auc")
+    return cells.per_column(
+        roc_auc(rounded, ["column_no"], "value", TARGET),
+        "coalesce(max(n_rows), 0) AS n_rows",
+        "coalesce(max(n_positive), 0) AS n_positive",
+        "max(auc) AS auc",
+    ).selectExpr("column_name AS feature", "n_rows", "n_positive", "auc")
 
 
 def _as_numbers_and_text(df: DataFrame) -> DataFrame:

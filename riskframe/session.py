@@ -16,14 +16,22 @@ ROWS_PER_SLICE = "spark.riskframe.rowsPerSlice"
 BROADCAST_BYTES = "spark.riskframe.broadcastBytes"
 MAX_CONCURRENT_JOBS = 10
 
+# None of these changes a result.
+RECOMMENDED_SETTINGS = {
+    # Remove a checkpoint once no DataFrame refers to it; a long search makes thousands.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, which wide tables can otherwise lead to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The feature job alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "riskframe") -> SparkSession:
     """Return a session. Master, memory and shuffle partitions are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def rows_per_slice(spark: SparkSession) -> int:
