@@ -26,6 +26,10 @@ log = logging.getLogger(__name__)
 
 RECIPES = {"classic": CLASSIC, "null-aware": NULL_AWARE}
 _QUERY_MODULES = (inputs, categories, histories, features, models, scores, searches, updates, streams)
+_QUERY_OPTIONS = {
+    "output": "keep what the query writes in this folder",
+    "batch": "a name for these deliveries; each name is applied to an output folder once",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -88,19 +92,23 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score the test applications with saved models and add the scores to a prediction store."""
     scorer = Scorer.load(spark, arguments.models)
     applications = read_table(spark, arguments.data_dir, schema.TEST, text=scorer.featurizer.layout.categories)
-    if not PredictionStore(spark, arguments.output).save_part(scorer.score(applications), scorer.run_id, arguments.batch):
+    store = PredictionStore(spark, arguments.output)
+    if not store.save_part(scorer.score(applications), scorer.run_id, arguments.batch):
         log.warning("The store already holds batch %s of run %s", arguments.batch, scorer.run_id)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query and show its first rows."""
-    options = {"output": arguments.output} if "output" in arguments else {}
+    options = {name: getattr(arguments, name) for name in _QUERY_OPTIONS if getattr(arguments, name, None)}
     arguments.query(spark, arguments.data_dir, **options).show(arguments.rows, truncate=60)
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     return Settings(
-        Boosting(n_trees=arguments.trees), RECIPES[arguments.recipe], narrow_types=arguments.narrow, debug=arguments.debug
+        boosting=Boosting(n_trees=arguments.trees),
+        recipe=RECIPES[arguments.recipe],
+        narrow_types=arguments.narrow,
+        debug=arguments.debug,
     )
 
 
@@ -145,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         query.set_defaults(query=function)
         query.add_argument("data_dir", metavar="DATA_DIR", help="folder of the input tables")
         query.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
-        if "output" in inspect.signature(function).parameters:
-            query.add_argument("--output", help="keep what the query writes in this folder")
+        for option, purpose in _QUERY_OPTIONS.items():
+            if option in inspect.signature(function).parameters:
+                query.add_argument(f"--{option}", help=purpose)
     return parser

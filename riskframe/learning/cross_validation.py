@@ -65,7 +65,9 @@ class CrossValidator:
             raise InputError("There are too few training rows to cross-validate")
         self._rows = training_layout(rows, key, sum(map(sum, self._class_sizes.values())))
 
-    def fit_fold(self, fold: int, features: Sequence[str], boosting: Boosting, early_stopping: bool = True) -> FoldResult:
+    def fit_fold(
+        self, fold: int, features: Sequence[str], boosting: Boosting, early_stopping: bool = True
+    ) -> FoldResult:
         """Fit on all other folds and measure on this one.
 
         With early stopping the held-out rows also choose the round, so their AUC is slightly optimistic.
@@ -129,7 +131,8 @@ def stopping_curves(spark: SparkSession, results: Iterable[FoldResult], tree_lim
         for result in results
         for round_no, (auc, best) in enumerate(zip(result.curve, best_rounds(result.curve)), start=1)
     )
-    return small_table(spark, rows, "fold int, round_no int, tree_limit int, auc double, best_round int, is_chosen boolean")
+    columns = "fold int, round_no int, tree_limit int, auc double, best_round int, is_chosen boolean"
+    return small_table(spark, rows, columns)
 
 
 def top_features(spark: SparkSession, model: TreeEnsemble, n_features: int) -> DataFrame:

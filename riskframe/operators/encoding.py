@@ -106,7 +106,7 @@ class Dictionaries:
                 rows = rows.join(F.broadcast(lookup), name, "left")
             else:
                 rows = salted_join(rows, lookup, [name], identity, heavy_keys(df, [name], identity))
-        return rows.selectExpr(*(f"`_new_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in df.columns))
+        return rows.selectExpr(*(f"`{'_new_' if name in columns else ''}{name}` AS `{name}`" for name in df.columns))
 
 
 def unseen_categories(fitted: DataFrame, arriving: DataFrame, order: str) -> DataFrame:

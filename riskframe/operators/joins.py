@@ -63,8 +63,9 @@ def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], identity: Sequence[str], heavy: DataFrame | None
 ) -> DataFrame:
     """A shuffled left join that scatters the rows of each heavy key and repeats its table row for them."""
+    # The hints keep Spark from broadcasting, on the strength of an estimate, what was measured as too large.
     if heavy is None:
-        return rows.join(table, list(on), "left")
+        return rows.join(table.hint("merge"), list(on), "left")
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
         key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
@@ -74,7 +75,7 @@ def salted_join(
     n_salts = F.coalesce("_n_salts", F.lit(1))
     scattered = with_salt(rows, F.pmod(F.hash(*identity), n_salts))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return scattered.join(repeated, [*on, "_salt"], "left").drop("_salt")
+    return scattered.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
 def suffix_clashes(

@@ -36,7 +36,7 @@ class DeliveryInbox:
         )
         outputs = {
             self.reports: judged.where(F.col("verdict") == OK).select(ROW_NO, "file_name", *_FIELDS),
-            self.quarantine: judged.where(F.col("verdict").isin(*FAULTS)).select(ROW_NO, "file_name", "line_text", "verdict"),
+            self.quarantine: judged.where(F.col("verdict").isin(*FAULTS)).drop(*_FIELDS),
             self._tallies: tally,
         }
         try:

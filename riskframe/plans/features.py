@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from riskframe import schema
-from riskframe.operators.cells import Cells
 from riskframe.operators.columns import blank_columns, nan_to_null, number_columns, text_columns
 from riskframe.operators.encoding import Dictionaries
 from riskframe.operators.joins import keep_keys, star_join, suffix_clashes
-from riskframe.operators.metrics import roc_auc
 from riskframe.operators.narrowing import narrow
 from riskframe.plans import bureau, histories
 from riskframe.plans.recipe import CLASSIC, Recipe
@@ -31,8 +29,6 @@ HISTORY_SUFFIXES = {
     schema.PREVIOUS: "_prev_app",
 }
 
-SCREEN_DECIMALS = 6
-
 # Saved into a table's folder once the table is written. Parquet readers skip names with this prefix.
 _LAYOUT_FILE = "_layout.json"
 
@@ -204,22 +200,6 @@ def pack_history(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
     return rows.withColumn("history", F.expr(f"array({values})")).drop(*layout.history)
 
 
-def screen_features(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: the AUC of its values alone as a score, over the applicants who have one.
-
-    Values are compared at six decimals, so that rounding noise in means does not break ties.
-    """
-    cells = Cells({TRAIN: train}, lambda _: features, "double", keep=[TARGET])
-    # Rounding is slow, and most values are whole numbers that do not need it.
-    rounded = cells.rows.withColumn("value", F.expr(f"if(value = rint(value), value, round(value, {SCREEN_DECIMALS}))"))
-    return cells.per_column(
-        roc_auc(rounded, ["column_no"], "value", TARGET),
-        "coalesce(max(n_rows), 0) AS n_rows",
-        "coalesce(max(n_positive), 0) AS n_positive",
-        "max(auc) AS auc",
-    ).selectExpr("column_name AS feature", "n_rows", "n_positive", "auc")
-
-
 def _as_numbers_and_text(df: DataFrame) -> DataFrame:
     """Booleans become 0 and 1. Anything else that is not a number, such as a date, becomes a category."""
     casts = {

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from riskframe import schema
 from riskframe.operators.columns import number_columns, text_columns, union_all
 from riskframe.operators.encoding import Dictionaries
-from riskframe.operators.joins import attach, star_join
+from riskframe.operators.joins import attach
 from riskframe.operators.rollup import N_ROWS, Rollup
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.schema import APPLICANT, DATA_SET, LOAN, PREVIOUS, ROW_NO, TARGET
 
 _IDS = (ROW_NO, APPLICANT, LOAN)
 
-_COVERAGE_FLAGS = {
+COVERAGE_FLAGS = {
     schema.POS_CASH: "has_pos_cash",
     schema.CREDIT_CARD: "has_card",
     schema.BUREAU: "has_bureau",
@@ -111,18 +111,22 @@ def all_applications(tables: Mapping[str, DataFrame]) -> DataFrame:
     return train.unionByName(test.select(*train.columns))
 
 
-def history_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per data set and combination of histories that applicants have: their number and default rate."""
-    flags = list(_COVERAGE_FLAGS.values())
+def with_coverage(applicants: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``COVERAGE_FLAGS``: whether the applicant occurs in each of the four histories."""
+    flags = list(COVERAGE_FLAGS.values())
     sightings = union_all(
         tables[name].selectExpr(APPLICANT, *(f"{flag == own} AS {flag}" for flag in flags))
-        for name, own in _COVERAGE_FLAGS.items()
+        for name, own in COVERAGE_FLAGS.items()
     )
     known = sightings.groupBy(APPLICANT).agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    return applicants.join(known, APPLICANT, "left").fillna(False, flags)
+
+
+def history_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per data set and combination of histories that applicants have: their number and default rate."""
     return (
-        star_join(all_applications(tables), [known], APPLICANT)
-        .fillna(False, flags)
-        .groupBy(DATA_SET, *flags)
+        with_coverage(all_applications(tables), tables)
+        .groupBy(DATA_SET, *COVERAGE_FLAGS.values())
         .agg(
             F.count("*").alias("n_applicants"),
             F.sum(TARGET).alias("n_defaults"),

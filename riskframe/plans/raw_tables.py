@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +32,8 @@ def load_csv_tables(
     """
 
     def load(name: str) -> DataFrame:
-        rows = read_csv(spark, find_input(spark, folder, name, [".csv"]), types[name], order=ROW_NO, multiline=multiline)
+        path = find_input(spark, folder, name, [".csv"])
+        rows = read_csv(spark, path, types[name], order=ROW_NO, multiline=multiline)
         return write_parquet(rows, f"{output}/{name}.parquet")
 
     return control_totals(_per_table(spark, load, types))
@@ -57,5 +58,5 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
     return _per_table(spark, lambda name: write_parquet(tables[name], f"{output}/{name}.parquet"), tables)
 
 
-def _per_table(spark: SparkSession, job: Callable[[str], DataFrame], names: Mapping[str, object]) -> dict[str, DataFrame]:
+def _per_table(spark: SparkSession, job: Callable[[str], DataFrame], names: Collection[str]) -> dict[str, DataFrame]:
     return dict(zip(names, concurrently(spark, job, names)))

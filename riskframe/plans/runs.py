@@ -6,6 +6,8 @@ The input has one row per run, fold and applicant, possibly saved more than once
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from riskframe.operators.folds import FOLD, N_FOLDS
 from riskframe.operators.joins import attach
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.ranking import SCORE_DECIMALS, with_place
-from riskframe.schema import APPLICANT, DATA_SET, TARGET
+from riskframe.plans.histories import COVERAGE_FLAGS, with_coverage
+from riskframe.schema import APPLICANT, DATA_SET, TARGET, TRAIN
 from riskframe.sources.folders import checkpoint
 from riskframe.sources.prediction_store import RUN
 
@@ -32,7 +35,8 @@ def usable_scores(predictions: DataFrame) -> DataFrame:
 
 def scores_of(predictions: DataFrame, data_set: str) -> DataFrame:
     """The usable scores of one data set."""
-    return predictions.where(f"{DATA_SET} = '{data_set}' AND {HAS_SCORE}").select(RUN, FOLD, APPLICANT, "score").distinct()
+    rows = predictions.where(f"{DATA_SET} = '{data_set}' AND {HAS_SCORE}")
+    return rows.select(RUN, FOLD, APPLICANT, "score").distinct()
 
 
 def held_out_scores(predictions: DataFrame, train: DataFrame) -> DataFrame:
@@ -83,6 +87,13 @@ def leaderboard(predictions: DataFrame, train: DataFrame) -> DataFrame:
     return with_place(rated, ["_is_rated"], "mean_auc", [RUN]).drop("_is_rated")
 
 
+def auc_by_history_count(predictions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per run and ``n_histories``, the number of history tables that know an applicant: the out-of-fold AUC."""
+    n_histories = " + ".join(f"int({flag})" for flag in COVERAGE_FLAGS.values())
+    applicants = with_coverage(tables[TRAIN], tables).selectExpr(APPLICANT, TARGET, f"{n_histories} AS n_histories")
+    return roc_auc(scores_of(predictions, "valid").join(applicants, APPLICANT), [RUN, "n_histories"], "score", TARGET)
+
+
 def best_run(predictions: DataFrame, train: DataFrame) -> str | None:
     """The id of the run in first place, the smallest on ties; ``None`` if no run has an AUC."""
     return leaderboard(predictions, train).where("place = 1").agg(F.min(RUN)).first()[0]

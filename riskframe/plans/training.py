@@ -165,7 +165,7 @@ class TrainingRun:
 
         leading = top_features(self._spark, results[-1].model, N_TOP_FEATURES)
         log.info("Held-out AUC by fold: %s; mean: %s", [result.auc for result in results], mean_auc(results))
-        log.info("Splits of the last fold's model: %s", ", ".join(f"{f.feature} {f.n_splits}" for f in leading.collect()))
+        log.info("Most splits in the last fold's model: %s", {row.feature: row.n_splits for row in leading.collect()})
         return TrainingOutcome(blends, results, mean_auc(results), leading)
 
     def _fit_fold(self, validator: CrossValidator, fold: int) -> None:

@@ -19,7 +19,11 @@ TRIAL = "trial_no"
 PARAMETERS = list(SEARCH_SPACE)
 
 _FOLD_COUNTS = "f.n_rows > 0 AND f.auc IS NOT NULL AND NOT isnan(f.auc)"
-_BEST_COLUMNS = [f"_best.{TRIAL} AS best_trial_no", "_best.score AS best_score", *(f"_best.{name}" for name in PARAMETERS)]
+_BEST_COLUMNS = [
+    f"_best.{TRIAL} AS best_trial_no",
+    "_best.score AS best_score",
+    *(f"_best.{name}" for name in PARAMETERS),
+]
 
 
 def score_trials(log: DataFrame) -> DataFrame:

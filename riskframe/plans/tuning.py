@@ -95,7 +95,8 @@ class ParameterSearch:
         path = f"{experiment.folder}/model_of_trial_{best.trial_no}.json"
         if exists(experiment.spark, path):
             return TreeEnsemble(**read_record(experiment.spark, path))
-        model = experiment.validator.refit(experiment.features, experiment.settings.boosting.with_trial(best.parameters))
+        boosting = experiment.settings.boosting.with_trial(best.parameters)
+        model = experiment.validator.refit(experiment.features, boosting)
         write_record(experiment.spark, path, vars(model))
         return model
 

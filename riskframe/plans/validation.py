@@ -67,7 +67,7 @@ def history_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
             .agg(F.expr("count(*) AS _n_copies"))
             .groupBy(key)
             .agg(F.expr("sum(_n_copies) AS n_rows"), F.expr("sum(_n_copies - 1) AS n_repeats"))
-            .selectExpr(f"'{table_name}' AS table_name", f"'{key}' AS key_name", f"bigint({key}) AS key", "n_rows", "n_repeats")
+            .selectExpr(*_parent_key(table_name, key), "n_rows", "n_repeats")
         )
 
     parents = union_all(
@@ -102,9 +102,7 @@ def parent_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def keyed(table_name: str, key: str) -> DataFrame:
-        return tables[table_name].selectExpr(
-            f"'{table_name}' AS table_name", ROW_NO, f"'{key}' AS key_name", f"bigint({key}) AS key"
-        )
+        return tables[table_name].selectExpr(*_parent_key(table_name, key), ROW_NO)
 
     parents = union_all(keyed(name, key) for name, key in _UNIQUE_KEYS.items())
     children = union_all(keyed(name, CREDIT if name == BUREAU_BALANCE else APPLICANT) for name in schema.HISTORY_TABLES)
@@ -112,3 +110,8 @@ def parent_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     linked = children.join(known, ["key_name", "key"], "left").fillna(False, ["has_parent"])
     applications = parents.where(F.col("table_name").isin(*schema.APPLICATION_TABLES))
     return linked.unionByName(applications, allowMissingColumns=True).select("table_name", ROW_NO, "has_parent")
+
+
+def _parent_key(table_name: str, key: str) -> list[str]:
+    """Columns that put applicant and credit keys into one shape, so that one join serves all tables."""
+    return [f"'{table_name}' AS table_name", f"'{key}' AS key_name", f"bigint({key}) AS key"]

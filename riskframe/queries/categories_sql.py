@@ -24,7 +24,7 @@ ENCODED_TEST_APPLICATIONS = f"""
 ENCODED_PREVIOUS_APPLICATIONS = encoded("previous_application", "previous_application", PREVIOUS_CATEGORIES)
 
 UNSEEN_CATEGORIES = f"""
-    WITH known AS (SELECT DISTINCT column_name, value FROM ({_text_cells("application_train")}) WHERE value IS NOT NULL),
+    WITH known AS (SELECT DISTINCT column_name, value FROM ({_text_cells(TRAIN)}) WHERE value IS NOT NULL),
     arriving AS ({_text_cells("application_test")}),
     unseen AS (
         SELECT column_name, value, count(*) AS n, min(row_no) AS first_row

@@ -10,7 +10,8 @@ from riskframe.functions import numeric
 from riskframe.operators import scaling
 from riskframe.operators.columns import fill_missing
 from riskframe.plans import bureau
-from riskframe.plans.features import FeatureInputs, FeatureMatrix, pack_history, screen_features
+from riskframe.plans.feature_reports import measure_drift, screen_features
+from riskframe.plans.features import FeatureInputs, FeatureMatrix, pack_history
 from riskframe.plans.histories import all_applications
 from riskframe.plans.recipe import NULL_AWARE, SENTINEL
 from riskframe.schema import APPLICANT, DATA_SET, ROW_NO, TRAIN
@@ -51,6 +52,13 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_features(matrix.train, matrix.layout.features)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution among the test applicants has moved from that in training."""
+    inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.FEATURE_TABLES))
+    matrix = FeatureMatrix.build(inputs, scratch_folder(spark, "features"))
+    return measure_drift(matrix.rows, matrix.layout.features)
+
+
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau credits with 0 for missing credit and debt amounts and the sentinel for other numbers."""
     credits = read_table(spark, data_dir, schema.BUREAU).drop(ROW_NO)

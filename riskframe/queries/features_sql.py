@@ -73,7 +73,8 @@ def _matrix(
     )
     joins = " ".join(f"LEFT JOIN ({summary}) of_{table} USING (sk_id_curr)" for table, summary in summaries.items())
     return f"""
-        SELECT data_set, sk_id_curr, target, {listed(APPLICATION_CATEGORIES, "a.{0}")}, {numbers}, [{history}] AS history
+        SELECT data_set, sk_id_curr, target, {listed(APPLICATION_CATEGORIES, "a.{0}")}, {numbers},
+               [{history}] AS history
         FROM ({encoded(f"({histories.APPLICANTS})", "application_train", APPLICATION_CATEGORIES)}) a {joins}"""
 
 
@@ -85,7 +86,8 @@ NULL_AWARE_MATRIX = _matrix(
         "credit_card_balance": histories.card_features("NULL"),
         "bureau": histories.bureau_features(null_aware=True),
         "previous_application": histories.per_applicant(
-            "previous_application", f"{histories.means(histories.PREVIOUS_NUMBERS, 'NULL')}, {histories.CATEGORY_VARIETY}"
+            "previous_application",
+            f"{histories.means(histories.PREVIOUS_NUMBERS, 'NULL')}, {histories.CATEGORY_VARIETY}",
         ),
     },
     _HISTORY_FEATURES
@@ -142,16 +144,40 @@ def _feature_names() -> list[str]:
 
 
 _FEATURE_VALUES = f"""
-    SELECT feature, target, round(value, 6) AS score
+    SELECT feature, data_set, target, round({present("value")}, 6) AS score
     FROM (
-        SELECT target, unnest({_feature_names()}) AS feature,
-               unnest([{listed([*APPLICATION_CATEGORIES, *_APPLICATION_NUMBERS], "CAST({0} AS DOUBLE)")}] || history) AS value
-        FROM ({FEATURE_MATRIX}) WHERE data_set = 'train'
-    ) WHERE NOT isnan(value)"""
+        SELECT data_set, target, unnest({_feature_names()}) AS feature,
+               unnest([{listed([*APPLICATION_CATEGORIES, *_APPLICATION_NUMBERS], "{0}::DOUBLE")}] || history) AS value
+        FROM ({FEATURE_MATRIX})
+    )"""
+
+_TRAINING_VALUES = f"FROM ({_FEATURE_VALUES}) WHERE data_set = 'train' AND score IS NOT NULL"
 
 FEATURE_AUCS = f"""
     SELECT feature, coalesce(n_rows, 0) AS n_rows, coalesce(n_positive, 0) AS n_positive, auc
-    FROM (SELECT unnest({_feature_names()}) AS feature) LEFT JOIN ({aucs(_FEATURE_VALUES, "feature")}) USING (feature)"""
+    FROM (SELECT unnest({_feature_names()}) AS feature)
+    LEFT JOIN ({aucs(_TRAINING_VALUES, "feature")}) USING (feature)"""
+
+FEATURE_STABILITY = f"""
+    WITH placed AS (
+        SELECT *, count(base) OVER (PARTITION BY feature) AS n_all,
+               count(base) OVER (PARTITION BY feature ORDER BY score)
+                   - count(base) OVER (PARTITION BY feature, score) AS n_below
+        FROM (SELECT *, if(data_set = 'train', score, NULL) AS base FROM ({_FEATURE_VALUES}))
+    ),
+    bands AS (
+        SELECT feature, if(score IS NULL, NULL, least(10 * n_below // greatest(n_all, 1), 9)) AS band,
+               count(target)::DOUBLE AS n_train, (count(*) - count(target))::DOUBLE AS n_test
+        FROM placed GROUP BY ALL
+    ),
+    shares AS (
+        SELECT *, {listed(("train", "test"), "(n_{0} + 0.5) / sum(n_{0} + 0.5) OVER (PARTITION BY feature) AS {0}")}
+        FROM bands
+    )
+    SELECT feature,
+           {listed(("train", "test"), "sum(if(band IS NULL, n_{0}, 0)) / nullif(sum(n_{0}), 0) AS {0}_missing_share")},
+           if(sum(n_train) * sum(n_test) > 0, sum((test - train) * ln(test / train)), NULL) AS psi
+    FROM shares GROUP BY feature"""
 
 FILLED_CREDITS = f"""
     SELECT * EXCLUDE (row_no) REPLACE (
@@ -168,7 +194,8 @@ SUMS_OF_SQUARES = f"""
 _SCALED = ("amt_income", "amt_credit", "amt_annuity", "days_birth", "ext_score_3")
 
 SCALED_APPLICATIONS = f"""
-    SELECT sk_id_curr, {listed(_SCALED, "({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0) AS {0}")}
+    SELECT sk_id_curr,
+           {listed(_SCALED, "({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0) AS {0}")}
     FROM (
         SELECT sk_id_curr, {listed(_SCALED, "if(isfinite(CAST({0} AS DOUBLE)), CAST({0} AS DOUBLE), NULL) AS {0}")}
         FROM application_train

@@ -36,7 +36,7 @@ def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each applicant's earlier applications, category codes included."""
     previous = read_table(spark, data_dir, PREVIOUS)
-    return histories.summarise_previous(previous, scratch_folder(spark, "dictionaries"))
+    return histories.summarise_previous(previous, f"{scratch_folder(spark, 'categories')}/dictionaries")
 
 
 def previous_category_variety(spark: SparkSession, data_dir: str) -> DataFrame:

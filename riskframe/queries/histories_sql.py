@@ -64,7 +64,8 @@ CATEGORY_VARIETY = listed(PREVIOUS_CATEGORIES, "count(DISTINCT {0}) AS nunique_{
 
 PREVIOUS_WITH_VARIETY = f"""
     SELECT * EXCLUDE ({", ".join(PREVIOUS_CATEGORIES)})
-    FROM previous_application LEFT JOIN ({per_applicant("previous_application", CATEGORY_VARIETY)}) USING (sk_id_curr)"""
+    FROM previous_application
+    LEFT JOIN ({per_applicant("previous_application", CATEGORY_VARIETY)}) USING (sk_id_curr)"""
 
 INSTALLMENT_FEATURES = f"""
     SELECT * FROM (SELECT data_set, sk_id_curr FROM ({APPLICANTS}))

@@ -62,8 +62,10 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_field_types(read_table(spark, data_dir, BUREAU_LINES), list(BUREAU_DELIVERY_FIELDS))
 
 
-def ingest_bureau_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_bureau_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
+) -> DataFrame:
     """Parse the bureau deliveries into a typed table and a quarantine, and return each line's verdict."""
     inbox = DeliveryInbox(spark, output or scratch_folder(spark, "inbox"))
-    inbox.ingest(read_table(spark, data_dir, BUREAU_LINES), BUREAU_LINES)
+    inbox.ingest(read_table(spark, data_dir, BUREAU_LINES), batch)
     return inbox.verdicts()

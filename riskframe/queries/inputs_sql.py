@@ -7,7 +7,7 @@ _RAW_CELLS = for_each(RAW_TABLES, cells)
 
 
 def _findings(table: str) -> str:
-    key, parents = "sk_id_curr", "SELECT sk_id_curr FROM application_train UNION SELECT sk_id_curr FROM application_test"
+    key, parents = "sk_id_curr", for_each(APPLICATION_TABLES, "SELECT sk_id_curr FROM {}".format)
     if table == "bureau_balance":
         key, parents = "sk_id_bureau", "SELECT sk_id_bureau FROM bureau"
     return f"""

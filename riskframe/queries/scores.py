@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics
+from riskframe.operators.bands import gains_table
 from riskframe.operators.folds import FOLD
 from riskframe.plans import runs
+from riskframe.plans.histories import COVERAGE_FLAGS
 from riskframe.plans.submissions import read_score_files, write_score_files
 from riskframe.schema import APPLICANT, DATA_SET, FOLD_PREDICTIONS, TARGET, TEST, TRAIN
 from riskframe.sources.folders import checkpoint, scratch_folder
@@ -32,6 +34,17 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(_held_out(spark, data_dir), [RUN], "score", TARGET)
 
 
+def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's out-of-fold scores in ten bands, riskiest first, with the predicted and the real default rate."""
+    return gains_table(_held_out(spark, data_dir), [RUN], "score", TARGET)
+
+
+def auc_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's out-of-fold AUC by how many histories an applicant has, to see how thin files fare."""
+    tables = read_tables(spark, data_dir, (FOLD_PREDICTIONS, TRAIN, *COVERAGE_FLAGS))
+    return runs.auc_by_history_count(tables[FOLD_PREDICTIONS], tables)
+
+
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs placed by their mean cross-validated AUC, with their pooled out-of-fold AUC."""
     return runs.leaderboard(*read_tables(spark, data_dir, (FOLD_PREDICTIONS, TRAIN)).values())
@@ -45,7 +58,8 @@ def compare_blends(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each fold model's held-out and test scores, to spot a shifted or collapsed model."""
     scores = runs.usable_scores(read_table(spark, data_dir, FOLD_PREDICTIONS))
-    return metrics.approx_percentiles(scores, [RUN, FOLD, DATA_SET], "score", PERCENTILES).withColumnRenamed("n", "n_scores")
+    percentiles = metrics.approx_percentiles(scores, [RUN, FOLD, DATA_SET], "score", PERCENTILES)
+    return percentiles.withColumnRenamed("n", "n_scores")
 
 
 def fold_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +96,8 @@ def write_submissions(spark: SparkSession, data_dir: str, output: str | None = N
     run_id = runs.best_run(predictions, train)
     output = output or scratch_folder(spark, "submissions")
     write_score_files(checkpoint(runs.blend_one_run(predictions, run_id, test)), output)
-    return read_score_files(spark, output).select("file_name", APPLICANT, F.lit(run_id).cast("string").alias(RUN), TARGET)
+    written = read_score_files(spark, output)
+    return written.select("file_name", APPLICANT, F.lit(run_id).cast("string").alias(RUN), TARGET)
 
 
 def prediction_store_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

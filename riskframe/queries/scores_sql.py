@@ -29,10 +29,30 @@ ROC_POINTS = f"""
     FROM ({_HELD_OUT}) GROUP BY run_id, score
     WINDOW downwards AS (PARTITION BY run_id ORDER BY score DESC)"""
 
+SCORE_BANDS = f"""
+    SELECT run_id, band, count(*) AS n_rows, sum(target)::BIGINT AS n_positive, min(score) AS min_score,
+           max(score) AS max_score, avg(score) AS mean_score, avg(target) AS positive_rate,
+           avg(target) / nullif(max(rate_of_run), 0) AS lift,
+           max(positives_so_far) / nullif(max(positives_of_run), 0) AS captured
+    FROM (
+        SELECT *, (10 * (rank() OVER downwards - 1) // count(*) OVER run + 1)::INTEGER AS band,
+               avg(target) OVER run AS rate_of_run, sum(target) OVER run AS positives_of_run,
+               sum(target) OVER downwards AS positives_so_far
+        FROM ({_HELD_OUT})
+        WINDOW run AS (PARTITION BY run_id), downwards AS (PARTITION BY run_id ORDER BY score DESC)
+    ) GROUP BY run_id, band"""
+
+_N_HISTORIES = " + ".join(
+    f"(EXISTS (FROM {table} h WHERE h.sk_id_curr = scored.sk_id_curr))::INTEGER"
+    for table in ("pos_cash_balance", "credit_card_balance", "bureau", "previous_application")
+)
+
+AUCS_BY_HISTORY = aucs(f"SELECT *, {_N_HISTORIES} AS n_histories FROM ({_HELD_OUT}) scored", "run_id, n_histories")
+
 LEADERBOARD = f"""
     SELECT run_id, n_folds, mean_auc, auc AS pooled_auc,
-           if(mean_auc IS NULL, NULL, CAST(rank() OVER (ORDER BY round(mean_auc, 9) DESC NULLS LAST) AS INTEGER)) AS place
-    FROM (SELECT run_id, CAST(count(auc) AS INTEGER) AS n_folds, avg(auc) AS mean_auc FROM ({FOLD_AUCS}) GROUP BY run_id)
+           if(mean_auc IS NULL, NULL, rank() OVER (ORDER BY round(mean_auc, 9) DESC NULLS LAST))::INTEGER AS place
+    FROM (SELECT run_id, count(auc)::INTEGER AS n_folds, avg(auc) AS mean_auc FROM ({FOLD_AUCS}) GROUP BY run_id)
     JOIN ({aucs(_HELD_OUT, "run_id")}) USING (run_id)"""
 
 CANDIDATE_AUCS = f"""
@@ -72,7 +92,7 @@ RANK_BLENDS = f"""
 BLENDS_OF_ALL_RUNS = f"""
     SELECT sk_id_curr, coalesce(n_models, 0) AS n_models, mean_blend, {_scaled("")} AS rank_blend
     FROM application_test LEFT JOIN (
-        SELECT sk_id_curr, CAST(count(*) AS INTEGER) AS n_models, avg(score) AS mean_blend, {_HARMONIC_MEAN} AS hmean_rank
+        SELECT sk_id_curr, count(*)::INTEGER AS n_models, avg(score) AS mean_blend, {_HARMONIC_MEAN} AS hmean_rank
         FROM ({ranked(f"FROM ({_TEST_SCORES}) SEMI JOIN application_test USING (sk_id_curr)", "run_id, fold")})
         GROUP BY sk_id_curr
     ) USING (sk_id_curr)"""
@@ -88,5 +108,6 @@ SCORE_FILES = f"""
     FROM applicants LEFT JOIN ({RANK_BLENDS}) USING (sk_id_curr, run_id)"""
 
 STORED_PREDICTIONS = f"""
-    SELECT run_id, sk_id_curr, {listed("01234", "max(score) FILTER (WHERE fold = {0} AND NOT isnan(score)) AS score_{0}")}
+    SELECT run_id, sk_id_curr,
+           {listed("01234", "max(score) FILTER (WHERE fold = {0} AND NOT isnan(score)) AS score_{0}")}
     FROM fold_predictions WHERE data_set = 'test' GROUP BY run_id, sk_id_curr"""

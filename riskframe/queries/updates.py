@@ -1,4 +1,7 @@
-"""Bringing stored credits and features up to date with new batches."""
+"""Bringing stored credits and features up to date with new batches.
+
+To add later deliveries to the same ``output``, call again with another ``batch`` name.
+"""
 
 from __future__ import annotations
 
@@ -19,21 +22,25 @@ CARD_BATCHES = (
 )
 
 
-def upsert_bureau_credits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_bureau_credits(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
+) -> DataFrame:
     """Store the bureau credits and merge the deliveries into them; each credit's newest report wins."""
     credits, lines = read_tables(spark, data_dir, (BUREAU, BUREAU_LINES)).values()
     register = CreditRegister(spark, output or scratch_folder(spark, "credits"))
     register.load(credits)
-    register.merge(lines, batch=BUREAU_LINES)
+    register.merge(lines, batch)
     return register.read()
 
 
-def refresh_bureau_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_bureau_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
+) -> DataFrame:
     """Store the bureau features, then recompute only those of the applicants whom the deliveries concern."""
     credits, balance, lines = read_tables(spark, data_dir, (BUREAU, BUREAU_BALANCE, BUREAU_LINES)).values()
     store = BureauFeatureStore(spark, output or scratch_folder(spark, "bureau-features"))
     store.load(credits, balance)
-    store.refresh(lines, batch=BUREAU_LINES)
+    store.refresh(lines, batch)
     return store.read()
 
 

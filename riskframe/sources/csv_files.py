@@ -12,13 +12,17 @@ from riskframe.functions.csv_text import INFERRED_TYPES, type_rank, unless_missi
 from riskframe.operators.columns import small_table
 from riskframe.operators.joins import attach
 from riskframe.schema import InputError
-from riskframe.sources.folders import checkpoint
+from riskframe.sources.folders import checkpoint, claim
 
 # Quotes are doubled inside a quoted field, and padding belongs to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Where a line lies: its file, the byte at which its input split starts, and a counter within the split.
-_POSITION = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _line")
+_POSITION = (
+    "_metadata.file_path AS _file",
+    "_metadata.file_block_start AS _split",
+    "monotonically_increasing_id() AS _line",
+)
 
 
 def plain_name(header: str) -> str:
@@ -27,7 +31,8 @@ def plain_name(header: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, missing: str = "") -> None:
-    """Write a folder of CSV parts, each with the header, in place of any earlier one."""
+    """Write a folder of CSV parts, each with the header, in place of any earlier result."""
+    claim(df.sparkSession, path)
     df.write.options(**_DIALECT).csv(path, mode="overwrite", nullValue=missing)
 
 

@@ -67,8 +67,23 @@ def checkpoint_and_sum(df: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     return saved, observation.get["total"] or 0
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a path as this library's output, and refuse one that holds anything else.
+
+    Writers call this first, so a rerun can replace earlier or half-written results but never an input
+    table or other files that a mistaken folder name points to.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    file_system, mark = _resolve(spark, f"{parent}{slash}.{name}.riskframe")
+    if not file_system.exists(mark):
+        if list_names(spark, path):
+            raise FileExistsError(f"{path} holds files that were not written by this library; choose another folder")
+        file_system.create(mark).close()
+
+
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return a scan of what was written."""
+    """Write a Parquet table in place of any earlier result, and return a scan of what was written."""
+    claim(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)

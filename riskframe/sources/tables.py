@@ -13,7 +13,9 @@ from riskframe.sources.csv_files import plain_name, read_csv
 from riskframe.sources.folders import exists, list_names, scratch_folder, write_parquet
 
 
-def find_input(spark: SparkSession, folder: str, name: str, extensions: Sequence[str] = (".parquet", "", ".csv")) -> str:
+def find_input(
+    spark: SparkSession, folder: str, name: str, extensions: Sequence[str] = (".parquet", "", ".csv")
+) -> str:
     """The path of the file or folder called ``name`` plus one of the extensions, in any letter case."""
     usual = f"{folder}/{name}{extensions[0]}"
     if exists(spark, usual):
@@ -33,7 +35,8 @@ def read_table(spark: SparkSession, folder: str, name: str, text: Collection[str
     """
     path = find_input(spark, folder, name)
     if path.lower().endswith(".csv"):
-        return write_parquet(read_csv(spark, path, text=text, order=ROW_NO), f"{scratch_folder(spark, 'parsed')}/{name}")
+        parsed = read_csv(spark, path, text=text, order=ROW_NO)
+        return write_parquet(parsed, f"{scratch_folder(spark, 'parsed')}/{name}")
     df = spark.read.parquet(path)
     names = [plain_name(column) for column in df.columns]
     return df if names == df.columns else df.toDF(*names)

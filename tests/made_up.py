@@ -181,8 +181,8 @@ def _predictions(draw: random.Random) -> list[dict]:
 def _trials(draw: random.Random) -> list[dict]:
     def folds() -> list | None:
         def fold() -> dict | None:
-            whole = {"n_rows": draw.choice([10, 10, 30, 0, -1, None]), "auc": draw.choice([0.1, 0.7, 0.7, 0.8, None, NAN])}
-            return whole if draw.random() < 0.95 else None
+            n_rows, auc = draw.choice([10, 10, 30, 0, -1, None]), draw.choice([0.1, 0.7, 0.7, 0.8, None, NAN])
+            return {"n_rows": n_rows, "auc": auc} if draw.random() < 0.95 else None
 
         return [fold() for _ in range(draw.randint(0, 6))] if draw.random() < 0.9 else None
 

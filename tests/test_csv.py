@@ -10,11 +10,12 @@ from riskframe.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows
 from tests.made_up import INF, table
 
-PLAIN_TEXTS = [" padded ", " ", "\t", "a,b", '"', '""', 'say "no"', '"quoted"', "back\\", '\\"', "#1", "Café", "x" * 70_000]
+PLAIN_TEXTS = [" padded ", " ", "\t", "a,b", '"', '""', 'say "no"', '"a"', "back\\", '\\"', "#1", "Café", "x" * 70_000]
+BROKEN_TEXTS = ["a\nb", "a\r\nb", "a\r", "\n"]
 NUMBERS = [0.1 + 0.2, INF, -INF, 5e-324, 1.7976931348623157e308, None]
 
 
-@pytest.mark.parametrize(("multiline", "texts"), [(False, PLAIN_TEXTS), (True, [*PLAIN_TEXTS, "a\nb", "a\r\nb", "a\r", "\n"])])
+@pytest.mark.parametrize(("multiline", "texts"), [(False, PLAIN_TEXTS), (True, PLAIN_TEXTS + BROKEN_TEXTS)])
 def test_values_survive_a_round_trip(spark, tmp_path, multiline, texts):
     rows = [(text, 2**63 - 1 - i, NUMBERS[i % len(NUMBERS)], text) for i, text in enumerate([*texts, None])]
     df = table(spark, rows, "first string, id bigint, x double, last string")
@@ -27,7 +28,12 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "T.csv").write_text("ID,Amt.Due,USE,NOTE,BLANK\n1,NA,inf,n/a,\n2,3,0.5,30d,null\n+3,1e2,1,7,NaN\n")
     df = read_table(spark, str(tmp_path), "t")
     assert df.dtypes == [
-        ("id", "bigint"), ("amt_due", "double"), ("use", "double"), ("note", "string"), ("blank", "double"), ("row_no", "bigint")
+        ("id", "bigint"),
+        ("amt_due", "double"),
+        ("use", "double"),
+        ("note", "string"),
+        ("blank", "double"),
+        ("row_no", "bigint"),
     ]
     assert_same_rows(df, [(1, None, INF, None, None, 1), (2, 3.0, 0.5, "30d", None, 2), (3, 100.0, 1.0, "7", None, 3)])
 

@@ -60,8 +60,9 @@ def test_the_stored_train_and_test_tables_have_the_same_columns(spark, tables, t
         assert stored.columns == ["sk_id_curr", "target", *layout.features]
         assert stored.count() == tables[name].count()
     assert len(layout.history) == 46
-    assert {"cnt_instalment_pos_cash", "months_balance_cc", "amt_annuity_bureau", "amt_credit_prev_app"} < {*layout.history}
-    assert sorted(path.name for path in (tmp_path / "dictionaries").iterdir()) == [TRAIN, schema.PREVIOUS]
+    renamed = {"cnt_instalment_pos_cash", "months_balance_cc", "amt_annuity_bureau", "amt_credit_prev_app"}
+    assert renamed < set(layout.history)
+    assert sorted(path.name for path in (tmp_path / "dictionaries").glob("*/")) == [TRAIN, schema.PREVIOUS]
 
 
 def test_csv_files_without_row_numbers_give_the_same_features(spark, tiny_dir, tables, tmp_path):

@@ -38,7 +38,8 @@ def test_the_node_table_scores_like_the_mllib_model(spark, rows):
     examples = rows.withColumns({"features": array_to_vector(model_inputs(FEATURES)), "weight": F.lit(1.0)})
     fitted = SMALL.estimator().fit(examples)
     model = TreeEnsemble(**json.loads(json.dumps(vars(TreeEnsemble.from_mllib(spark, fitted, FEATURES)))))
-    expected, actual = zip(*fitted.transform(examples).select(vector_to_array("probability")[1], model.score()).collect())
+    both = fitted.transform(examples).select(vector_to_array("probability")[1], model.score())
+    expected, actual = zip(*both.collect())
     assert actual == pytest.approx(expected, abs=1e-12)
     counts = model.split_counts()
     assert counts == {name: fitted.toDebugString.count(f"If (feature {i} ") for i, name in enumerate(FEATURES)}
@@ -46,7 +47,8 @@ def test_the_node_table_scores_like_the_mllib_model(spark, rows):
 
 
 def test_a_cut_model_equals_a_shorter_fit(rows):
-    assert fit_trees(rows, FEATURES, "label", SMALL).first(2) == fit_trees(rows, FEATURES, "label", replace(SMALL, n_trees=2))
+    shorter = fit_trees(rows, FEATURES, "label", replace(SMALL, n_trees=2))
+    assert fit_trees(rows, FEATURES, "label", SMALL).first(2) == shorter
 
 
 def test_the_weight_of_positives_raises_the_scores(rows):
@@ -80,7 +82,7 @@ def test_a_held_out_fold_with_one_class_has_no_auc(rows):
 
 
 def test_fold_aucs_are_averaged_plainly_or_by_size():
-    results = [FoldResult(fold, None, size, auc, []) for fold, (size, auc) in enumerate([(3, 0.8), (2, 0.6), (9, None)])]
+    results = [FoldResult(fold, None, n, auc, []) for fold, (n, auc) in enumerate([(3, 0.8), (2, 0.6), (9, None)])]
     assert (mean_auc(results), weighted_auc(results)) == pytest.approx((0.7, 0.72))
     assert mean_auc(results[2:]) is None and weighted_auc(results[2:]) is None
 

@@ -37,7 +37,12 @@ def test_tied_rows_enter_the_roc_curve_together(spark):
     rows = table(spark, [("g", 0.1, 0), ("g", 0.4, 1), ("g", 0.4, 0), ("g", 0.9, 1), ("h", 0.2, 0)], SCORED)
     assert_same_rows(
         roc_curve(rows, ["g"], "score", "label"),
-        [("g", 0.9, 1, 0, 0.5, 0.0), ("g", 0.4, 2, 1, 1.0, 0.5), ("g", 0.1, 2, 2, 1.0, 1.0), ("h", 0.2, 0, 1, None, 1.0)],
+        [
+            ("g", 0.9, 1, 0, 0.5, 0.0),
+            ("g", 0.4, 2, 1, 1.0, 0.5),
+            ("g", 0.1, 2, 2, 1.0, 1.0),
+            ("h", 0.2, 0, 1, None, 1.0),
+        ],
     )
 
 
@@ -59,11 +64,12 @@ def test_a_constant_rank_blend_is_null_whatever_the_order_of_its_ranks(spark):
         assert [row.rank_blend for row in blends.collect()] == [None] * 7
 
 
-SHAPES = """stack(4, 'spread', u, 'crowded', 0.3 + u * 1e-9, 'tied', round(u * u * u, 1), 'tiny', pow(u, 30)) AS (g, score)"""
+SHAPES = "stack(4, 'spread', u, 'crowded', 0.3 + u * 1e-9, 'tied', round(u * u, 1), 'tiny', pow(u, 30)) AS (g, score)"
 
 
 def test_estimated_auc_on_many_rows_of_any_shape(spark):
-    rows = spark.range(150_000).selectExpr("rand(1) AS u").selectExpr("int(rand(2) < u * u / 4) AS label", SHAPES).cache()
+    draws = spark.range(150_000).selectExpr("rand(1) AS u")
+    rows = draws.selectExpr("int(rand(2) < u * u / 4) AS label", SHAPES).cache()
     exact = {row.g: row for row in roc_auc(rows, ["g"], "score", "label").collect()}
     for row in approx_roc_auc(rows, ["g"], "score", "label").collect():
         assert row[:3] == exact[row.g][:3]
@@ -72,7 +78,7 @@ def test_estimated_auc_on_many_rows_of_any_shape(spark):
 
 
 def test_estimated_rank_blend_on_many_rows_of_any_shape(spark):
-    draws = spark.range(60_000).selectExpr("id % 3 AS model", "id DIV 3 AS id", "pmod(xxhash64(id), 999983) / 999983 AS u")
+    draws = spark.range(60_000).selectExpr("id % 3 AS model", "id DIV 3 AS id", "abs(hash(id) / 2147483648) AS u")
     rows = draws.selectExpr("model", "id", SHAPES).withColumnRenamed("g", "run")
     exact = {(row.run, row.id): row.rank_blend for row in BLENDER.blend(rows).collect()}
     estimated = {(row.run, row.id): row.rank_blend for row in BLENDER.approx_rank_blend(rows).collect()}

@@ -39,7 +39,8 @@ def test_the_main_job_learns_and_blends(spark, small_dir, tmp_path, caplog):
     scores = result[[f"score_{fold}" for fold in range(5)]]
     harmonic = scores.rank().apply(lambda ranks: harmonic_mean(list(ranks)), axis=1)
     assert list(result["mean_blend"]) == pytest.approx(list(scores.mean(axis=1)))
-    assert list(result["rank_blend"]) == pytest.approx(list((harmonic - harmonic.min()) / (harmonic.max() - harmonic.min())))
+    scaled = (harmonic - harmonic.min()) / (harmonic.max() - harmonic.min())
+    assert list(result["rank_blend"]) == pytest.approx(list(scaled))
     for name, blend in (("mean_sub", "mean_blend"), ("hmean_rank_sub", "rank_blend")):
         written = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in (tmp_path / name).glob("*.csv"))
         assert list(written.columns) == ["SK_ID_CURR", "TARGET"]
@@ -68,11 +69,12 @@ def test_a_bad_target_stops_the_job_before_any_output(spark, tiny_dir, tmp_path)
 def test_a_trial_run_sees_nothing_beyond_the_cut(spark, tiny_dir, tmp_path):
     settings = replace(FEW_TREES, debug_rows=120)
     tables = read_tables(spark, tiny_dir, schema.FEATURE_TABLES)
-    write_tables({name: df.orderBy("row_no").limit(125).repartition(3) for name, df in tables.items()}, f"{tmp_path}/less")
+    shorter = {name: df.orderBy("row_no").limit(125).repartition(3) for name, df in tables.items()}
+    write_tables(shorter, f"{tmp_path}/less")
     whole = models.debug_train_and_predict(spark, tiny_dir, f"{tmp_path}/out", settings).collect()
     assert_same_rows(models.debug_train_and_predict(spark, f"{tmp_path}/less", settings=settings), whole)
     assert {row.n_train for row in whole} == {120}
-    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["hmean_rank_sub_debug", "mean_sub_debug"]
+    assert sorted(path.name for path in (tmp_path / "out").glob("*/")) == ["hmean_rank_sub_debug", "mean_sub_debug"]
 
 
 def test_a_stopped_run_is_finished_from_what_it_saved(spark, tiny_dir, tmp_path):
@@ -97,7 +99,8 @@ def test_a_stopped_run_is_finished_from_what_it_saved(spark, tiny_dir, tmp_path)
 
 def test_stopping_curves_mark_each_fold_s_best_round(spark, tiny_dir):
     curves = defaultdict(list)
-    for row in models.early_stopping_curve(spark, tiny_dir, settings=Settings(Boosting(n_trees=6, patience=2))).collect():
+    impatient = Settings(Boosting(n_trees=6, patience=2))
+    for row in models.early_stopping_curve(spark, tiny_dir, settings=impatient).collect():
         curves[row.fold].append(row)
     assert sorted(curves) == [0, 1, 2, 3, 4]
     for curve in curves.values():

@@ -13,7 +13,8 @@ from tests.made_up import INF, NAN, table
 
 @pytest.mark.parametrize(("infinite", "over_zero"), [(True, [INF, -INF]), (False, [None, None])])
 def test_ratio(spark, infinite, over_zero):
-    pairs = table(spark, [(3.0, 0.0), (-3.0, -0.0), (1.0, 4.0), (0.0, 0.0), (INF, INF), (None, 1.0)], "a double, b double")
+    rows = [(3.0, 0.0), (-3.0, -0.0), (1.0, 4.0), (0.0, 0.0), (INF, INF), (None, 1.0)]
+    pairs = table(spark, rows, "a double, b double")
     assert [row[0] for row in pairs.select(ratio("a", "b", infinite)).collect()] == [*over_zero, 0.25, None, None, None]
 
 
@@ -30,7 +31,8 @@ def test_overrides_come_before_the_default_fill(spark):
 
 
 def test_scaling_copes_with_extreme_constant_and_empty_columns(spark):
-    df = table(spark, [(-1.5e308, 2, NAN), (0.0, 2, None), (1.5e308, 2, INF), (INF, None, None)], "a double, b int, c double")
+    rows = [(-1.5e308, 2, NAN), (0.0, 2, None), (1.5e308, 2, INF), (INF, None, None)]
+    df = table(spark, rows, "a double, b int, c double")
     expected = [(0.0, None, None), (0.5, None, None), (1.0, None, None), (None, None, None)]
     assert_same_rows(min_max_scale(df, df.columns), expected)
 

@@ -73,7 +73,8 @@ def test_places_are_shared_by_ties_at_nine_decimals(spark):
 
 
 def test_event_gaps(spark):
-    events = [(1, 11, -10), (1, 13, -40), (1, 12, -40), (1, 14, None), (2, 21, 2**31 - 1), (2, 22, -(2**31)), (None, 9, 0)]
+    events = [(1, 11, -10), (1, 13, -40), (1, 12, -40), (1, 14, None), (None, 9, 0)]
+    events += [(2, 21, 2**31 - 1), (2, 22, -(2**31))]
     gaps = with_event_gaps(table(spark, events, "key int, id int, day int"), "key", "day", "id")
     assert_same_rows(
         gaps.select("id", "recency_no", "gap"),

@@ -29,6 +29,7 @@ SQL_OF_QUERY = {
     categories.extend_dictionaries: categories_sql.EXTENDED_DICTIONARIES,
     categories.unseen_category_report: categories_sql.UNSEEN_CATEGORIES,
     features.feature_auc_screen: features_sql.FEATURE_AUCS,
+    features.feature_drift: features_sql.FEATURE_STABILITY,
     features.feature_matrix: features_sql.FEATURE_MATRIX,
     features.feature_matrix_narrowed: features_sql.NARROWED_MATRIX,
     features.feature_matrix_null_aware: features_sql.NULL_AWARE_MATRIX,
@@ -57,6 +58,7 @@ SQL_OF_QUERY = {
     inputs.ingest_bureau_csv: inputs_sql.JUDGED_LINES,
     inputs.narrowing_loss_report: inputs_sql.FLOAT_LOSSES,
     inputs.validate_inputs: inputs_sql.HISTORY_FINDINGS,
+    scores.auc_by_history: scores_sql.AUCS_BY_HISTORY,
     scores.blend_runs: scores_sql.BLENDS_OF_ALL_RUNS,
     scores.compare_blends: scores_sql.CANDIDATE_AUCS,
     scores.fold_auc: scores_sql.FOLD_AUCS,
@@ -66,6 +68,7 @@ SQL_OF_QUERY = {
     scores.rank_blend: scores_sql.RANK_BLENDS,
     scores.roc_curve: scores_sql.ROC_POINTS,
     scores.run_leaderboard: scores_sql.LEADERBOARD,
+    scores.score_bands: scores_sql.SCORE_BANDS,
     scores.write_submissions: scores_sql.SCORE_FILES,
     searches.best_trial_so_far: searches_sql.BEST_TRIALS_SO_FAR,
     searches.trial_results: searches_sql.TRIAL_RESULTS,

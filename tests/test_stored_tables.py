@@ -10,6 +10,7 @@ from riskframe.plans.upkeep import CardFeatureStore
 from riskframe.queries import scores, searches, updates, updates_sql
 from riskframe.schema import BUREAU_DELIVERY_FIELDS
 from riskframe.sources import folders
+from riskframe.sources.csv_files import write_csv
 from riskframe.sources.journal import Journal
 from riskframe.sources.prediction_store import PredictionStore
 from riskframe.sources.stored_tables import AppendOnlyTable, KeyedTable
@@ -29,6 +30,17 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert not Path(folder).exists()
 
 
+def test_files_of_others_are_never_overwritten(spark, tmp_path):
+    (tmp_path / "inputs").mkdir()
+    precious = tmp_path / "inputs" / "bureau.parquet"
+    precious.write_text("keep me")
+    for write in (folders.write_parquet, write_csv):
+        for path in (precious, precious.parent):
+            with pytest.raises(FileExistsError, match="not written by this library"):
+                write(pairs(spark, (1, "a")), str(path))
+    assert precious.read_text() == "keep me"
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     stored = AppendOnlyTable(spark, str(tmp_path / "t"))
     assert [stored.append(pairs(spark, (1, batch)), batch) for batch in ("a", "b-1", "a")] == [True, True, False]
@@ -81,7 +93,8 @@ def test_a_journal_refuses_other_settings(spark, tmp_path):
     first = Journal(spark, str(tmp_path), {"seed": (1, 2)})
     first.record(10, {"score": 0.5})
     second = Journal(spark, str(tmp_path), {"seed": (1, 2)})
-    assert (second.attempt, second.run_id, second.finished(), second.read(10)) == (2, first.run_id, [10], {"score": 0.5})
+    assert (second.attempt, second.run_id) == (2, first.run_id)
+    assert (second.finished(), second.read(10)) == ([10], {"score": 0.5})
     with pytest.raises(ValueError, match="other settings"):
         Journal(spark, str(tmp_path), {"seed": (1, 3)})
 
@@ -91,8 +104,8 @@ def credits(spark, *owners):
     return table(spark, [(*owner, "Active", "c", "t", -5, 0, 0, 10.0, 5.0, 0.0, None) for owner in owners], columns)
 
 
-def delivery(spark, *reports):
-    lines = [(row_no, "f.csv", f"{credit},{owner},Closed,c,t,-9,0,0,{amount},0,0,") for row_no, credit, owner, amount in reports]
+def delivery(spark, *rows):
+    lines = [(no, "f.csv", f"{credit},{owner},Closed,c,t,-9,0,0,{amount},0,0,") for no, credit, owner, amount in rows]
     return table(spark, lines, "row_no bigint, file_name string, line_text string")
 
 
@@ -104,7 +117,8 @@ def test_repeated_and_older_deliveries_change_no_credit(spark, tmp_path):
     for batch, rows in {"monday": lines, "again": lines, "older": delivery(spark, (1, 13, 2, 1))}.items():
         register.merge(rows, batch)
         assert_same_rows(register.read().select("sk_id_bureau", "amt_credit_sum", "origin"), expected)
-    assert_same_rows(register.inbox.quarantine.read("monday"), [(8, "f.csv", "11,1,Closed,c,t,-9,0,0,30d,0,0,", "bad_number")])
+    bad_line = (8, "f.csv", "11,1,Closed,c,t,-9,0,0,30d,0,0,", "bad_number")
+    assert_same_rows(register.inbox.quarantine.read("monday"), [bad_line])
 
 
 def test_a_credit_that_moves_changes_both_applicants(spark, tmp_path):
@@ -134,7 +148,7 @@ def test_a_rerun_replaces_the_score_files(spark, tiny_dir, awkward_dir, tmp_path
     scores.write_submissions(spark, awkward_dir, str(tmp_path))
     rewritten = scores.write_submissions(spark, tiny_dir, str(tmp_path))
     assert rewritten.count() == 2 * read_table(spark, tiny_dir, "application_test").count()
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["hmean_rank_sub", "mean_sub"]
+    assert sorted(path.name for path in tmp_path.glob("*/")) == ["hmean_rank_sub", "mean_sub"]
     assert {part.read_text().splitlines()[0] for part in tmp_path.glob("*/*.csv")} == {"SK_ID_CURR,TARGET"}
 
 
