@@ -105,13 +105,20 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     return Settings(
-        boosting=Boosting(n_trees=arguments.trees),
+        boosting=Boosting(n_trees=arguments.trees).with_trial(dict(arguments.set)),
         recipe=RECIPES[arguments.recipe],
         narrow_types=arguments.narrow,
         debug=arguments.debug,
     )
 
 
+def _parameter(assignment: str) -> tuple[str, float]:
+    name, _, value = assignment.partition("=")
+    if not Boosting.can_apply(name):
+        raise argparse.ArgumentTypeError(f"the learner has no parameter {name!r}, only {', '.join(vars(Boosting()))}")
+    return name, type(getattr(Boosting, name))(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("data_dir", metavar="DATA_DIR", help="folder of the input tables")
@@ -123,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
 
     fitting = argparse.ArgumentParser(add_help=False, parents=[featuring])
     fitting.add_argument("--trees", type=int, default=Boosting.n_trees, help="tree limit (default: %(default)s)")
+    fitting.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the learner"
+    )
     fitting.add_argument("--debug", action="store_true", help="trial run on the first 10,000 rows of each table")
 
     resumable = argparse.ArgumentParser(add_help=False, parents=[fitting])

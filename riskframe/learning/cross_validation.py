@@ -117,6 +117,12 @@ def weighted_auc(results: Iterable[FoldResult]) -> float | None:
     return fmean([r.auc for r in measured], [r.n_held_out for r in measured]) if measured else None
 
 
+def fold_summary(spark: SparkSession, results: Sequence[FoldResult]) -> DataFrame:
+    """Per fold: its held-out size, the trees that were kept and its AUC, beside the mean of all folds."""
+    rows = (vars(result) | {"n_trees": result.model.n_trees, "mean_auc": mean_auc(results)} for result in results)
+    return small_table(spark, rows, "fold int, n_held_out bigint, n_trees int, auc double, mean_auc double")
+
+
 def stopping_curves(spark: SparkSession, results: Iterable[FoldResult], tree_limit: int) -> DataFrame:
     """Per fold and round: the held-out AUC, the best round so far, and whether the model was cut there."""
     rows = (

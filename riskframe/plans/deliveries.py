@@ -9,7 +9,7 @@ from riskframe.operators.joins import keep_keys
 from riskframe.plans.bureau import credit_flags, summarise_credits
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.schema import APPLICANT, BUREAU_DELIVERY_FIELDS, CREDIT, ROW_NO
-from riskframe.session import concurrently
+from riskframe.session import concurrently, side_by_side
 from riskframe.sources.csv_lines import FAULTS, OK, SKIPPED, judge_lines
 from riskframe.sources.folders import checkpoint
 from riskframe.sources.stored_tables import AppendOnlyTable, KeyedTable
@@ -110,8 +110,13 @@ class BureauFeatureStore:
 
     def load(self, credits: DataFrame, balance: DataFrame) -> None:
         """Store the credits and their features. The monthly flags are kept, so no refresh reads the balances."""
-        self.register.load(credits)
-        self._flags.upsert(credit_flags(balance, self._recipe), INITIAL)
+        if self._features.batches():
+            return
+        side_by_side(
+            credits.sparkSession,
+            lambda: self.register.load(credits),
+            lambda: self._flags.upsert(credit_flags(balance, self._recipe), INITIAL),
+        )
         self._features.upsert(self._summarise(self.register.read(), self._flags.read(), refreshed=False), INITIAL)
 
     def refresh(self, lines: DataFrame, batch: str) -> None:

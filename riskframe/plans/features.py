@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from riskframe.plans import bureau, histories
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.plans.validation import check_columns
 from riskframe.schema import APPLICANT, BUREAU, BUREAU_BALANCE, DATA_SET, ROW_NO, TARGET, TEST, TRAIN, InputError
-from riskframe.session import concurrently
+from riskframe.session import concurrently, side_by_side
 from riskframe.sources.folders import exists, read_record, write_parquet, write_record
 
 # The histories in the order of their features, with the suffix for a feature whose name is taken.
@@ -90,11 +90,11 @@ class Featurizer:
     def fit(cls, inputs: FeatureInputs, folder: str, recipe: Recipe = CLASSIC) -> Featurizer:
         """Store the dictionaries in ``folder`` and plan the history summaries. Test rows play no part."""
         train = inputs.tables[TRAIN]
-        steps: list[Callable] = [
+        dictionaries, summaries = side_by_side(
+            train.sparkSession,
             lambda: Dictionaries.fit({TRAIN: train}, ROW_NO, f"{folder}/dictionaries/{TRAIN}"),
             lambda: _summarise_histories(inputs, f"{folder}/dictionaries", recipe),
-        ]
-        dictionaries, summaries = concurrently(train.sparkSession, lambda step: step(), steps)
+        )
 
         application = train.drop(ROW_NO, APPLICANT, TARGET).columns
         summaries = suffix_clashes([DATA_SET, TARGET, *application], summaries, HISTORY_SUFFIXES.values(), APPLICANT)

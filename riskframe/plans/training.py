@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe import schema
 from riskframe.learning.boosting import Boosting
-from riskframe.learning.cross_validation import CrossValidator, FoldResult, mean_auc, top_features
+from riskframe.learning.cross_validation import CrossValidator, FoldResult, fold_summary, mean_auc, top_features
 from riskframe.operators.blending import Blender
 from riskframe.operators.columns import small_table
 from riskframe.operators.folds import FOLD, FOLD_SEED, N_FOLDS, with_stratified_folds
@@ -23,7 +23,8 @@ from riskframe.plans.runs import score_per_fold
 from riskframe.plans.submissions import DEBUG_SUFFIX, write_score_files
 from riskframe.plans.validation import check_columns, check_target
 from riskframe.schema import APPLICANT, TARGET
-from riskframe.session import concurrently
+from riskframe.session import concurrently, side_by_side
+from riskframe.sources.csv_files import write_report
 from riskframe.sources.folders import is_written, scratch_folder, write_parquet
 from riskframe.sources.journal import Journal
 from riskframe.sources.tables import read_tables
@@ -155,15 +156,20 @@ class TrainingRun:
         return self._spark.read.parquet(*map(self._scores_path, self._journal.finished()))
 
     def finish(self, output: str) -> TrainingOutcome:
-        """Blend the folds' scores and write the score files. Refuses while a fold is missing."""
+        """Blend the folds' scores and write the score files and reports. Refuses while a fold is missing."""
         results = self.results()
         if len(results) < len(self._folds):
             raise RuntimeError(f"Only {len(results)} of {len(self._folds)} folds are finished")
         blends = Blender(APPLICANT, model=[FOLD]).blend(self.test_scores(), *score_per_fold(len(results)))
         blends = blends.select(APPLICANT, *(f"score_{fold}" for fold in self._folds), "mean_blend", "rank_blend")
-        write_score_files(blends, output, DEBUG_SUFFIX if self._experiment.settings.debug else "")
-
         leading = top_features(self._spark, results[-1].model, N_TOP_FEATURES)
+        suffix = DEBUG_SUFFIX if self._experiment.settings.debug else ""
+        side_by_side(
+            self._spark,
+            lambda: write_score_files(blends, output, suffix),
+            lambda: write_report(fold_summary(self._spark, results), f"{output}/fold_aucs{suffix}"),
+            lambda: write_report(leading, f"{output}/top_features{suffix}"),
+        )
         log.info("Held-out AUC by fold: %s; mean: %s", [result.auc for result in results], mean_auc(results))
         log.info("Most splits in the last fold's model: %s", {row.feature: row.n_splits for row in leading.collect()})
         return TrainingOutcome(blends, results, mean_auc(results), leading)

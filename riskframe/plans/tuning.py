@@ -17,7 +17,7 @@ from riskframe.learning.search import SEARCH_SPACE, propose
 from riskframe.operators.columns import small_table
 from riskframe.plans.training import Experiment, Settings
 from riskframe.schema import TRAINING_TABLES
-from riskframe.sources.csv_files import write_csv
+from riskframe.sources.csv_files import write_report
 from riskframe.sources.folders import exists, read_record, write_record
 from riskframe.sources.journal import Journal
 
@@ -126,8 +126,7 @@ class ParameterSearch:
 
     def _export(self) -> None:
         results = self.results().withColumns({name: F.to_json(name) for name in ("fold_rows", "fold_aucs")})
-        # There is one row per trial of the budget, so one part is enough.
-        write_csv(results.coalesce(1), f"{self._output}/{RESULTS_FILE}")
+        write_report(results, f"{self._output}/{RESULTS_FILE}")
         best = self.best()
         if best is None:
             log.info("Trials: %d; none has an AUC", len(self.trials))

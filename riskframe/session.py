@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,3 +50,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         # Wrapping once per item gives each thread its own copy of the caller's job group and pool.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """:func:`concurrently` for different steps. Returns their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -36,6 +36,11 @@ def write_csv(df: DataFrame, path: str, missing: str = "") -> None:
     df.write.options(**_DIALECT).csv(path, mode="overwrite", nullValue=missing)
 
 
+def write_report(report: DataFrame, path: str) -> None:
+    """:func:`write_csv` in a single part, for a report of fixed size such as one row per fold or trial."""
+    write_csv(report.coalesce(1), path)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

@@ -26,12 +26,23 @@ def test_missing_inputs_give_a_message_and_a_failing_status(spark, tmp_path, cap
     assert "no input called application_train" in caplog.text
 
 
+def test_an_unknown_parameter_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["train", "in", "out", "--set", "reg_alpha=0.1"])
+    assert "no parameter 'reg_alpha'" in capsys.readouterr().err
+
+
+def test_training_on_narrowed_types(spark, tiny_dir, tmp_path):
+    assert main(["train", tiny_dir, str(tmp_path), "--trees", "1", "--narrow"]) == 0
+    assert [row.n_trees for row in spark.read.csv(f"{tmp_path}/fold_aucs", header=True).collect()] == ["1"] * 5
+
+
 def test_from_csv_files_to_stored_scores(spark, tiny_dir, tmp_path):
     for name, df in read_tables(spark, tiny_dir, schema.RAW_TABLES).items():
         write_csv(df, f"{tmp_path}/raw/{name}.csv")
     tables, fitted, store = (str(tmp_path / name) for name in ("tables", "models", "store"))
     assert main(["load", f"{tmp_path}/raw", tables]) == 0
-    assert main(["fit", tables, fitted, "--trees", "2", "--recipe", "null-aware", "--narrow"]) == 0
+    assert main(["fit", tables, fitted, "--trees", "2", "--set", "max_depth=2", "--recipe", "null-aware"]) == 0
     for _ in range(2):
         assert main(["score", f"{tmp_path}/raw", store, "--models", fitted, "--batch", "monday"]) == 0
     assert PredictionStore(spark, store).read().count() == read_table(spark, tiny_dir, schema.TEST).count()

@@ -18,6 +18,7 @@ from riskframe.plans.scoring import Scorer
 from riskframe.plans.training import Experiment, Settings, TrainingRun, train_and_predict
 from riskframe.plans.tuning import TUNABLE, Budget, tune
 from riskframe.queries import models, searches_sql, streams
+from riskframe.sources.folders import write_parquet
 from riskframe.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, pairwise_auc, run_sql
 from tests.failures import stop_after_writing
@@ -74,7 +75,8 @@ def test_a_trial_run_sees_nothing_beyond_the_cut(spark, tiny_dir, tmp_path):
     whole = models.debug_train_and_predict(spark, tiny_dir, f"{tmp_path}/out", settings).collect()
     assert_same_rows(models.debug_train_and_predict(spark, f"{tmp_path}/less", settings=settings), whole)
     assert {row.n_train for row in whole} == {120}
-    assert sorted(path.name for path in (tmp_path / "out").glob("*/")) == ["hmean_rank_sub_debug", "mean_sub_debug"]
+    written = sorted(path.name for path in (tmp_path / "out").glob("*/"))
+    assert written == ["fold_aucs_debug", "hmean_rank_sub_debug", "mean_sub_debug", "top_features_debug"]
 
 
 def test_a_stopped_run_is_finished_from_what_it_saved(spark, tiny_dir, tmp_path):
@@ -85,7 +87,7 @@ def test_a_stopped_run_is_finished_from_what_it_saved(spark, tiny_dir, tmp_path)
     with pytest.raises(RuntimeError, match="2 of 5 folds"):
         first.finish(str(output))
     assert not output.exists()
-    first.test_scores().limit(3).write.parquet(f"{folder}/test_scores/2")
+    write_parquet(first.test_scores().limit(3), f"{folder}/test_scores/2")
 
     second = TrainingRun(Experiment(spark, str(tmp_path / "no inputs here"), FEW_TREES, folder))
     second.fit()

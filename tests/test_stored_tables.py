@@ -68,8 +68,8 @@ def test_the_newest_change_of_each_key_wins(spark, tmp_path, compact_after):
 def test_a_half_written_batch_is_never_seen(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
     stored.upsert(pairs(spark, (1, "old"), (2, "old")), "a")
-    unmarked = pairs(spark, (1, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "0000000001-b"))
+    stored.upsert(pairs(spark, (1, "half")), "b")
+    (tmp_path / "0000000001-b" / "_SUCCESS").unlink()
     assert_same_rows(stored.read(), [(1, "old"), (2, "old")])
     stored.upsert(pairs(spark, (1, "new"), (2, "new")), "b")
     assert_same_rows(stored.read(), [(1, "new"), (2, "new")])
