@@ -1,3 +1 @@
 """Credit-risk features, cross-validation, blending and tuning on PySpark."""
-
-__version__ = "0.1.0"

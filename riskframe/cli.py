@@ -20,7 +20,8 @@ from riskframe.plans.tuning import Budget, tune
 from riskframe.queries import categories, features, histories, inputs, models, scores, searches, streams, updates
 from riskframe.session import get_session
 from riskframe.sources.prediction_store import PredictionStore
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import find_input, read_table, read_tables
+from riskframe.streaming import jobs
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +98,15 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
         log.warning("The store already holds batch %s of run %s", arguments.batch, scorer.run_id)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a result current as Parquet files arrive in the folder of one input table."""
+    folder = find_input(spark, arguments.data_dir, arguments.table, (".parquet", ""))
+    source = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", arguments.files)
+    job = jobs.JOB_OF_TABLE[arguments.table](source.parquet(folder), arguments.output)
+    job.start(arguments.every).awaitTermination()
+    job.read().show(truncate=60)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query and show its first rows."""
     options = {name: getattr(arguments, name) for name in _QUERY_OPTIONS if getattr(arguments, name, None)}
@@ -157,9 +167,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--models", required=True, help="the output folder of fit")
     score.add_argument("--batch", required=True, help="a name for these applications; each name is stored once")
 
+    stream = add("stream", _stream, folders)
+    stream.add_argument("--table", choices=jobs.JOB_OF_TABLE, required=True, help="the table to watch")
+    stream.add_argument("--every", help='keep running, as in "1 minute"; by default stop once caught up')
+    stream.add_argument("--files", type=int, default=1000, help="most files per batch (default: %(default)s)")
+
     by_name = add("query", _query).add_subparsers(metavar="NAME", required=True)
     for name, function in ready_made_queries().items():
-        query = by_name.add_parser(name, help=function.__doc__, description=function.__doc__)
+        query = by_name.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
         query.set_defaults(query=function)
         query.add_argument("data_dir", metavar="DATA_DIR", help="folder of the input tables")
         query.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")

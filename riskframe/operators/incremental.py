@@ -6,7 +6,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators.joins import keep_keys
 from riskframe.sources.stored_tables import KeyedTable
 
 
@@ -46,7 +45,7 @@ class IncrementalSummary:
         summary = self._summary
         partials = summary.partials(rows)
         if self._partials.batches():
-            touched = keep_keys(self._partials.read(), rows.select(summary.key), summary.grain)
+            touched = self._partials.look_up(rows.select(summary.key))
             partials = summary.merge(touched.unionByName(partials))
         self._partials.upsert(partials, batch)
         self.table.upsert(summary.finish(self._partials.changes(batch)), batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +38,16 @@ def keep_keys(rows: DataFrame, keys: DataFrame, identity: Sequence[str] = ()) ->
 
     The few keys of a small batch are broadcast, so picking its rows from a large table shuffles nothing.
     """
-    wanted = keys.distinct().withColumn("_wanted", F.lit(True))
-    return attach(rows, wanted, keys.columns, [*keys.columns, *identity]).where("_wanted").select(*rows.columns)
+    return _with_match(rows, keys, identity).where("_matched").select(*rows.columns)
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+    """The rows that :func:`keep_keys` leaves out."""
+    return _with_match(rows, keys, identity).where("_matched IS NULL").select(*rows.columns)
+
+
+def _with_match(rows: DataFrame, keys: DataFrame, identity: Sequence[str]) -> DataFrame:
+    return attach(rows, keys.distinct().withColumn("_matched", F.lit(True)), keys.columns, [*keys.columns, *identity])
 
 
 def heavy_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame | None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import keep_keys
 from riskframe.plans.bureau import credit_flags, summarise_credits
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.schema import APPLICANT, BUREAU_DELIVERY_FIELDS, CREDIT, ROW_NO
@@ -73,8 +72,8 @@ class CreditRegister:
     def merge(self, lines: DataFrame, batch: str) -> None:
         """Ingest delivered lines and let each credit's newest report replace it, in one atomic step.
 
-        A report counts only if its ``row_no`` is higher than that of the report in store. Deliveries that
-        come again or out of order, under any batch name, therefore change nothing.
+        ``row_no`` must run on across deliveries. A report counts only if its number is higher than that of
+        the report in store, so deliveries that come again or late, under any batch name, change nothing.
         """
         if batch in self._table.batches():
             return
@@ -83,7 +82,7 @@ class CreditRegister:
         newest = reports.groupBy(CREDIT).agg(
             F.max_by(F.struct(*_FIELDS), ROW_NO).alias("report"), F.max(ROW_NO).alias(ROW_NO)
         )
-        stored = keep_keys(self._table.read().select(CREDIT, "origin", "report_no"), reports.select(CREDIT))
+        stored = self._table.look_up(reports.select(CREDIT)).select(CREDIT, "origin", "report_no")
         changes = newest.join(stored, CREDIT, "left").where(f"report_no IS NULL OR {ROW_NO} > report_no")
         origin = "if(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"
         self._table.upsert(changes.selectExpr("report.*", origin, f"{ROW_NO} AS report_no"), batch)
@@ -92,10 +91,14 @@ class CreditRegister:
         """One row per credit, with its ``origin``."""
         return self._table.read().drop("report_no")
 
+    def credits_of(self, applicants: DataFrame) -> DataFrame:
+        """The rows of :meth:`read` that belong to the applicants."""
+        return self._table.look_up(applicants.select(APPLICANT)).drop("report_no")
+
     def owners_touched_by(self, batch: str) -> DataFrame:
         """The applicants who owned a credit of the merged batch before it, or own one since."""
         changed = self._table.changes(batch)
-        former = self._table.read(before=batch).join(changed, CREDIT, "left_semi")
+        former = self._table.look_up(changed.select(CREDIT), before=batch)
         return former.select(APPLICANT).union(changed.select(APPLICANT)).dropna().distinct()
 
 
@@ -129,8 +132,8 @@ class BureauFeatureStore:
             return
         self.register.merge(lines, batch)
         touched = checkpoint(self.register.owners_touched_by(batch))
-        credits = checkpoint(keep_keys(self.register.read(), touched, [CREDIT]))
-        flags = keep_keys(self._flags.read(), credits.select(CREDIT))
+        credits = checkpoint(self.register.credits_of(touched))
+        flags = self._flags.look_up(credits.select(CREDIT))
         left_without_credits = touched.subtract(credits.select(APPLICANT).distinct())
         self._features.upsert(self._summarise(credits, flags, refreshed=True), batch, left_without_credits)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 from riskframe import schema
 from riskframe.operators.columns import small_table, union_all
 from riskframe.schema import APPLICANT, BUREAU, BUREAU_BALANCE, CREDIT, ROW_NO, TARGET, TEST, TRAIN, InputError
-from riskframe.session import concurrently
+from riskframe.session import side_by_side
 
 _TYPE_OF_KIND = {schema.INTEGER: IntegralType, schema.NUMBER: NumericType, schema.TEXT: StringType}
 _UNIQUE_KEYS = {TRAIN: APPLICANT, TEST: APPLICANT, BUREAU: CREDIT}
@@ -50,9 +51,11 @@ def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
     expected = [name for name in tables[TRAIN].columns if name != TARGET]
     if tables[TEST].columns != expected:
         raise InputError(f"{TEST} must have the columns {expected} in this order, but has {tables[TEST].columns}")
-    check_target(tables[TRAIN])
-    spark = tables[TRAIN].sparkSession
-    concurrently(spark, lambda name: check_unique(tables[name], name, _UNIQUE_KEYS[name]), _UNIQUE_KEYS)
+    side_by_side(
+        tables[TRAIN].sparkSession,
+        partial(check_target, tables[TRAIN]),
+        *(partial(check_unique, tables[name], name, key) for name, key in _UNIQUE_KEYS.items()),
+    )
     return history_findings(tables)
 
 

@@ -14,14 +14,21 @@ from riskframe.sources.tables import read_table, read_tables
 
 
 def category_dictionaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and store a first-appearance dictionary for every text column of the training and history tables."""
+    """Number the text values of the training and history tables, and store the numbering.
+
+    One row per table, column and distinct value. Codes run from 0 in the order in which values first appear,
+    so rows that are added later never change one.
+    """
     tables = read_tables(spark, data_dir, (TRAIN, *HISTORY_TABLES))
     folder = output or scratch_folder(spark, "categories")
     return Dictionaries.fit(tables, ROW_NO, f"{folder}/dictionaries").entries
 
 
 def encode_test_applications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The codes of the test applicants' categories in the training dictionaries; -1 if null or unseen."""
+    """The test applicants' categories as the codes that a trained model knows.
+
+    One row per applicant. Null, and a value that never occurred in training, give -1.
+    """
     tables = read_tables(spark, data_dir, APPLICATION_TABLES)
     folder = output or scratch_folder(spark, "categories")
     dictionaries = Dictionaries.fit({TRAIN: tables[TRAIN]}, ROW_NO, f"{folder}/dictionaries")
@@ -29,20 +36,29 @@ def encode_test_applications(spark: SparkSession, data_dir: str, output: str | N
 
 
 def encode_previous_applications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the earlier applications with codes for all text, beside the dictionaries that undo it."""
+    """Store the earlier applications with codes in place of text, beside the dictionaries that undo it.
+
+    Every row is kept, and every value has a code of its own, even among millions of sellers. Null gives -1.
+    """
     previous = read_table(spark, data_dir, PREVIOUS)
     folder = output or scratch_folder(spark, "categories")
     return write_parquet(encode_history(previous, PREVIOUS, f"{folder}/dictionaries"), f"{folder}/encoded")
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per text column: how many test applicants get the unknown code, and whether for null or a new value."""
+    """Tell whether the training dictionaries still cover the applicants who are to be scored.
+
+    One row per text column: the test rows with a known, a null and a new value, and the commonest new value.
+    """
     tables = read_tables(spark, data_dir, APPLICATION_TABLES)
     return unseen_categories(tables[TRAIN], tables[TEST], ROW_NO)
 
 
 def extend_dictionaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the training dictionaries, then add the test applicants' new values without changing a code."""
+    """Grow the stored training dictionaries by the test applicants' new values; old codes stay valid.
+
+    Returns every stored entry, with ``is_new`` on those that were added.
+    """
     store = DictionaryStore(spark, output or scratch_folder(spark, "categories"))
     for name, applications in read_tables(spark, data_dir, APPLICATION_TABLES).items():
         store.extend({TRAIN: applications}, batch=name)
@@ -50,5 +66,8 @@ def extend_dictionaries(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the dictionary size of every text column of the raw tables."""
+    """A cheap forecast of how large each dictionary will get.
+
+    One row per text column of the raw tables, with an estimate that is typically within half a percent.
+    """
     return estimate_cardinalities(read_tables(spark, data_dir, RAW_TABLES))

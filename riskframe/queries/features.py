@@ -23,21 +23,29 @@ SCALED_COLUMNS = ("amt_income", "amt_credit", "amt_annuity", "days_birth", "ext_
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one numeric row per training and test applicant; returned with the history features in an array."""
+    """Build and store what the models learn from: one row of numbers per training and test applicant.
+
+    Text becomes codes, missing numbers become -99, and four histories are summarised and joined. The stored
+    tables have one column per feature; in the result the history features are packed into the array
+    ``history``.
+    """
     inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.FEATURE_TABLES))
     matrix = FeatureMatrix.build(inputs, output or scratch_folder(spark, "features"))
     return pack_history(matrix.rows, matrix.layout)
 
 
 def feature_matrix_null_aware(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The feature matrix without sentinels, infinite ratios, order-dependent flags or averaged codes."""
+    """The feature matrix by the ``NULL_AWARE`` recipe, in which a missing value stays missing."""
     inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.FEATURE_TABLES))
     matrix = FeatureMatrix.build(inputs, output or scratch_folder(spark, "features"), NULL_AWARE)
     return pack_history(matrix.rows, matrix.layout)
 
 
 def feature_matrix_narrowed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The feature matrix of the narrowed tables, shown in the wide types so that the two can be compared."""
+    """The feature matrix from compacted inputs, to see what narrowing does to the features.
+
+    The result has the types of :func:`feature_matrix`. Features of a column that narrowing drops are null.
+    """
     tables = read_tables(spark, data_dir, schema.FEATURE_TABLES)
     inputs = FeatureInputs.prepare(tables, narrow_types=True)
     matrix = FeatureMatrix.build(inputs, output or scratch_folder(spark, "features"))
@@ -46,27 +54,40 @@ def feature_matrix_narrowed(spark: SparkSession, data_dir: str, output: str | No
 
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each feature alone separates the training applicants who defaulted from the rest."""
+    """Find the features that carry signal, before any model is fitted.
+
+    One row per feature with the AUC of its values used as a score. Below 0.5, higher values mean lower risk.
+    """
     inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.TRAINING_TABLES))
     matrix = FeatureMatrix.build(inputs, scratch_folder(spark, "features"))
     return screen_features(matrix.train, matrix.layout.features)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature's distribution among the test applicants has moved from that in training."""
+    """Find the features in which the applicants to score differ from those that the models learned from.
+
+    One row per feature with its missing share in both sets and its population stability index.
+    """
     inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.FEATURE_TABLES))
     matrix = FeatureMatrix.build(inputs, scratch_folder(spark, "features"))
     return measure_drift(matrix.rows, matrix.layout.features)
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bureau credits with 0 for missing credit and debt amounts and the sentinel for other numbers."""
+    """The bureau credits without missing numbers, for consumers that cannot take any.
+
+    The granted, owed and overdue amounts are filled with 0 and all other numbers with -99. Text keeps its
+    nulls.
+    """
     credits = read_table(spark, data_dir, schema.BUREAU).drop(ROW_NO)
     return fill_missing(credits, SENTINEL, dict.fromkeys(bureau.TOTALS.values(), 0))
 
 
 def sum_of_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per applicant: the squared credit plus the squared annuity, and the name of that feature."""
+    """One measure of a loan's size: the squared credit plus the squared annuity.
+
+    One row per training and test applicant, with the feature's generated name. A missing amount counts as 0.
+    """
     return all_applications(read_tables(spark, data_dir, schema.APPLICATION_TABLES)).select(
         DATA_SET,
         APPLICANT,
@@ -76,6 +97,9 @@ def sum_of_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income, credit, annuity, age and an outside rating of the training applicants, each scaled from 0 to 1."""
+    """Five columns of the training applicants on a common scale from 0 to 1.
+
+    Missing and infinite values give null and do not count as extremes.
+    """
     applications = read_table(spark, data_dir, TRAIN).select(APPLICANT, *SCALED_COLUMNS)
     return scaling.min_max_scale(applications, SCALED_COLUMNS)

@@ -15,37 +15,61 @@ from riskframe.sources.tables import read_table, read_tables
 
 
 def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly shop and cash loan balances, rolled up to one feature row per applicant."""
+    """What each applicant's shop and cash loans look like on average.
+
+    One row per applicant: the mean of each number, with -99 for a missing one, and for each category the
+    number of rows and of distinct values, null included.
+    """
     balances = read_table(spark, data_dir, schema.POS_CASH)
     return histories.pos_cash_rollup(balances).of(balances)
 
 
 def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly card balances, rolled up to one feature row per applicant."""
+    """What each applicant's credit cards look like on average.
+
+    Built like :func:`pos_cash_features`. An infinite value, such as the use of a zero limit, carries into its
+    mean.
+    """
     balances = read_table(spark, data_dir, schema.CREDIT_CARD)
     return histories.credit_card_rollup(balances).of(balances)
 
 
 def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every monthly loan row with its applicant's number of rows and of distinct values per category."""
+    """Monthly loan rows in the context of their applicant, for analyses that stay at row level.
+
+    Every row gets its applicant's number of rows and of distinct values per category; nulls if it has no
+    applicant.
+    """
     balances = read_table(spark, data_dir, schema.POS_CASH)
     described = histories.with_category_statistics(balances)
     return described.select(ROW_NO, LOAN, APPLICANT, "months_balance", *described.columns[len(balances.columns) :])
 
 
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of each applicant's earlier applications, category codes included."""
+    """What each applicant has asked this lender for before, on average.
+
+    One row per applicant. Categories are turned into codes and averaged like the numbers, with -99 for a
+    missing one.
+    """
     previous = read_table(spark, data_dir, PREVIOUS)
     return histories.summarise_previous(previous, f"{scratch_folder(spark, 'categories')}/dictionaries")
 
 
 def previous_category_variety(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier applications, each text column replaced by the applicant's number of values in it."""
+    """How varied each applicant's earlier applications are, as an alternative to averaging codes.
+
+    Every row is kept, and each text column gives way to the applicant's number of distinct non-null values in
+    it.
+    """
     return histories.with_category_variety(read_table(spark, data_dir, PREVIOUS))
 
 
 def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and means of the instalment payments of every training and test applicant."""
+    """Payment behaviour per applicant, as candidate features that the main job does not use yet.
+
+    One row per training and test applicant, with the number of payments and their means; nulls without
+    payments.
+    """
     tables = read_tables(spark, data_dir, (*schema.APPLICATION_TABLES, schema.INSTALLMENTS))
     payments = histories.summarise_installments(tables[schema.INSTALLMENTS])
     applicants = histories.all_applications(tables).select(DATA_SET, APPLICANT)
@@ -53,25 +77,40 @@ def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many applicants have which of the four histories, and how often each such group defaults."""
+    """How thin the applicants' files are, and whether a missing history goes with default.
+
+    One row per data set and combination of the four histories, with its applicants and their default rate.
+    """
     names = [name for name in schema.FEATURE_TABLES if name != BUREAU_BALANCE]
     return histories.history_coverage(read_tables(spark, data_dir, names))
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's credits at other lenders: counts, spacing, debt ratios, monthly flags and means."""
+    """Each applicant's standing with other lenders, in one row.
+
+    Holds the means of the credits' numbers, how many and how varied the credits are, their spacing in time,
+    two debt ratios and the means of the monthly flags. Whatever is missing or undefined counts as -99.
+    """
     tables = read_tables(spark, data_dir, (BUREAU, BUREAU_BALANCE))
     return bureau.summarise_credits(tables[BUREAU], bureau.credit_flags(tables[BUREAU_BALANCE]))
 
 
 def bureau_balance_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per bureau credit: whether it has a recent month, an unusual status and a late payment."""
+    """Boil each bureau credit's monthly states down to three flags of 0 or 1.
+
+    ``has_fresh_installment``: it has a row at most three months old. ``has_dpds``: it has a status other than
+    the first three that the table holds. ``has_late_status``: it has a status from 1 to 5.
+    """
     late = bureau.any_month(bureau.is_late()).alias("has_late_status")
     return bureau.credit_flags(read_table(spark, data_dir, BUREAU_BALANCE), CLASSIC, late)
 
 
 def credits_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bureau credit with the number and flags of its monthly rows; nulls if it has none."""
+    """The bureau credits with what is known of their months.
+
+    Every credit gets its number of monthly rows and two flags; all three are null, not 0, if it has no such
+    rows.
+    """
     tables = read_tables(spark, data_dir, (BUREAU, BUREAU_BALANCE))
     flags = bureau.credit_flags(tables[BUREAU_BALANCE], CLASSIC, F.count("*").alias("n_months"))
     credits = tables[BUREAU].select(CREDIT, APPLICANT)
@@ -79,22 +118,38 @@ def credits_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's bureau credits, the active ones, and the states, currencies and types among them."""
+    """How many credits each applicant has elsewhere, and how varied they are.
+
+    ``amt_active_credits`` is the number, not the amount, of credits marked exactly ``Active``. Null counts as
+    a value.
+    """
     return bureau.count_credits(read_table(spark, data_dir, BUREAU))
 
 
 def credit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bureau credit with its place from newest to oldest and the days until the next newer one."""
+    """The timeline of each applicant's credits at other lenders.
+
+    Every credit gets its place from the newest, and the days until the next newer one: 0 for the newest and
+    for undated credits. Both are null for a credit without an applicant.
+    """
     credits = read_table(spark, data_dir, BUREAU).select(CREDIT, APPLICANT, "days_credit")
     return with_event_gaps(credits, APPLICANT, "days_credit", CREDIT).withColumnRenamed("gap", "days_credit_diff")
 
 
 def credit_gap_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly each applicant takes out credits: the deviation of the gaps between their opening days."""
+    """Whether an applicant borrows at a steady pace or in bursts.
+
+    One row per applicant: the number of gaps between distinct opening days, and their sample deviation if
+    there are two.
+    """
     spacing = bureau.CreditSpacing().of(read_table(spark, data_dir, BUREAU))
     return spacing.select(APPLICANT, "n_gaps", "days_credit_diff_std")
 
 
 def debt_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's total outside credit, debt and overdue debt, and the ratios between them."""
+    """How much of their outside credit applicants still owe, and how much of that is overdue.
+
+    One row per applicant with three totals and two ratios. An amount over zero is infinite, and zero over
+    zero null.
+    """
     return bureau.total_debts(read_table(spark, data_dir, BUREAU))

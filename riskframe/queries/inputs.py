@@ -16,18 +16,29 @@ from riskframe.sources.tables import read_table, read_tables
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fail on unusable raw tables; else report each history's null keys, orphans, repeats and heaviest key."""
+    """Catch broken inputs in minutes instead of hours into a run.
+
+    Raises ``InputError`` for a missing or mistyped column, a test table unlike the training table, a bad
+    target or a repeated id. Lesser flaws are returned, in one row per history table: rows with a null or
+    unknown parent, rows that repeat an earlier one, and the parent with the most rows.
+    """
     return validate(read_tables(spark, data_dir, RAW_TABLES))
 
 
 def debug_head_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the first 10,000 rows of each raw table, and show which of them keep their parent."""
+    """Write a small copy of the inputs, of 10,000 rows per table, for trying things out.
+
+    Tables are cut apart, so the result tells for every kept row whether its parent was kept too.
+    """
     heads = cut_for_debugging(read_tables(spark, data_dir, RAW_TABLES))
     return parent_links(write_tables(heads, output or scratch_folder(spark, "heads")))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kind, missing values and range of every column of the raw tables."""
+    """A first look at the raw data: one row per column with its kind, gaps and extremes.
+
+    Null and NaN count as missing. Infinities count as values, so they show in the extremes.
+    """
     return profile(read_tables(spark, data_dir, RAW_TABLES)).selectExpr(
         "table_name",
         "column_name",
@@ -43,29 +54,46 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, candidates: Candidates | None = None
 ) -> DataFrame:
-    """Rewrite the raw tables with the smallest number types that hold them, and list each column's fate."""
+    """Write a copy of the raw tables in which every number column has the smallest type that fits.
+
+    One row per column tells what became of it: ``cast``, ``skip`` (text, or a missing value) or ``drop`` (no
+    candidate type holds its range).
+    """
     return compact(read_tables(spark, data_dir, RAW_TABLES), output or scratch_folder(spark, "compact"), candidates)
 
 
 def footprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logical size of each raw table before and after narrowing."""
+    """How much compacting would save, without doing it.
+
+    One row per raw table, with its size in bytes and MB before and after, counted as type widths plus text.
+    """
     return footprint(plan_types(read_tables(spark, data_dir, RAW_TABLES)))
 
 
 def narrowing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each double column of the raw tables would lose as a 32-bit float."""
+    """How much precision compacting would cost, without doing it.
+
+    One row per double column: the values that a 32-bit float would change, merge or not hold at all.
+    """
     return float_losses(read_tables(spark, data_dir, RAW_TABLES))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each bureau delivery, judged from its text, so that spoiled numbers show."""
+    """Find the delivery files in which a number column no longer reads as numbers.
+
+    One row per file and column, typed ``bigint``, ``double`` or ``string`` from all of its well-formed lines.
+    """
     return infer_field_types(read_table(spark, data_dir, BUREAU_LINES), list(BUREAU_DELIVERY_FIELDS))
 
 
 def ingest_bureau_csv(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
 ) -> DataFrame:
-    """Parse the bureau deliveries into a typed table and a quarantine, and return each line's verdict."""
+    """Split delivered bureau lines into a typed table and a quarantine; no line can fail the job.
+
+    Returns every line but blanks and headers with its verdict (``ok``, ``bad_shape``, ``bad_number`` or
+    ``no_key``) and, if it is ``ok``, its typed fields.
+    """
     inbox = DeliveryInbox(spark, output or scratch_folder(spark, "inbox"))
     inbox.ingest(read_table(spark, data_dir, BUREAU_LINES), batch)
     return inbox.verdicts()

@@ -1,4 +1,7 @@
-"""Measuring, blending and handing over the fold predictions of stored runs."""
+"""Measuring, blending and handing over the fold predictions of stored runs.
+
+Throughout, a prediction that was saved twice counts once, and one without a score not at all.
+"""
 
 from __future__ import annotations
 
@@ -20,22 +23,31 @@ PERCENTILES = (0, 1, 5, 25, 50, 75, 95, 99, 100)
 
 
 def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve of every fold of every run."""
+    """How well each fold model of each run ranks its held-out applicants.
+
+    One row per run and fold with the exact AUC, ties counting half; null if the fold lacks a class.
+    """
     return metrics.roc_auc(_held_out(spark, data_dir), [RUN, FOLD], "score", TARGET)
 
 
 def approx_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fold's AUC to within 0.002, from quantile sketches instead of a sort."""
+    """:func:`fold_auc` to within 0.002, from quantile sketches instead of a sort."""
     return metrics.approx_roc_auc(_held_out(spark, data_dir), [RUN, FOLD], "score", TARGET)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of each run's out-of-fold ROC curve, for choosing a cut-off."""
+    """What each possible cut-off would catch and cost.
+
+    One row per run and distinct out-of-fold score, with the defaulters and the others at or above it.
+    """
     return metrics.roc_curve(_held_out(spark, data_dir), [RUN], "score", TARGET)
 
 
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's out-of-fold scores in ten bands, riskiest first, with the predicted and the real default rate."""
+    """Check that scores mean what they say: predicted against real default rates.
+
+    One row per run and tenth of its out-of-fold scores, riskiest first. Tied scores stay in one band.
+    """
     return gains_table(_held_out(spark, data_dir), [RUN], "score", TARGET)
 
 
@@ -46,52 +58,80 @@ def auc_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs placed by their mean cross-validated AUC, with their pooled out-of-fold AUC."""
+    """Which stored run is best.
+
+    One row per run, placed by the plain mean of its fold AUCs, with the AUC of all its held-out scores
+    pooled.
+    """
     return runs.leaderboard(*read_tables(spark, data_dir, (FOLD_PREDICTIONS, TRAIN)).values())
 
 
 def compare_blends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the mean blend or the rank blend of all runs beats each single run on out-of-fold scores."""
+    """Find out whether blending the runs is worth it, before blending their test scores.
+
+    One row for each run and each of two blends, with its AUC on the applicants whom all runs have held out.
+    """
     return runs.compare_candidates(*read_tables(spark, data_dir, (FOLD_PREDICTIONS, TRAIN)).values())
 
 
 def approx_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each fold model's held-out and test scores, to spot a shifted or collapsed model."""
+    """The shape of each fold model's scores, held-out beside test, in nine percentiles.
+
+    A model whose test scores have moved or bunched up stands out here. Percentiles 0 and 100 are exact.
+    """
     scores = runs.usable_scores(read_table(spark, data_dir, FOLD_PREDICTIONS))
     percentiles = metrics.approx_percentiles(scores, [RUN, FOLD, DATA_SET], "score", PERCENTILES)
     return percentiles.withColumnRenamed("n", "n_scores")
 
 
 def fold_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank of every test applicant within each fold model's scores; ties share their mean rank."""
+    """Test scores turned into ranks, which can be compared between differently calibrated models.
+
+    One row per run, fold and applicant. Ranks rise with the score from 1, and ties share their mean rank.
+    """
     return runs.WITHIN_RUN.ranks(_test_scores(spark, data_dir))
 
 
 def mean_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and test applicant: the mean of the fold models' scores, beside the mean of the whole run."""
+    """One probability per run and test applicant: the mean over the folds that scored the applicant.
+
+    ``run_mean`` is the mean of all the run's test scores, the baseline against which a blend is high or low.
+    """
     blends = runs.mean_blends(read_table(spark, data_dir, FOLD_PREDICTIONS))
     return blends.selectExpr(RUN, APPLICANT, "n_models AS n_folds", "mean_blend AS blend", "run_mean")
 
 
 def rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and test applicant: the harmonic mean of the fold ranks, and that mean scaled from 0 to 1."""
+    """One ordering of the test applicants per run, from the ranks that its fold models give them.
+
+    ``blend`` is the harmonic mean of the ranks, scaled from 0 to 1 within the run; null if all means are
+    equal.
+    """
     blends = runs.WITHIN_RUN.blend(_test_scores(spark, data_dir))
     return blends.selectExpr(RUN, APPLICANT, "n_models AS n_folds", "hmean_rank", "rank_blend AS blend")
 
 
 def approx_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank blend to within 0.01, from histograms instead of a sort."""
+    """:func:`rank_blend` to within 0.01, from histograms instead of a sort."""
     blends = runs.approx_rank_blends(read_table(spark, data_dir, FOLD_PREDICTIONS))
     return blends.selectExpr(RUN, APPLICANT, "n_models AS n_folds", "rank_blend AS blend")
 
 
 def blend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per test applicant: the mean blend and the rank blend over the fold models of all runs."""
+    """An ensemble of every stored fold model, each with the same weight.
+
+    One row per test applicant with the mean blend and the rank blend; both are null if no model scored the
+    applicant.
+    """
     return runs.blend_all_runs(*read_tables(spark, data_dir, (FOLD_PREDICTIONS, TEST)).values())
 
 
 def write_submissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the two score files of the best run for all test applicants, and return what they hold."""
+    """Hand over the best stored run as the two score files ``mean_sub`` and ``hmean_rank_sub``.
+
+    Each lists every test applicant, with an empty score where the run has none. The files are read back and
+    returned.
+    """
     predictions, train, test = read_tables(spark, data_dir, (FOLD_PREDICTIONS, TRAIN, TEST)).values()
     run_id = runs.best_run(predictions, train)
     output = output or scratch_folder(spark, "submissions")
@@ -101,7 +141,10 @@ def write_submissions(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def prediction_store_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Start a prediction store with the first run's test scores, append the other runs, and read it back."""
+    """Archive the test scores of all runs: the first starts the store and the others are appended.
+
+    Returns the store, with one row per run and applicant and one column per fold.
+    """
     predictions = read_table(spark, data_dir, FOLD_PREDICTIONS).where(F.col(DATA_SET) == "test")
     per_applicant = predictions.groupBy(RUN, APPLICANT).agg(*runs.score_per_fold())
     is_first_run = F.col(RUN) == F.lit(predictions.agg(F.min(RUN)).first()[0])

@@ -12,12 +12,19 @@ from riskframe.sources.tables import read_table
 
 
 def trial_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every trial with its size-weighted score and its place in the search, also exported as CSV."""
+    """The standings of every search, also exported as the CSV ``trial_results``.
+
+    One row per trial: parameters, fold AUCs, their mean and deviation weighted by fold size, and its place.
+    """
     results = checkpoint(rank_trials(read_table(spark, data_dir, SEARCH_TRIALS)))
     write_csv(results, f"{output or scratch_folder(spark, 'searches')}/trial_results")
     return results
 
 
 def best_trial_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search replayed: after every trial, the best score and parameters found so far."""
+    """How fast each search converged, to decide how many trials are worth paying for.
+
+    One row per trial, with the number, score and parameters of the best trial up to it; the earliest wins
+    ties.
+    """
     return replay_searches(read_table(spark, data_dir, SEARCH_TRIALS))

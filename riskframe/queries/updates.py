@@ -25,7 +25,11 @@ CARD_BATCHES = (
 def upsert_bureau_credits(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
 ) -> DataFrame:
-    """Store the bureau credits and merge the deliveries into them; each credit's newest report wins."""
+    """Keep a register of bureau credits in which each credit is as last reported.
+
+    Returns one row per credit, with its ``origin``: ``kept``, ``updated`` or ``inserted``. Bad lines are
+    quarantined.
+    """
     credits, lines = read_tables(spark, data_dir, (BUREAU, BUREAU_LINES)).values()
     register = CreditRegister(spark, output or scratch_folder(spark, "credits"))
     register.load(credits)
@@ -36,7 +40,10 @@ def upsert_bureau_credits(
 def refresh_bureau_features(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
 ) -> DataFrame:
-    """Store the bureau features, then recompute only those of the applicants whom the deliveries concern."""
+    """Keep stored bureau features in step with the deliveries, at the cost of only the applicants affected.
+
+    Returns the features that a full rebuild would give, with ``refreshed`` on the rows that were recomputed.
+    """
     credits, balance, lines = read_tables(spark, data_dir, (BUREAU, BUREAU_BALANCE, BUREAU_LINES)).values()
     store = BureauFeatureStore(spark, output or scratch_folder(spark, "bureau-features"))
     store.load(credits, balance)
@@ -45,7 +52,10 @@ def refresh_bureau_features(
 
 
 def refresh_card_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fold the card balances into stored features batch by batch, never reading an earlier batch again."""
+    """Keep stored card features in step with the monthly batches, reading each batch only in its turn.
+
+    Returns the features of all rows together, with the last batch in which each applicant appeared.
+    """
     balances = read_table(spark, data_dir, CREDIT_CARD)
     store = CardFeatureStore(balances, output or scratch_folder(spark, "card-features"))
     for batch_no, months in enumerate(CARD_BATCHES):

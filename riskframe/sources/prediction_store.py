@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import drop_keys
 from riskframe.sources.stored_tables import AppendOnlyTable
 
 RUN = "run_id"
@@ -33,7 +34,7 @@ class PredictionStore:
         if not self.enabled:
             return
         if self._table.batches():
-            predictions = predictions.join(self.read().select(RUN).distinct(), RUN, "left_anti")
+            predictions = drop_keys(predictions, self.read().select(RUN), predictions.columns)
         self._table.append(predictions, uuid.uuid4().hex)
 
     def save_part(self, predictions: DataFrame, run_id: str, part: str) -> bool:

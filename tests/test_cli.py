@@ -4,6 +4,7 @@ import pytest
 
 from riskframe import schema
 from riskframe.cli import main, ready_made_queries
+from riskframe.plans.deliveries import DeliveryInbox
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.prediction_store import PredictionStore
 from riskframe.sources.tables import read_table, read_tables
@@ -32,6 +33,14 @@ def test_an_unknown_parameter_is_refused(capsys):
     assert "no parameter 'reg_alpha'" in capsys.readouterr().err
 
 
+def test_a_stream_takes_up_the_files_that_arrived_since_its_last_start(spark, tiny_dir, tmp_path):
+    lines = read_table(spark, tiny_dir, schema.BUREAU_LINES)
+    for delivery in (lines.where("row_no < 80"), lines.where("row_no >= 80")):
+        delivery.write.mode("append").parquet(f"{tmp_path}/{schema.BUREAU_LINES}")
+        assert main(["stream", str(tmp_path), f"{tmp_path}/out", "--table", schema.BUREAU_LINES]) == 0
+    assert sum(row.n_lines for row in DeliveryInbox(spark, f"{tmp_path}/out").tally().collect()) == lines.count()
+
+
 def test_training_on_narrowed_types(spark, tiny_dir, tmp_path):
     assert main(["train", tiny_dir, str(tmp_path), "--trees", "1", "--narrow"]) == 0
     assert [row.n_trees for row in spark.read.csv(f"{tmp_path}/fold_aucs", header=True).collect()] == ["1"] * 5

@@ -61,7 +61,9 @@ def test_the_newest_change_of_each_key_wins(spark, tmp_path, compact_after):
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert reopened.batches() == ["a", "b", "c", "d"]
     assert_same_rows(reopened.read(), [(1, "a"), (2, None), (3, "d"), (None, "b")])
-    assert_same_rows(reopened.read(before="c"), [(1, "a"), (2, "b"), (4, "b"), (None, "b")])
+    keys = table(spark, [(2,), (3,), (4,), (5,)], "key int")
+    assert_same_rows(reopened.look_up(keys), [(2, None), (3, "d")])
+    assert_same_rows(reopened.look_up(keys, before="c"), [(2, "b"), (4, "b")])
     assert_same_rows(reopened.changes("c"), [(2, None)])
 
 
