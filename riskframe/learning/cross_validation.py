@@ -26,7 +26,7 @@ _MAX_PARTITION_ROWS = 500_000
 
 
 def training_layout(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Fix the partitions and order of the rows by key, so that row samples, and so models, are repeatable."""
+    """Fix the partitions and order of the rows by key, so that the row samples of the trees are repeatable."""
     n_partitions = max(2, math.isqrt(n_rows // _SMALL_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
     return checkpoint(rows.repartition(n_partitions, F.col(key).cast("string")).sortWithinPartitions(key))
 

@@ -23,8 +23,8 @@ UNKNOWN_CODE = -1
 COLUMN = ["table_name", "column_name"]
 ENTRY = [*COLUMN, "value"]
 
-# Sketches with 2**16 buckets have a standard error of 0.4% and are exact on small columns.
-_SKETCH_BITS = 16
+# Sketches with 2**14 buckets take 16 KB, have a standard error of 0.8% and are exact on small columns.
+_SKETCH_BITS = 14
 
 
 def fit_entries(tables: Mapping[str, DataFrame], order: str) -> DataFrame:

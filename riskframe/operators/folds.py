@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from riskframe.operators.slicing import with_preceding
 
 FOLD = "fold"
+
+# The default number of folds, and the seed of their shuffle.
 N_FOLDS = 5
 FOLD_SEED = 2018
 

@@ -6,8 +6,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from riskframe.operators.columns import text_columns
+from riskframe.operators.columns import columns_of_type, text_columns
 from riskframe.operators.slicing import PROBES_PER_SLICE, probe_rows
 from riskframe.session import broadcast_bytes
 from riskframe.sources.folders import checkpoint_and_sum
@@ -16,9 +17,11 @@ _BYTES_PER_FIELD = 16
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """A generous estimate of the memory that a row of numbers and text takes in a hash table."""
-    text = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in text_columns(df))
-    return F.expr(f"{_BYTES_PER_FIELD * len(df.columns)}L{text}")
+    """A generous estimate of the memory that a row of numbers, text and number arrays takes in a hash table."""
+    parts = [f"{_BYTES_PER_FIELD * len(df.columns)}L"]
+    parts += [f"coalesce(octet_length(`{name}`), 0)" for name in text_columns(df)]
+    parts += [f"coalesce(array_size(`{name}`), 0) * {_BYTES_PER_FIELD}L" for name in columns_of_type(df, ArrayType)]
+    return F.expr(" + ".join(parts))
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame:

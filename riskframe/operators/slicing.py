@@ -63,15 +63,23 @@ def with_slices(df: DataFrame, by: Sequence[str], order: Column, identity: Seque
     most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
     cuts = df.sparkSession.createDataFrame(fixed, cuts.schema)
 
-    # A binary search for the number of cuts below the row, unrolled so that it stays in generated code.
-    rows = df.join(F.broadcast(cuts), group == F.col("_group"), "left")
-    rows = rows.withColumns({"_order": order, "_below": F.lit(0)})
-    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
-        rows = rows.withColumn("_below", F.expr(f"_below + if(get(_cuts, _below + {step - 1}) < _order, {step}, 0)"))
+    rows = df.join(F.broadcast(cuts), group == F.col("_group"), "left").withColumn("_order", order)
+    rows = with_search_position(rows, "_below", "_cuts", "< _order", most_cuts)
     slice_no = F.expr("if(_cuts IS NULL, NULL, 2 * _below + if(get(_cuts, _below) = _order, 1, 0))")
     return rows.withColumn(SLICE, slice_no).drop("_group", "_cuts", "_order", "_below")
 
 
+def with_search_position(df: DataFrame, name: str, array: str, test: str, max_length: int) -> DataFrame:
+    """Add the number of leading elements of an ascending array that pass a test such as ``"< score"``.
+
+    This is a binary search, unrolled so that it stays in generated code and never copies the array.
+    """
+    df = df.withColumn(name, F.lit(0))
+    for step in (2**bit for bit in reversed(range(max_length.bit_length()))):
+        df = df.withColumn(name, F.expr(f"{name} + if(get({array}, {name} + {step - 1}) {test}, {step}, 0)"))
+    return df
+
+
 def attach_slice_summaries(rows: DataFrame, sliced: DataFrame, by: Sequence[str], *summaries: Column) -> DataFrame:
     """Join to ``rows`` the aggregates of their slice in ``sliced``; they are null in groups that are not cut.
 

@@ -16,11 +16,13 @@ from riskframe.operators.rollup import N_ROWS, Rollup
 from riskframe.plans.recipe import CLASSIC, LATE_STATUSES, Recipe
 from riskframe.schema import APPLICANT, BUREAU_BALANCE, CREDIT, REQUIRED_COLUMNS, ROW_NO
 
+# The state of a running credit, the oldest month that counts as recent, and how many statuses are not overdue.
 ACTIVE = "Active"
 OLDEST_FRESH_MONTH = -3
 N_ORDINARY_STATUSES = 3
 
 FLAGS = ("has_fresh_installment", "has_dpds")
+# Each total with the amount that it adds up, and each ratio with the amounts of its two totals.
 TOTALS = {
     "total_credit": "amt_credit_sum",
     "total_debt": "amt_credit_sum_debt",

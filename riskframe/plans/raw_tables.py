@@ -15,6 +15,7 @@ from riskframe.sources.csv_files import read_csv
 from riskframe.sources.folders import write_parquet
 from riskframe.sources.tables import find_input
 
+# The rows per table of a trial run.
 DEBUG_ROWS = 10_000
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+# The number that stands in for a missing one.
 SENTINEL = -99
 
 # The monthly statuses with which the credit bureau reports a late payment.

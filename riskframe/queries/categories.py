@@ -68,6 +68,6 @@ def extend_dictionaries(spark: SparkSession, data_dir: str, output: str | None =
 def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap forecast of how large each dictionary will get.
 
-    One row per text column of the raw tables, with an estimate that is typically within half a percent.
+    One row per text column of the raw tables, with an estimate that is typically within one percent.
     """
     return estimate_cardinalities(read_tables(spark, data_dir, RAW_TABLES))

@@ -112,7 +112,7 @@ def rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rank_blend` to within 0.01, from histograms instead of a sort."""
+    """:func:`rank_blend` to within 0.01, from quantile sketches instead of a sort."""
     blends = runs.approx_rank_blends(read_table(spark, data_dir, FOLD_PREDICTIONS))
     return blends.selectExpr(RUN, APPLICANT, "n_models AS n_folds", "rank_blend AS blend")
 

@@ -15,7 +15,13 @@ from riskframe.schema import InputError
 from riskframe.sources.folders import checkpoint, claim
 
 # Quotes are doubled inside a quoted field, and padding belongs to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Where a line lies: its file, the byte at which its input split starts, and a counter within the split.
 _POSITION = (

@@ -110,10 +110,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def list_written(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders whose write ran to its end."""
+def list_written(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The sorted names of the subfolders that match ``glob`` and whose write ran to its end."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, pattern = _resolve(spark, f"{literal}/*/{SUCCESS_MARKER}")
+    file_system, pattern = _resolve(spark, f"{literal}/{glob}/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 

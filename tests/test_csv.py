@@ -10,7 +10,7 @@ from riskframe.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows
 from tests.made_up import INF, table
 
-PLAIN_TEXTS = [" padded ", " ", "\t", "a,b", '"', '""', 'say "no"', '"a"', "back\\", '\\"', "#1", "Café", "x" * 70_000]
+PLAIN_TEXTS = [" pad ", " ", "\t", "a,\0b", '"', '""', 'say "no"', '"a"', "back\\", '\\"', "#1", "Café", "x" * 70_000]
 BROKEN_TEXTS = ["a\nb", "a\r\nb", "a\r", "\n"]
 NUMBERS = [0.1 + 0.2, INF, -INF, 5e-324, 1.7976931348623157e308, None]
 

@@ -87,7 +87,13 @@ def test_estimated_rank_blend_on_many_rows_of_any_shape(spark):
     for (run, entity), blend in exact.items():
         errors[run] = max(errors[run], abs(estimated[run, entity] - blend))
     assert max(errors.values()) <= 0.01
-    assert errors["spread"] > 0 and errors["crowded"] == 0
+    assert min(errors.values()) > 0, "no shape should need the exact ranks"
+
+
+def test_models_that_nearly_cancel_out_are_blended_exactly(spark):
+    rows = spark.range(40_000).selectExpr("'r' AS run", "id % 2 AS model", "id DIV 2 AS id")
+    opposed = rows.selectExpr("*", "double(if(model = 0, id < 10001, id >= 10001)) AS score")
+    assert_same_rows(BLENDER.approx_rank_blend(opposed), BLENDER.blend(opposed).drop("mean_blend", "hmean_rank"))
 
 
 def test_approx_fold_auc(spark, data_dir):
