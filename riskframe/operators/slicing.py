@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.session import rows_per_slice
-from riskframe.sources.folders import checkpoint_and_sum
 
 SLICE = "_slice"
 
@@ -98,15 +97,13 @@ def with_preceding(
     identity: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
-    compute_once: bool = False,
 ) -> DataFrame:
     """Add sums and maxima over the rows that come before each row in its group.
 
     ``order`` is ascending and must be unique within a group; use a struct to order by several columns.
     On a group's first row every sum is 0 and every maximum null.
 
-    Slicing reads ``df`` three times. ``compute_once`` checkpoints it first, which pays off for anything
-    more costly than a scan.
+    Slicing reads ``df`` up to three times, so checkpoint it first if it is costly.
     """
     sums, maxima = sums or {}, maxima or {}
 
@@ -117,10 +114,6 @@ def with_preceding(
             | {name: F.max(value).over(before) for name, value in maxima.items()}
         )
 
-    if compute_once:
-        df, n_rows = checkpoint_and_sum(df, F.lit(1))
-        if n_rows <= rows_per_slice(df.sparkSession):
-            return over_preceding(df, *by)
     sliced = with_slices(df, by, order, identity)
     if sliced is None:
         return over_preceding(df, *by)
