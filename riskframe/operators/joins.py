@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,8 +111,17 @@ def suffix_clashes(
     return renamed
 
 
-def star_join(entities: DataFrame, summaries: Iterable[DataFrame], key: str, how: str = "left") -> DataFrame:
-    """Join tables that each have one row per key. No key is heavy, and all joins share one partitioning."""
+def star_join(entities: DataFrame, summaries: Iterable[DataFrame], key: str) -> DataFrame:
+    """Left join tables that each have one row per key. No key is heavy, and all joins share one partitioning."""
     for summary in summaries:
-        entities = entities.join(summary, key, how)
+        entities = entities.join(summary, key, "left")
     return entities
+
+
+def outer_join(summaries: Sequence[DataFrame], key: str) -> DataFrame:
+    """One row per key that any of the tables has, with the columns of all. Each has one row per key.
+
+    A chain of full outer joins would shuffle again at every link; this shuffles once.
+    """
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
+    return stacked.groupBy(key).agg(*(F.expr(f"max(`{name}`) AS `{name}`") for name in stacked.drop(key).columns))

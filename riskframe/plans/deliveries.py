@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.plans.bureau import credit_flags, summarise_credits
 from riskframe.plans.recipe import CLASSIC, Recipe
 from riskframe.schema import APPLICANT, BUREAU_DELIVERY_FIELDS, CREDIT, ROW_NO
-from riskframe.session import concurrently, side_by_side
+from riskframe.session import side_by_side
 from riskframe.sources.csv_lines import FAULTS, OK, SKIPPED, judge_lines
 from riskframe.sources.folders import checkpoint
 from riskframe.sources.stored_tables import AppendOnlyTable, KeyedTable
@@ -27,19 +27,22 @@ class DeliveryInbox:
 
     def ingest(self, lines: DataFrame, batch: str) -> None:
         """Parse and file a batch of lines. After a stop, offering it again writes only what is missing."""
-        judged = judge_lines(lines, BUREAU_DELIVERY_FIELDS, CREDIT).persist()
+        judged = judge_lines(lines, BUREAU_DELIVERY_FIELDS, CREDIT)
+        is_bad = F.col("verdict").isin(*FAULTS)
+        # Lines are parsed once for all three tables. Only the bad ones keep their raw text meanwhile.
+        judged = judged.withColumn("line_text", F.when(is_bad, F.col("line_text"))).persist()
         tally = judged.groupBy("file_name").agg(
             F.expr("count(*) AS n_lines"),
             *(F.expr(f"count_if(verdict = '{verdict}') AS n_{verdict}") for verdict in (SKIPPED, OK, *FAULTS)),
             F.expr("coalesce(sum(amt_credit_sum), 0) AS total_credit"),
         )
-        outputs = {
-            self.reports: judged.where(F.col("verdict") == OK).select(ROW_NO, "file_name", *_FIELDS),
-            self.quarantine: judged.where(F.col("verdict").isin(*FAULTS)).drop(*_FIELDS),
-            self._tallies: tally,
-        }
         try:
-            concurrently(lines.sparkSession, lambda table: table.append(outputs[table], batch), outputs)
+            self.reports.append(judged.where(F.col("verdict") == OK).select(ROW_NO, "file_name", *_FIELDS), batch)
+            side_by_side(
+                lines.sparkSession,
+                lambda: self.quarantine.append(judged.where(is_bad).drop(*_FIELDS), batch),
+                lambda: self._tallies.append(tally, batch),
+            )
         finally:
             judged.unpersist()
 

@@ -11,17 +11,22 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from riskframe import schema
 from riskframe.operators.columns import small_table, union_all
+from riskframe.operators.folds import FOLD
+from riskframe.operators.rollup import N_ROWS
 from riskframe.schema import APPLICANT, BUREAU, BUREAU_BALANCE, CREDIT, ROW_NO, TARGET, TEST, TRAIN, InputError
 from riskframe.session import side_by_side
 
 _TYPE_OF_KIND = {schema.INTEGER: IntegralType, schema.NUMBER: NumericType, schema.TEXT: StringType}
 _UNIQUE_KEYS = {TRAIN: APPLICANT, TEST: APPLICANT, BUREAU: CREDIT}
+# The jobs add columns of these names.
+_RESERVED_NAMES = (schema.DATA_SET, FOLD, N_ROWS)
 
 
 def check_columns(tables: Mapping[str, DataFrame]) -> None:
-    """Raise :class:`InputError` naming every required column that is absent or of the wrong kind."""
+    """Raise :class:`InputError` naming every column that is absent, of the wrong kind or has a reserved name."""
     problems = []
     for table_name, df in tables.items():
+        problems += [f"{table_name}.{name} has a reserved name" for name in _RESERVED_NAMES if name in df.columns]
         for name, kind in schema.REQUIRED_COLUMNS[table_name].items():
             if name not in df.columns:
                 problems.append(f"{table_name} lacks the column {name}")

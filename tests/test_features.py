@@ -98,6 +98,7 @@ def test_further_columns_are_carried_along_by_their_type(tables, tmp_path):
     [
         (BUREAU, lambda df: df.drop("days_credit"), "bureau lacks the column days_credit"),
         (BUREAU, lambda df: df.withColumn("credit_active", F.lit(1)), "bureau.credit_active is int, not text"),
+        (TRAIN, lambda df: df.withColumn("fold", F.lit(1)), "application_train.fold has a reserved name"),
         (TEST, lambda df: df.drop("amt_income"), r"lack columns of application_train: amt_income \(number\)"),
         (TEST, lambda df: df.withColumn("car_age", F.lit("old")), r"car_age \(number\)"),
     ],
