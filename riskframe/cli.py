@@ -110,6 +110,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query and show its first rows."""
     options = {name: getattr(arguments, name) for name in _QUERY_OPTIONS if getattr(arguments, name, None)}
+    if getattr(arguments, "trees", None) is not None:
+        options["settings"] = Settings(Boosting(n_trees=arguments.trees))
     arguments.query(spark, arguments.data_dir, **options).show(arguments.rows, truncate=60)
 
 
@@ -178,7 +180,10 @@ def _parser() -> argparse.ArgumentParser:
         query.set_defaults(query=function)
         query.add_argument("data_dir", metavar="DATA_DIR", help="folder of the input tables")
         query.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
-        for option, purpose in _QUERY_OPTIONS.items():
-            if option in inspect.signature(function).parameters:
-                query.add_argument(f"--{option}", help=purpose)
+        accepted = inspect.signature(function).parameters
+        for option in sorted(_QUERY_OPTIONS.keys() & accepted):
+            query.add_argument(f"--{option}", help=_QUERY_OPTIONS[option])
+        if "settings" in accepted:
+            default = accepted["settings"].default.boosting.n_trees
+            query.add_argument("--trees", type=int, help=f"tree limit (default: {default})")
     return parser

@@ -5,6 +5,7 @@ import pytest
 from riskframe import schema
 from riskframe.cli import main, ready_made_queries
 from riskframe.plans.deliveries import DeliveryInbox
+from riskframe.plans.scoring import Scorer
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.prediction_store import PredictionStore
 from riskframe.sources.tables import read_table, read_tables
@@ -22,6 +23,11 @@ def test_a_query_is_shown(spark, tiny_dir, capsys):
     assert "debt_credit_ratio" in capsys.readouterr().out
 
 
+def test_a_model_query_takes_a_tree_limit(spark, tiny_dir, tmp_path):
+    assert main(["query", "fit_and_score", tiny_dir, "--trees", "1", "--output", str(tmp_path)]) == 0
+    assert [model.n_trees for model in Scorer.load(spark, str(tmp_path)).models] == [1]
+
+
 def test_missing_inputs_give_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["train", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "no input called application_train" in caplog.text
