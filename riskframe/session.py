@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,22 @@ def get_session(app_name: str = "riskframe") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def rows_per_slice(spark: SparkSession) -> int:
     """Groups and join keys with more rows than this are spread over several tasks."""
     return int(spark.conf.get(ROWS_PER_SLICE, str(2**16)))

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="riskframe-")
+        folder = Path(tempfile.mkdtemp(prefix="riskframe-")).as_uri()
+        file_system, path = _resolve(spark, folder)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -94,6 +97,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -116,12 +132,17 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
 
 
 def write_record(spark: SparkSession, path: str, record: Any) -> None:
-    """Save a small JSON record. It is renamed into place, so a reader never sees half of it."""
+    """Save a small JSON record."""
+    write_bytes(spark, path, json.dumps(record).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file. It is renamed into place, so a reader never sees half of it."""
     file_system, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, target):
