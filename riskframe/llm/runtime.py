@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib import resources
-from importlib.resources.abc import Traversable
-from weakref import WeakSet
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.session import session_settings
-from riskframe.sources.folders import scratch_folder, write_bytes
+from riskframe.sources.folders import scratch_folder
+from riskframe.sources.shipping import ship_library
 
 BATCH_BYTES = 2 * 2**20
 
 # One value per output column: an Arrow array, a NumPy array or a list.
 Columns = Iterable[object]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A row may hold megabytes, so row groups are kept small and measured from their first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
-_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def save(df: DataFrame, folder: str | None = None) -> DataFrame:
@@ -39,11 +33,16 @@ def save(df: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{folder or scratch_folder(spark, 'corpus')}/{uuid.uuid4().hex}"
-    with session_settings(spark, _RELEASE_SHUFFLES):
+    with releasing_shuffles(spark):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -85,30 +84,6 @@ def slices_of(sizes: np.ndarray, budget: int) -> list[slice]:
     return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(sizes)])]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors of an application import this library, also those that join later."""
-    context = spark.sparkContext
-    if context in _shipped_to:
-        return
-    library = __name__.partition(".")[0]
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for name, source in _sources(resources.files(library), library):
-            archive.writestr(name, source)
-    path = f"{scratch_folder(spark, 'code')}/{library}-{uuid.uuid4().hex}.zip"
-    write_bytes(spark, path, packed.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
