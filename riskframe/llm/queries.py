@@ -8,8 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import decontamination, jaccard_join, line_dedup, packing, quality, token_counts
+from riskframe.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    main_text,
+    packing,
+    quality,
+    substring_dedup,
+    token_counts,
+    warc,
+)
 from riskframe.llm.parity_sketches import Similarity
+from riskframe.sources.folders import scratch_folder, temporary_folder
 from riskframe.sources.tables import read_table
 
 
@@ -21,6 +33,16 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and report what reading them back finds for each."""
+    with temporary_folder(spark, "warc") as folder:
+        warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
+        captures = warc.read_archives(spark, f"{folder}/archives")
+        measured = captures.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload", "url")
+        resolved = warc.resolve_revisits(measured, ["payload_bytes", "payload_digest"])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
@@ -34,6 +56,29 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without its menus, adverts, comments and other surroundings."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_extractor(main_text.label_by_layout(pages)))
+
+
+def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word windows that an earlier one has."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of nine tenths of the corpus. Null ids are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    model = language_model.fit_language_model(docs.where(~held_out), scratch_folder(spark, "language-model"))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, its likeness to the documents labelled as good, and the verdict."""
     docs = read_table(spark, data_dir, "documents")

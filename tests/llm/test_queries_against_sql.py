@@ -8,6 +8,7 @@ from tests.comparison import assert_same_table, run_sql
 SQL_OF_QUERY = {
     queries.dedup_lines: queries_sql.LINES_KEPT,
     queries.jaccard_components: queries_sql.JACCARD_COMPONENTS,
+    queries.dedup_substrings: queries_sql.WORDS_KEPT,
     queries.benchmark_contamination: queries_sql.BENCHMARK_HITS,
 }
 
