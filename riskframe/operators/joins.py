@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from riskframe.operators.columns import columns_of_type, text_columns
 from riskframe.operators.slicing import PROBES_PER_SLICE, probe_rows
@@ -15,6 +16,9 @@ from riskframe.session import broadcast_bytes
 from riskframe.sources.folders import checkpoint
 
 _BYTES_PER_FIELD = 16
+# A batch of more keys than this touches nearly every part of a table, so no filter is worth pushing.
+_MAX_PUSHED_KEYS = 4096
+_MAX_PUSHED_RANGES = 64
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -31,7 +35,10 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], identity: Seque
     The table is computed once and measured. A small one is broadcast and any other is salted.
     ``identity`` names columns that tell the rows of one key apart.
     """
-    table = checkpoint(table)
+    return _attach_computed(rows, checkpoint(table), on, identity)
+
+
+def _attach_computed(rows: DataFrame, table: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame:
     size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     if size <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(on), "left")
@@ -42,17 +49,37 @@ def keep_keys(rows: DataFrame, keys: DataFrame, identity: Sequence[str] = ()) ->
     """The rows whose key is among ``keys``, a table of key columns that may have repeats.
 
     The few keys of a small batch are broadcast, so picking its rows from a large table shuffles nothing.
+    Their ranges also reach the scan, which skips most of a table that is clustered by the first key column.
     """
-    return _with_match(rows, keys, identity).where("_matched").select(*rows.columns)
+    keys = checkpoint(keys.distinct())
+    return _with_match(rows.where(_key_ranges(keys)), keys, identity).where("_matched").select(*rows.columns)
+
+
+def clustered(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Lay out a table for writing so that each file and page holds a narrow range of keys."""
+    return df.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def _key_ranges(keys: DataFrame) -> str:
+    """A filter that all values of an integer first column pass: their span without its widest gaps."""
+    name = keys.columns[0]
+    if not isinstance(keys.schema[0].dataType, IntegralType):
+        return "true"
+    values = sorted(keys.select(name).dropna().limit(_MAX_PUSHED_KEYS + 1).toArrow()[0].to_pylist())
+    if not 0 < len(values) <= _MAX_PUSHED_KEYS:
+        return "true" if values else "false"
+    cuts = sorted(nlargest(_MAX_PUSHED_RANGES - 1, range(1, len(values)), key=lambda at: values[at] - values[at - 1]))
+    spans = zip([0, *cuts], [*cuts, len(values)])
+    return " OR ".join(f"`{name}` >= {values[start]}L AND `{name}` <= {values[end - 1]}L" for start, end in spans)
 
 
 def drop_keys(rows: DataFrame, keys: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
     """The rows that :func:`keep_keys` leaves out."""
-    return _with_match(rows, keys, identity).where("_matched IS NULL").select(*rows.columns)
+    return _with_match(rows, checkpoint(keys.distinct()), identity).where("_matched IS NULL").select(*rows.columns)
 
 
 def _with_match(rows: DataFrame, keys: DataFrame, identity: Sequence[str]) -> DataFrame:
-    return attach(rows, keys.distinct().withColumn("_matched", F.lit(True)), keys.columns, [*keys.columns, *identity])
+    return _attach_computed(rows, keys.withColumn("_matched", F.lit(True)), keys.columns, [*keys.columns, *identity])
 
 
 def heavy_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame | None:
@@ -61,9 +88,11 @@ def heavy_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) -> D
     Each is given as a hash, so its size is fixed, with the number of tasks to spread it over. Null
     counts as a key. The result is smaller than the probe that it comes from.
     """
+    probes = probe_rows(rows, identity, F.xxhash64(*on).alias("_key_hash"))
+    if probes is None:
+        return None
     heavy = (
-        probe_rows(rows, identity, F.xxhash64(*on).alias("_key_hash"))
-        .groupBy("_key_hash")
+        probes.groupBy("_key_hash")
         .agg(F.expr(f"int(ceil(count(*) / {PROBES_PER_SLICE})) AS _n_salts"))
         .where("_n_salts > 1")
     )

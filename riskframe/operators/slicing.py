@@ -25,20 +25,22 @@ PROBES_PER_SLICE = 8
 MAX_PROBES = 2**17
 
 
-def probe_rows(df: DataFrame, identity: Sequence[str], *columns: Column) -> DataFrame:
-    """The columns of a repeatable, uniform sample of at most ``MAX_PROBES`` rows, to locate large groups.
+def probe_rows(df: DataFrame, identity: Sequence[str], *columns: Column) -> DataFrame | None:
+    """The columns of a repeatable, uniform sample to locate large groups; ``None`` if it shows that there are none.
 
     ``identity`` names columns that tell rows apart. Unlike ``DataFrame.sample``, a test of their hash
     is pushed below aggregates and joins, which makes the probe much cheaper than the plan it probes.
+    The sample is counted, and thinned until it has at most ``MAX_PROBES`` rows.
     """
+    drawn = df.select(F.xxhash64(*identity).alias("_draw"), *columns)
     share = min(1.0, PROBES_PER_SLICE / rows_per_slice(df.sparkSession))
-    highest_draw = -(2**63) + int(share * 2**64) - 1
-    return (
-        df.select(F.xxhash64(*identity).alias("_draw"), *columns)
-        .where(f"_draw <= {highest_draw}L")
-        .orderBy("_draw")
-        .limit(MAX_PROBES)
-    )
+    while n_draws := int(share * 2**64):
+        probes = drawn.where(f"_draw <= {n_draws - 2**63 - 1}L")
+        n_probes = probes.count()
+        if n_probes <= MAX_PROBES:
+            return probes if n_probes > PROBES_PER_SLICE else None
+        share *= 0.9 * MAX_PROBES / n_probes
+    return None
 
 
 def with_slices(df: DataFrame, by: Sequence[str], order: Column, identity: Sequence[str]) -> DataFrame | None:
@@ -48,9 +50,11 @@ def with_slices(df: DataFrame, by: Sequence[str], order: Column, identity: Seque
     tie always has a slice to itself. Returns ``None`` if no group is large enough to be cut.
     """
     group = F.struct(*by)
+    probes = probe_rows(df, identity, group.alias("_group"), order.alias("_order"))
+    if probes is None:
+        return None
     cuts = (
-        probe_rows(df, identity, group.alias("_group"), order.alias("_order"))
-        .groupBy("_group")
+        probes.groupBy("_group")
         .agg(F.expr("sort_array(collect_list(_order)) AS _probes"))
         .where(f"size(_probes) > {PROBES_PER_SLICE}")
         .selectExpr("_group", f"array_distinct(filter(_probes, (p, i) -> (i + 1) % {PROBES_PER_SLICE} = 0)) AS _cuts")

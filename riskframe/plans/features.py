@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from riskframe import schema
 from riskframe.operators.columns import blank_columns, nan_to_null, number_columns, text_columns
 from riskframe.operators.encoding import Dictionaries
-from riskframe.operators.joins import keep_keys, outer_join, star_join, suffix_clashes
+from riskframe.operators.joins import clustered, keep_keys, outer_join, star_join, suffix_clashes
 from riskframe.operators.narrowing import narrow
 from riskframe.plans import bureau, histories
 from riskframe.plans.recipe import CLASSIC, Recipe
@@ -109,7 +109,7 @@ class Featurizer:
 
     def save(self) -> Featurizer:
         """Store the summaries and layout beside the dictionaries, so that scoring needs no raw table."""
-        history = write_parquet(outer_join(self.summaries, APPLICANT), f"{self.folder}/history")
+        history = write_parquet(clustered(outer_join(self.summaries, APPLICANT), [APPLICANT]), f"{self.folder}/history")
         write_record(history.sparkSession, f"{self.folder}/history/{_LAYOUT_FILE}", vars(self.layout))
         return replace(self, summaries=[history])
 
@@ -144,7 +144,7 @@ class Featurizer:
         return star_join(rows, self.summaries, APPLICANT).select(*labels, *layout.features)
 
     def restricted_to(self, applications: DataFrame) -> Featurizer:
-        """The same featurizer for a small batch, whose keys then filter the summaries before they are joined."""
+        """The same featurizer for a small batch, whose keys filter the summaries at their scan."""
         keys = applications.select(APPLICANT)
         return replace(self, summaries=[keep_keys(summary, keys) for summary in self.summaries])
 

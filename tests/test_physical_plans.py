@@ -6,10 +6,12 @@ import pytest
 
 from riskframe import schema
 from riskframe.operators.joins import attach
+from riskframe.operators.slicing import probe_rows
 from riskframe.plans.features import FeatureInputs, Featurizer
 from riskframe.plans.histories import all_applications
 from riskframe.queries import histories, models, scores, searches
-from riskframe.session import BROADCAST_BYTES
+from riskframe.session import BROADCAST_BYTES, session_settings
+from riskframe.sources.stored_tables import KeyedTable
 from riskframe.sources.tables import read_tables
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython", "collect_")
@@ -69,3 +71,37 @@ def test_a_lookup_is_broadcast_only_if_it_is_measured_as_small(spark, plan_of):
         assert "BroadcastHashJoin" not in plan_of(attach(rows, lookup_of(1000), ["key"], ["id"]))
     finally:
         spark.conf.unset(BROADCAST_BYTES)
+
+
+def rows_scanned(spark, df):
+    """How many rows the one Parquet scan of a plan reads, after the files and pages that it skips."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        df = df.select("*")
+        df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_keyed_lookup_scans_all_layers_once_and_shuffles_only_its_rows(spark, tmp_path, plan_of):
+    stored = KeyedTable(spark, str(tmp_path), ["key"])
+    stored.upsert(spark.range(400_000).selectExpr("id * 7 % 400000 AS key", "0 AS value"), "all")
+    for number in range(1, 16):
+        stored.upsert(spark.range(number, 20, numPartitions=1).selectExpr("id AS key", f"{number} AS value"), str(number))
+    found = stored.look_up(spark.sql("VALUES (3L), (399999L) AS wanted(key)"))
+    assert sorted(found.collect()) == [(3, 3), (399_999, 0)]
+
+    tree = plan_of(found.select("*")).partition("\n\n")[0]
+    assert re.findall(r"\b(Exchange|\w+Join|Scan parquet)", tree) == ["Exchange", "BroadcastHashJoin", "Scan parquet"]
+    assert rows_scanned(spark, found) < 50_000
+
+
+def test_a_small_batch_pushes_its_keys_to_the_saved_history(spark, tiny_dir, tmp_path, plan_of):
+    inputs = FeatureInputs.prepare(read_tables(spark, tiny_dir, schema.FEATURE_TABLES))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        featurizer = Featurizer.fit(inputs, str(tmp_path)).save()
+    (history,) = featurizer.restricted_to(inputs.tables[schema.TEST].limit(1)).summaries
+    assert rows_scanned(spark, history) < featurizer.summaries[0].count() / 4
+
+
+def test_the_probe_passes_through_no_single_task(spark, as_if_huge, plan_of):
+    plan = plan_of(probe_rows(spark.range(10**6), ["id"]))
+    assert not [node for node in ("TakeOrderedAndProject", "Limit", "Exchange") if node in plan]
