@@ -70,3 +70,25 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
             totals((StringType,), "string", "value", "length(value)"),
         ]
     )
+
+
+def order_checksums(tables: Mapping[str, DataFrame], order: str) -> DataFrame:
+    """Per number and text column: its ``data_type``, ``n_rows``, ``n_missing`` and a ``checksum`` that shows row order.
+
+    The checksum adds up each row's ``order`` times its absolute value, 0 for an infinity, or its length of text.
+    """
+
+    def describe(field: StructField) -> str:
+        size = f"length(`{field.name}`)" if isinstance(field.dataType, StringType) else f"`{field.name}`"
+        size = f"abs(nanvl(double({size}), NULL))"
+        return f"""named_struct(
+            'column_name', '{field.name}', 'data_type', '{field.dataType.simpleString()}',
+            'n_rows', count(*), 'n_missing', count(*) - count({size}),
+            'checksum', coalesce(sum(`{order}` * if({size} < double('inf'), {size}, 0)), 0))"""
+
+    return union_all(
+        df.selectExpr(f"array({', '.join(map(describe, df.drop(order).schema))}) AS columns").selectExpr(
+            f"'{name}' AS table_name", "inline(columns)"
+        )
+        for name, df in tables.items()
+    )

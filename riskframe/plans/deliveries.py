@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from riskframe.plans.bureau import credit_flags, summarise_credits
 from riskframe.plans.recipe import CLASSIC, Recipe
-from riskframe.schema import APPLICANT, BUREAU_DELIVERY_FIELDS, CREDIT, ROW_NO
+from riskframe.schema import APPLICANT, BUREAU_DELIVERY_FIELDS, CREDIT, ROW_NO, InputError
 from riskframe.session import side_by_side
 from riskframe.sources.csv_lines import FAULTS, OK, SKIPPED, judge_lines
-from riskframe.sources.folders import checkpoint
-from riskframe.sources.stored_tables import AppendOnlyTable, KeyedTable
+from riskframe.sources.folders import checkpoint, exists, read_record, write_record
+from riskframe.sources.stored_tables import AppendOnlyTable, KeyedTable, check_batch_name
 
 INITIAL = "initial"
 _FIELDS = list(BUREAU_DELIVERY_FIELDS)
@@ -24,9 +24,31 @@ class DeliveryInbox:
         self.reports = AppendOnlyTable(spark, f"{folder}/reports")
         self.quarantine = AppendOnlyTable(spark, f"{folder}/quarantine")
         self._tallies = AppendOnlyTable(spark, f"{folder}/tallies")
+        self._fingerprints = f"{folder}/fingerprints"
+
+    def accept(self, lines: DataFrame, batch: str | None = None) -> str:
+        """:meth:`ingest` a delivery and return its batch name, by default one that is derived from its content.
+
+        The same lines may be offered again under their name. Other lines under a used name are refused.
+        """
+        spark = lines.sparkSession
+        line_hash = F.xxhash64(ROW_NO, "file_name", "line_text").cast("decimal(28, 0)")
+        n_lines, total = lines.agg(F.count("*"), F.zeroifnull(F.sum(line_hash))).first()
+        fingerprint = f"{n_lines}-lines-{int(total) % 2**64:016x}"
+        batch = check_batch_name(batch or fingerprint)
+        path = f"{self._fingerprints}/{batch}.json"
+        if batch == INITIAL or (exists(spark, path) and read_record(spark, path) != fingerprint):
+            raise InputError(f"The batch name {batch!r} stands for other rows; give these lines a name of their own")
+        if not exists(spark, path):
+            write_record(spark, path, fingerprint)
+        self.ingest(lines, batch)
+        return batch
 
     def ingest(self, lines: DataFrame, batch: str) -> None:
-        """Parse and file a batch of lines. After a stop, offering it again writes only what is missing."""
+        """Parse and file lines under a name that always stands for them, as a stream's batch number does.
+
+        After a stop, offering the batch again writes only what is missing.
+        """
         judged = judge_lines(lines, BUREAU_DELIVERY_FIELDS, CREDIT)
         is_bad = F.col("verdict").isin(*FAULTS)
         # Lines are parsed once for all three tables. Only the bad ones keep their raw text meanwhile.
@@ -72,15 +94,16 @@ class CreditRegister:
         """Store the credits that are known at the start. Does nothing if that has been done."""
         self._table.upsert(credits.selectExpr(*_FIELDS, "'kept' AS origin", "bigint(NULL) AS report_no"), INITIAL)
 
-    def merge(self, lines: DataFrame, batch: str) -> None:
+    def merge(self, lines: DataFrame, batch: str | None = None) -> str:
         """Ingest delivered lines and let each credit's newest report replace it, in one atomic step.
 
         ``row_no`` must run on across deliveries. A report counts only if its number is higher than that of
         the report in store, so deliveries that come again or late, under any batch name, change nothing.
+        Returns the batch name; see :meth:`DeliveryInbox.accept`.
         """
+        batch = self.inbox.accept(lines, batch)
         if batch in self._table.batches():
-            return
-        self.inbox.ingest(lines, batch)
+            return batch
         reports = self.inbox.reports.read(batch)
         newest = reports.groupBy(CREDIT).agg(
             F.max_by(F.struct(*_FIELDS), ROW_NO).alias("report"), F.max(ROW_NO).alias(ROW_NO)
@@ -89,6 +112,7 @@ class CreditRegister:
         changes = newest.join(stored, CREDIT, "left").where(f"report_no IS NULL OR {ROW_NO} > report_no")
         origin = "if(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"
         self._table.upsert(changes.selectExpr("report.*", origin, f"{ROW_NO} AS report_no"), batch)
+        return batch
 
     def read(self) -> DataFrame:
         """One row per credit, with its ``origin``."""
@@ -125,15 +149,15 @@ class BureauFeatureStore:
         )
         self._features.upsert(self._summarise(self.register.read(), self._flags.read(), refreshed=False), INITIAL)
 
-    def refresh(self, lines: DataFrame, batch: str) -> None:
+    def refresh(self, lines: DataFrame, batch: str | None = None) -> None:
         """Merge a batch of delivered lines and recompute only the applicants concerned.
 
         An applicant whose last credit has moved to another loses the row. After a stop between the merge
         and the refresh, offering the batch again under its name completes it.
         """
+        batch = self.register.merge(lines, batch)
         if batch in self._features.batches():
             return
-        self.register.merge(lines, batch)
         touched = checkpoint(self.register.owners_touched_by(batch))
         credits = checkpoint(self.register.credits_of(touched))
         flags = self._flags.look_up(credits.select(CREDIT))

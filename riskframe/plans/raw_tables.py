@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.head import head
 from riskframe.operators.narrowing import Candidates, narrow
-from riskframe.operators.profiling import control_totals
-from riskframe.schema import ROW_NO
+from riskframe.operators.profiling import control_totals, order_checksums
+from riskframe.schema import ID_COLUMNS, ROW_NO
 from riskframe.session import concurrently
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.folders import write_parquet
-from riskframe.sources.tables import find_input
+from riskframe.sources.tables import find_input, load_csv
 
 # The rows per table of a trial run.
 DEBUG_ROWS = 10_000
@@ -24,7 +24,7 @@ def load_csv_tables(
     folder: str,
     types: Mapping[str, Mapping[str, str] | None],
     output: str,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load ``<name>.csv`` into the typed table ``<name>.parquet``, and return the tables' control totals.
 
@@ -34,12 +34,26 @@ def load_csv_tables(
 
     def load(name: str) -> DataFrame:
         path = find_input(spark, folder, name, [".csv"])
-        rows = read_csv(spark, path, types[name], order=ROW_NO, multiline=multiline)
+        rows = read_csv(spark, path, types[name], ids=ID_COLUMNS, order=ROW_NO, multiline=multiline)
         return write_parquet(rows, f"{output}/{name}.parquet")
 
     return control_totals(_per_table(spark, load, types))
 
 
+def scan_csv_inputs(
+    spark: SparkSession, folder: str, names: Collection[str], output: str, head: int | None = None
+) -> DataFrame:
+    """Load CSV inputs as the main jobs do, whole or only their ``head``, and describe the written tables.
+
+    Types and record numbers come from the files alone. Returns the rows of ``order_checksums``.
+    """
+
+    def load(name: str) -> DataFrame:
+        return load_csv(spark, find_input(spark, folder, name, [".csv"]), f"{output}/{name}.parquet", head=head)
+
+    return order_checksums(_per_table(spark, load, names), ROW_NO)
+
+
 def compact(tables: Mapping[str, DataFrame], output: str, candidates: Candidates | None = None) -> DataFrame:
     """Write each table as ``<name>.parquet`` with narrowed types, and return what happened to each column."""
     narrowed = narrow(tables, candidates)

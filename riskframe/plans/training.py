@@ -82,7 +82,8 @@ class Experiment:
     @cached_property
     def inputs(self) -> FeatureInputs:
         """The checked input tables, cut and narrowed as the settings ask."""
-        tables = read_tables(self.spark, self._data_dir, self._table_names)
+        csv_head = self.settings.debug_rows if self.settings.debug else None
+        tables = read_tables(self.spark, self._data_dir, self._table_names, csv_head)
         check_columns(tables)
         if self.settings.debug:
             tables = cut_for_debugging(tables, self.settings.debug_rows)
@@ -103,16 +104,19 @@ class Experiment:
         return self.matrix.layout.features
 
     @cached_property
-    def validator(self) -> CrossValidator:
-        """The training rows with their stored folds, ready for fitting."""
+    def folds(self) -> DataFrame:
+        """The stored fold of each training applicant."""
         path, train, settings = f"{self.folder}/folds", self.matrix.train, self.settings
         if is_written(self.spark, path):
-            folds = self.spark.read.parquet(path)
-        else:
-            labels = train.select(APPLICANT, TARGET)
-            folds = with_stratified_folds(labels, APPLICANT, TARGET, settings.n_folds, settings.fold_seed)
-            folds = write_parquet(folds.select(APPLICANT, FOLD), path)
-        return CrossValidator(train.join(folds, APPLICANT), APPLICANT, TARGET, settings.n_folds)
+            return self.spark.read.parquet(path)
+        labels = train.select(APPLICANT, TARGET)
+        folds = with_stratified_folds(labels, APPLICANT, TARGET, settings.n_folds, settings.fold_seed)
+        return write_parquet(folds.select(APPLICANT, FOLD), path)
+
+    @cached_property
+    def validator(self) -> CrossValidator:
+        """The training rows with their folds, ready for fitting."""
+        return CrossValidator(self.matrix.train.join(self.folds, APPLICANT), APPLICANT, TARGET, self.settings.n_folds)
 
     def cross_validate(self) -> list[FoldResult]:
         """Fit every fold's model on all features, with early stopping."""

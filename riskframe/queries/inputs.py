@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators.narrowing import Candidates, float_losses, footprint, plan_types
 from riskframe.operators.profiling import profile
 from riskframe.plans.deliveries import DeliveryInbox
-from riskframe.plans.raw_tables import compact, cut_for_debugging, write_tables
+from riskframe.plans.raw_tables import DEBUG_ROWS, compact, cut_for_debugging, write_tables
 from riskframe.plans.validation import parent_links, validate
 from riskframe.schema import BUREAU_DELIVERY_FIELDS, BUREAU_LINES, RAW_TABLES
 from riskframe.sources.csv_lines import infer_field_types
@@ -30,7 +30,7 @@ def debug_head_tables(spark: SparkSession, data_dir: str, output: str | None = N
 
     Tables are cut apart, so the result tells for every kept row whether its parent was kept too.
     """
-    heads = cut_for_debugging(read_tables(spark, data_dir, RAW_TABLES))
+    heads = cut_for_debugging(read_tables(spark, data_dir, RAW_TABLES, csv_head=DEBUG_ROWS))
     return parent_links(write_tables(heads, output or scratch_folder(spark, "heads")))
 
 
@@ -87,7 +87,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bureau_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Split delivered bureau lines into a typed table and a quarantine; no line can fail the job.
 
@@ -95,5 +95,5 @@ def ingest_bureau_csv(
     ``no_key``) and, if it is ``ok``, its typed fields.
     """
     inbox = DeliveryInbox(spark, output or scratch_folder(spark, "inbox"))
-    inbox.ingest(read_table(spark, data_dir, BUREAU_LINES), batch)
+    inbox.accept(read_table(spark, data_dir, BUREAU_LINES), batch)
     return inbox.verdicts()

@@ -1,6 +1,7 @@
 """Bringing stored credits and features up to date with new batches.
 
-To add later deliveries to the same ``output``, call again with another ``batch`` name.
+To add later deliveries, call again with the same ``output``. A delivery is known by its content, unless it is given
+a ``batch`` name; other lines under a used name are refused.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ CARD_BATCHES = (
 
 
 def upsert_bureau_credits(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Keep a register of bureau credits in which each credit is as last reported.
 
@@ -38,7 +39,7 @@ def upsert_bureau_credits(
 
 
 def refresh_bureau_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = BUREAU_LINES
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Keep stored bureau features in step with the deliveries, at the cost of only the applicants affected.
 

@@ -10,6 +10,7 @@ LOAN = "sk_id_prev"
 ROW_NO = "row_no"
 TARGET = "target"
 DATA_SET = "data_set"
+ID_COLUMNS = (APPLICANT, CREDIT, LOAN, ROW_NO)
 
 TRAIN = "application_train"
 TEST = "application_test"

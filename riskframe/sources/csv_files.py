@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.csv_text import INFERRED_TYPES, type_rank, unless_missing
-from riskframe.operators.columns import small_table
+from riskframe.operators.columns import union_all
 from riskframe.operators.joins import attach
+from riskframe.operators.slicing import with_preceding
 from riskframe.schema import InputError
-from riskframe.sources.folders import checkpoint, claim
+from riskframe.sources.folders import checkpoint, claim, glob_literal
 
 # Quotes are doubled inside a quoted field, and padding belongs to the value.
 _DIALECT = {
@@ -53,41 +55,70 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     *,
     text: Collection[str] = (),
+    ids: Collection[str] = (),
     order: str | None = None,
-    multiline: bool = False,
+    multiline: bool | None = None,
+    head: int | None = None,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Empty fields and the spellings of ``NA`` become null.
 
     :param types: every column's name and type, in order; each file's header must agree. Without it,
         one extra pass over all values infers ``bigint``, ``double`` or ``string``.
     :param text: columns to keep as text when types are inferred.
+    :param ids: columns that are ``bigint`` if they have no values; any other such column is ``double``.
     :param order: the name of a column of row numbers in file order, added unless the files have it.
-    :param multiline: allows line breaks in quoted fields, at the price of one task per file.
+    :param multiline: allows line breaks in quoted fields, at the price of one task per file. By
+        default a quick pass looks for a line with an open quote.
+    :param head: read only so many records from the start. Nothing after them is parsed or counts for types.
 
     A malformed line or number fails the read instead of turning into null.
     """
+    if multiline is None:
+        multiline = head is None and _has_open_quotes(spark, path)
     options = _DIALECT | {"multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).schema
     names = [plain_name(name) for name in header.names]
     if types is not None and names != list(types):
         raise InputError(f"The header of {path} is {names}, but {list(types)} was expected")
-
-    lines = spark.read.options(**options).schema(header).csv(path)
     needs_order = order is not None and order not in names
-    position = [F.expr(part) for part in _POSITION] if needs_order else []
-    rows = lines.select(*(unless_missing(raw).alias(name) for raw, name in zip(header.names, names)), *position)
+    # Only this mode reads a file from its start in one task, and it takes any valid record.
+    options["multiLine"] = multiline or head is not None
+
+    def scan(files: str) -> DataFrame:
+        values = (unless_missing(raw).alias(name) for raw, name in zip(header.names, names))
+        position = map(F.expr, _POSITION if needs_order else ())
+        return spark.read.options(**options).schema(header).csv(files).select(*values, *position)
+
+    rows = scan(path) if head is None else _first_records(scan, path, head)
     if needs_order:
-        rows = _number_lines(checkpoint(rows), order).select(*names, order)
+        rows = _number_lines(checkpoint(rows) if head is None else rows, order).select(*names, order)
     if types is None:
-        types = _infer_types(rows, [name for name in names if name not in text])
+        types = _infer_types(rows, [name for name in names if name not in text], ids)
     return rows.withColumns({name: _strict_cast(name, kind) for name, kind in types.items() if kind != "string"})
 
 
-def _infer_types(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
+def _first_records(scan: Callable[[str], DataFrame], path: str, n_records: int) -> DataFrame:
+    """Read file after file, each by one task that stops as soon as it has enough."""
+    parts = []
+    for file in sorted(scan(path).inputFiles()):
+        parts.append(checkpoint(scan(glob_literal(unquote(file))).limit(n_records)))
+        n_records -= parts[-1].count()
+        if not n_records:
+            break
+    return union_all(parts)
+
+
+def _infer_types(rows: DataFrame, names: Sequence[str], ids: Collection[str]) -> dict[str, str]:
     if not names:
         return {}
     widest = rows.agg(*(F.max(type_rank(name, accept_infinity=True)) for name in names)).first()
-    return {name: "double" if rank is None else INFERRED_TYPES[rank] for name, rank in zip(names, widest)}
+    if_empty = {name: "bigint" if name in ids else "double" for name in names}
+    return {name: if_empty[name] if rank is None else INFERRED_TYPES[rank] for name, rank in zip(names, widest)}
 
 
 def _strict_cast(name: str, data_type: str) -> Column:
@@ -97,10 +128,12 @@ def _strict_cast(name: str, data_type: str) -> Column:
 
 def _number_lines(rows: DataFrame, order: str) -> DataFrame:
     """Number lines from 1 without sorting them: only one summary row per input split is put in order."""
-    splits = rows.groupBy("_file", "_split").agg(F.min("_line"), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for file, split, first_line, n_lines in sorted(splits):
-        shifts.append({"_file": file, "_split": split, "_shift": next_number - first_line})
-        next_number += n_lines
-    table = small_table(rows.sparkSession, shifts, "_file string, _split bigint, _shift bigint")
+    splits = checkpoint(rows.groupBy("_file", "_split").agg(F.min("_line").alias("_first"), F.count("*").alias("_size")))
+    table = with_preceding(
+        splits.withColumn("_input", F.lit(0)),
+        ["_input"],
+        F.struct("_file", "_split"),
+        ["_file", "_split"],
+        sums={"_before": F.col("_size")},
+    ).selectExpr("_file", "_split", "_before + 1 - _first AS _shift")
     return attach(rows, table, ["_file", "_split"], ["_line"]).withColumn(order, F.expr("_line + _shift"))

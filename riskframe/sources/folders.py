@@ -120,11 +120,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def list_written(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     """The sorted names of the subfolders that match ``glob`` and whose write ran to its end."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, pattern = _resolve(spark, f"{literal}/{glob}/{SUCCESS_MARKER}")
+    file_system, pattern = _resolve(spark, f"{glob_literal(folder)}/{glob}/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 
+def glob_literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Stamp a file with a modification time, in milliseconds since the epoch."""
     file_system, hadoop_path = _resolve(spark, path)

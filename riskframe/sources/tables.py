@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.columns import text_columns
-from riskframe.schema import ROW_NO, TEST, TRAIN, InputError
+from riskframe.schema import ID_COLUMNS, REQUIRED_COLUMNS, ROW_NO, TEST, TEXT, TRAIN, InputError
 from riskframe.session import concurrently
 from riskframe.sources.csv_files import plain_name, read_csv
 from riskframe.sources.folders import exists, list_names, scratch_folder, write_parquet
@@ -27,27 +27,38 @@ def find_input(
     raise InputError(f"{folder} has no input called {' or '.join(name + extension for extension in extensions)}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, text: Collection[str] = ()) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, output: str, text: Collection[str] = (), head: int | None = None
+) -> DataFrame:
+    """Write a raw CSV input, or only its ``head``, as a table with inferred types and a ``row_no`` in file order."""
+    return write_parquet(read_csv(spark, path, text=text, ids=ID_COLUMNS, order=ROW_NO, head=head), output)
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, text: Collection[str] = (), csv_head: int | None = None
+) -> DataFrame:
     """Read one table, with lower-case column names.
 
-    A CSV input gets inferred types, except for the ``text`` columns, and a ``row_no`` in file order if
-    it has none. It is parsed once, into the shared folder, since jobs scan their inputs several times.
+    A CSV input is parsed once, into the shared folder, since jobs scan their inputs several times. The ``text``
+    columns and those that jobs require as text keep that type. ``csv_head`` limits it to its first records.
     """
     path = find_input(spark, folder, name)
     if path.lower().endswith(".csv"):
-        parsed = read_csv(spark, path, text=text, order=ROW_NO)
-        return write_parquet(parsed, f"{scratch_folder(spark, 'parsed')}/{name}")
+        required = (column for column, kind in REQUIRED_COLUMNS.get(name, {}).items() if kind == TEXT)
+        return load_csv(spark, path, f"{scratch_folder(spark, 'parsed')}/{name}", {*text, *required}, csv_head)
     df = spark.read.parquet(path)
     names = [plain_name(column) for column in df.columns]
     return df if names == df.columns else df.toDF(*names)
 
 
-def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, folder: str, names: Sequence[str], csv_head: int | None = None
+) -> dict[str, DataFrame]:
     """Read several tables by name."""
-    tables = dict(zip(names, concurrently(spark, lambda name: read_table(spark, folder, name), names)))
+    tables = dict(zip(names, concurrently(spark, lambda name: read_table(spark, folder, name, (), csv_head), names)))
     if TRAIN in tables and TEST in tables:
         # A category may hold only digits, or nothing, in a CSV file of test rows. It is text all the same.
         categories = set(text_columns(tables[TRAIN]))
         if not categories <= set(text_columns(tables[TEST])):
-            tables[TEST] = read_table(spark, folder, TEST, text=categories)
+            tables[TEST] = read_table(spark, folder, TEST, categories, csv_head)
     return tables

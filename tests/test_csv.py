@@ -2,7 +2,9 @@
 
 import pytest
 
+from riskframe import schema
 from riskframe.plans.raw_tables import load_csv_tables
+from riskframe.queries.features import feature_matrix
 from riskframe.schema import InputError
 from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.csv_lines import judge_lines
@@ -103,3 +105,22 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
     lines = table(spark, [(line,) for line in expected], "line_text string")
     judged = judge_lines(lines, {"id": "int", "note": "string", "x": "double"}, "id")
     assert {row[0]: row[1:] for row in judged.collect()} == expected
+
+
+def test_a_head_is_cut_before_it_is_parsed_or_typed(spark, tmp_path):
+    folder = tmp_path / "t.csv"
+    folder.mkdir()
+    (folder / "a [1].csv").write_text('N,NOTE\n1,"two\nlines"\n2,\n')
+    (folder / "b.csv").write_text("N,NOTE\n3,x\n12 500,spoiled\nthree,fields,here\n")
+    (folder / "c.csv").write_text("N,NOTE\n,,,\n")
+    head = read_table(spark, str(tmp_path), "t", csv_head=3)
+    assert_same_rows(head, [(1, "two\nlines", 1), (2, None, 2), (3, "x", 3)])
+
+
+def test_features_are_built_from_quoted_line_breaks_and_header_only_histories(spark, tiny_dir, tmp_path):
+    for name, df in read_tables(spark, tiny_dir, schema.JOINED_HISTORY_TABLES).items():
+        (tmp_path / f"{name}.csv").write_text(",".join(df.drop("row_no").columns).upper() + "\n")
+    (tmp_path / "application_train.csv").write_text('SK_ID_CURR,TARGET,JOB\n1,0,cook\n2,1,"clerk,\nsenior"\n')
+    (tmp_path / "application_test.csv").write_text('SK_ID_CURR,JOB\n3,"clerk,\nsenior"\n')
+    matrix = feature_matrix(spark, str(tmp_path)).selectExpr("sk_id_curr", "job", "array_compact(history)")
+    assert_same_rows(matrix, [(1, 0, []), (2, 1, []), (3, 1, [])])

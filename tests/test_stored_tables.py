@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.plans.deliveries import BureauFeatureStore, CreditRegister
 from riskframe.plans.upkeep import CardFeatureStore
 from riskframe.queries import scores, searches, updates, updates_sql
-from riskframe.schema import BUREAU_DELIVERY_FIELDS
+from riskframe.schema import BUREAU_DELIVERY_FIELDS, InputError
 from riskframe.sources import folders
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.journal import Journal
@@ -67,6 +67,16 @@ def test_the_newest_change_of_each_key_wins(spark, tmp_path, compact_after):
     assert_same_rows(reopened.changes("c"), [(2, None)])
 
 
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    stored.upsert(pairs(spark, *((key, "a") for key in range(20))), "a")
+    stored.upsert(pairs(spark, (1, "b")), "b", deleted_keys=table(spark, [(0,)], "key int"))
+    stored.upsert(pairs(spark, (1, "c"), (2, "b")), "c")
+    assert [path.name.partition("-")[2] for path in sorted(tmp_path.glob("*/"))] == ["a", "b", "c", "folded"]
+    assert_same_rows(stored.read().where("key < 4"), [(1, "c"), (2, "b"), (3, "a")])
+    assert stored.look_up(table(spark, [("a",)], "value string")).count() == 17
+
+
 def test_a_half_written_batch_is_never_seen(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
     stored.upsert(pairs(spark, (1, "old"), (2, "old")), "a")
@@ -125,6 +135,19 @@ def test_repeated_and_older_deliveries_change_no_credit(spark, tmp_path):
     assert_same_rows(register.inbox.quarantine.read("monday"), [bad_line])
 
 
+def test_new_lines_are_applied_or_refused_but_never_dropped(spark, tmp_path):
+    register = CreditRegister(spark, str(tmp_path))
+    register.load(credits(spark, (11, 1)))
+    first, second, third, fourth = (delivery(spark, (number, 20 + number, 1, 50)) for number in range(4))
+    names = [register.merge(lines) for lines in (first, second, first)]
+    assert names[0] == names[2] != names[1]
+    assert register.merge(third, "monday") == register.merge(third, "monday")
+    with pytest.raises(InputError, match="stands for other rows"):
+        register.merge(fourth, "monday")
+    assert_same_rows(register.read().select("sk_id_bureau"), [(11,), (20,), (21,), (22,)])
+    assert register.inbox.reports.read().count() == 3
+
+
 def test_a_credit_that_moves_changes_both_applicants(spark, tmp_path):
     store = BureauFeatureStore(spark, str(tmp_path))
     balance = table(spark, [(1, 11, 0, "C")], "row_no bigint, sk_id_bureau bigint, months_balance int, status string")
