@@ -13,8 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators.incremental import IncrementalSummary, MergeableSummary
+from riskframe.session import session_settings
 from riskframe.sources.stored_tables import KeyedTable
 
+# An aggregate keeps one state row per key for ever, so its state lives on disk and only changes are uploaded.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,7 +43,9 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/position")
             .foreachBatch(lambda rows, number: handle(rows, f"batch_{number}"))
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        # A query copies the session's settings when it starts.
+        with session_settings(self.stream.sparkSession, STATE_ON_DISK):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
         """Handle all that has arrived, stop, and return the result."""
