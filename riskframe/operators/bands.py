@@ -63,7 +63,7 @@ def population_stability(
         F.expr(f"count_if(NOT `{is_new}`) AS size"), F.expr(f"count_if(`{is_new}`) AS n_new")
     )
     bands = (
-        _with_bands(tallies, by, n_bands)
+        _with_bands(tallies, by, n_bands, by_middle=True)
         .groupBy(*by, "band")
         .agg(F.expr("sum(size) AS n_base"), F.expr("sum(n_new) AS n_new"))
     )
@@ -78,15 +78,17 @@ def population_stability(
     )
 
 
-def _with_bands(tallies: DataFrame, by: Sequence[str], n_bands: int) -> DataFrame:
+def _with_bands(tallies: DataFrame, by: Sequence[str], n_bands: int, by_middle: bool = False) -> DataFrame:
     """Add ``band``, from 1, to one row per group and ``value``; it is null for a null value.
 
-    Bands rise with the value and hold equal shares of ``size``, as far as that splits no tie. A large
-    tie therefore leaves the bands after it empty.
+    Bands rise with the value and hold equal shares of ``size``, as far as that splits no tie. A tie
+    goes to the band of its first row or, ``by_middle``, of its middle one. The latter keeps a tie that fills
+    two bands or more apart from its neighbours on both sides.
     """
     tallies = checkpoint(tallies)
     size = F.expr("if(value IS NULL, 0, size)")
     ordered = with_preceding(tallies, by, F.col("value"), [*by, "value"], sums={"_size_below": size})
     totals = tallies.groupBy(*by).agg(F.sum(size).alias("_size_of_all"))
-    band = f"int(least({n_bands} * _size_below DIV greatest(_size_of_all, 1) + 1, {n_bands}))"
+    twice_the_rank = "2 * _size_below + size" if by_middle else "2 * _size_below"
+    band = f"int(least({n_bands} * ({twice_the_rank}) DIV greatest(2 * _size_of_all, 1) + 1, {n_bands}))"
     return attach(ordered, totals, by, ["value"]).withColumn("band", F.expr(f"if(value IS NULL, NULL, {band})"))

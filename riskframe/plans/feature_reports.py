@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.bands import population_stability
 from riskframe.operators.cells import Cells
 from riskframe.operators.metrics import roc_auc
-from riskframe.schema import DATA_SET, TARGET
+from riskframe.schema import APPLICANT, DATA_SET, TARGET
 
 # Features are compared at this many decimals, so that rounding noise in means does not break ties.
 DECIMALS = 6
@@ -27,6 +27,14 @@ def screen_features(train: DataFrame, features: Sequence[str]) -> DataFrame:
     ).selectExpr("column_name AS feature", "n_rows", "n_positive", "auc")
 
 
+def with_missing_categories(matrix: DataFrame, applications: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Make the code of a null category null. In the matrix it is that of an unseen category, which is not missing."""
+    is_known = F.array(*map(F.isnotnull, categories)).alias("_is_known")
+    rows = matrix.join(applications.select(DATA_SET, APPLICANT, is_known), [DATA_SET, APPLICANT])
+    codes = {name: F.when(F.get("_is_known", number), F.col(name)) for number, name in enumerate(categories)}
+    return rows.withColumns(codes).drop("_is_known")
+
+
 def measure_drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its missing share among training and test applicants, and the stability index between them."""
     rows = matrix.withColumn("_is_test", F.col(DATA_SET) == "test")

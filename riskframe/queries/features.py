@@ -10,7 +10,7 @@ from riskframe.functions import numeric
 from riskframe.operators import scaling
 from riskframe.operators.columns import fill_missing
 from riskframe.plans import bureau
-from riskframe.plans.feature_reports import measure_drift, screen_features
+from riskframe.plans.feature_reports import measure_drift, screen_features, with_missing_categories
 from riskframe.plans.features import FeatureInputs, FeatureMatrix, pack_history
 from riskframe.plans.histories import all_applications
 from riskframe.plans.recipe import NULL_AWARE, SENTINEL
@@ -66,11 +66,13 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the features in which the applicants to score differ from those that the models learned from.
 
-    One row per feature with its missing share in both sets and its population stability index.
+    One row per feature with its missing share in both sets and its population stability index. The features
+    are those of the ``NULL_AWARE`` recipe, as a sentinel would hide what is missing.
     """
     inputs = FeatureInputs.prepare(read_tables(spark, data_dir, schema.FEATURE_TABLES))
-    matrix = FeatureMatrix.build(inputs, scratch_folder(spark, "features"))
-    return measure_drift(matrix.rows, matrix.layout.features)
+    matrix = FeatureMatrix.build(inputs, scratch_folder(spark, "features"), NULL_AWARE)
+    rows = with_missing_categories(matrix.rows, all_applications(inputs.tables), matrix.layout.categories)
+    return measure_drift(rows, matrix.layout.features)
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

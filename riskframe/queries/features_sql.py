@@ -80,6 +80,10 @@ def _matrix(
 
 FEATURE_MATRIX = _matrix(_SUMMARIES, _HISTORY_FEATURES, "-99")
 
+_NULL_AWARE_FEATURES = _HISTORY_FEATURES | {
+    "previous_application": (*histories.PREVIOUS_NUMBERS, *(f"nunique_{name}" for name in PREVIOUS_CATEGORIES))
+}
+
 NULL_AWARE_MATRIX = _matrix(
     {
         "pos_cash_balance": histories.pos_cash_features("NULL"),
@@ -90,8 +94,7 @@ NULL_AWARE_MATRIX = _matrix(
             f"{histories.means(histories.PREVIOUS_NUMBERS, 'NULL')}, {histories.CATEGORY_VARIETY}",
         ),
     },
-    _HISTORY_FEATURES
-    | {"previous_application": (*histories.PREVIOUS_NUMBERS, *(f"nunique_{name}" for name in PREVIOUS_CATEGORIES))},
+    _NULL_AWARE_FEATURES,
     "NULL",
 )
 
@@ -136,22 +139,31 @@ NARROWED_MATRIX = f"""
     {_matrix(_SUMMARIES, _HISTORY_FEATURES, "-99", _unless_dropped)}"""
 
 
-def _feature_names() -> list[str]:
+def _feature_names(of_history: Mapping[str, tuple[str, ...]] = _HISTORY_FEATURES) -> list[str]:
     names = [*APPLICATION_CATEGORIES, *_APPLICATION_NUMBERS]
-    for suffix, features in zip(("_pos_cash", "_cc", "_bureau", "_prev_app"), _HISTORY_FEATURES.values()):
+    for suffix, features in zip(("_pos_cash", "_cc", "_bureau", "_prev_app"), of_history.values()):
         names += [name + suffix if name in names else name for name in features]
     return names
 
 
-_FEATURE_VALUES = f"""
-    SELECT feature, data_set, target, round({present("value")}, 6) AS score
-    FROM (
-        SELECT data_set, target, unnest({_feature_names()}) AS feature,
-               unnest([{listed([*APPLICATION_CATEGORIES, *_APPLICATION_NUMBERS], "{0}::DOUBLE")}] || history) AS value
-        FROM ({FEATURE_MATRIX})
-    )"""
+def _feature_values(matrix: str, names: list[str]) -> str:
+    application = listed([*APPLICATION_CATEGORIES, *_APPLICATION_NUMBERS], "{0}::DOUBLE")
+    return f"""
+        SELECT feature, data_set, target, round({present("value")}, 6) AS score
+        FROM (
+            SELECT data_set, target, unnest({names}) AS feature, unnest([{application}] || history) AS value
+            FROM ({matrix})
+        )"""
+
 
-_TRAINING_VALUES = f"FROM ({_FEATURE_VALUES}) WHERE data_set = 'train' AND score IS NOT NULL"
+_TRAINING_VALUES = f"""
+    FROM ({_feature_values(FEATURE_MATRIX, _feature_names())}) WHERE data_set = 'train' AND score IS NOT NULL"""
+
+_UNFILLED_VALUES = _feature_values(
+    f"""SELECT m.* REPLACE ({listed(APPLICATION_CATEGORIES, "if(raw.{0} IS NULL, NULL, m.{0}) AS {0}")})
+        FROM ({NULL_AWARE_MATRIX}) m JOIN ({histories.APPLICANTS}) raw USING (data_set, sk_id_curr)""",
+    _feature_names(_NULL_AWARE_FEATURES),
+)
 
 FEATURE_AUCS = f"""
     SELECT feature, coalesce(n_rows, 0) AS n_rows, coalesce(n_positive, 0) AS n_positive, auc
@@ -161,12 +173,12 @@ FEATURE_AUCS = f"""
 FEATURE_STABILITY = f"""
     WITH placed AS (
         SELECT *, count(base) OVER (PARTITION BY feature) AS n_all,
-               count(base) OVER (PARTITION BY feature ORDER BY score)
-                   - count(base) OVER (PARTITION BY feature, score) AS n_below
-        FROM (SELECT *, if(data_set = 'train', score, NULL) AS base FROM ({_FEATURE_VALUES}))
+               2 * count(base) OVER (PARTITION BY feature ORDER BY score)
+                   - count(base) OVER (PARTITION BY feature, score) AS twice_mid_rank
+        FROM (SELECT *, if(data_set = 'train', score, NULL) AS base FROM ({_UNFILLED_VALUES}))
     ),
     bands AS (
-        SELECT feature, if(score IS NULL, NULL, least(10 * n_below // greatest(n_all, 1), 9)) AS band,
+        SELECT feature, if(score IS NULL, NULL, least(10 * twice_mid_rank // greatest(2 * n_all, 1), 9)) AS band,
                count(target)::DOUBLE AS n_train, (count(*) - count(target))::DOUBLE AS n_test
         FROM placed GROUP BY ALL
     ),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe import schema
 from riskframe.operators.gaps import with_event_gaps
-from riskframe.plans import bureau, histories
+from riskframe.plans import bureau, histories, repayments
 from riskframe.plans.recipe import CLASSIC
 from riskframe.schema import APPLICANT, BUREAU, BUREAU_BALANCE, CREDIT, DATA_SET, LOAN, PREVIOUS, ROW_NO
 from riskframe.sources.folders import scratch_folder
@@ -153,3 +153,11 @@ def debt_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     zero null.
     """
     return bureau.total_debts(read_table(spark, data_dir, BUREAU))
+
+
+def repayment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how fully each applicant pays, from payments matched to the instalments that they settle.
+
+    One row per applicant with an instalment: the unpaid and late ones, their delays and the share that was paid.
+    """
+    return repayments.summarise_instalments(repayments.reconcile(read_table(spark, data_dir, schema.INSTALLMENTS)))

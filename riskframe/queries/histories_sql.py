@@ -161,3 +161,24 @@ def bureau_features(credits: str = "bureau", null_aware: bool = False) -> str:
 
 
 BUREAU_FEATURES = bureau_features()
+
+REPAYMENT_BEHAVIOUR = f"""
+    WITH payments AS (
+        SELECT * REPLACE ({listed(("amt_instalment", "amt_payment"), "if(isfinite({0}) AND {0} > 0, {0}, 0) AS {0}")}),
+               row_number() OVER (PARTITION BY sk_id_curr, sk_id_prev, instalment_no ORDER BY row_no DESC) AS age
+        FROM installments_payments
+    ),
+    paid AS (
+        SELECT sk_id_curr, sk_id_prev, instalment_no, sum(amt_payment) AS total, max(days_paid)::BIGINT AS last_day
+        FROM payments WHERE amt_payment > 0 GROUP BY ALL
+    ),
+    instalments AS (
+        SELECT *, if(last_day < days_due, 0, last_day - days_due) AS delay
+        FROM payments LEFT JOIN paid USING (sk_id_curr, sk_id_prev, instalment_no)
+        WHERE age = 1 AND sk_id_curr IS NOT NULL AND sk_id_prev IS NOT NULL AND instalment_no IS NOT NULL
+    )
+    SELECT sk_id_curr, count(DISTINCT sk_id_prev) AS n_loans, count(*) AS n_instalments,
+           count(*) FILTER (amt_instalment > 0 AND total IS NULL) AS n_unpaid, count(*) FILTER (delay > 0) AS n_late,
+           avg(delay) AS mean_delay, max(delay) AS max_delay,
+           sum(least(coalesce(total, 0), amt_instalment)) / nullif(sum(amt_instalment), 0) AS paid_share
+    FROM instalments GROUP BY sk_id_curr"""

@@ -50,6 +50,7 @@ SQL_OF_QUERY = {
     histories.pos_cash_features: histories_sql.POS_CASH_FEATURES,
     histories.previous_application_features: histories_sql.PREVIOUS_FEATURES,
     histories.previous_category_variety: histories_sql.PREVIOUS_WITH_VARIETY,
+    histories.repayment_behaviour: histories_sql.REPAYMENT_BEHAVIOUR,
     inputs.column_profile: inputs_sql.COLUMN_PROFILE,
     inputs.compact_tables: inputs_sql.NARROWED_TYPES,
     inputs.debug_head_tables: inputs_sql.HEAD_PARENT_LINKS,
