@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ RECIPES = {"classic": CLASSIC, "null-aware": NULL_AWARE}
 _QUERY_MODULES = (inputs, categories, histories, features, models, scores, searches, updates, streams)
 _QUERY_OPTIONS = {
     "output": "keep what the query writes in this folder",
-    "batch": "a name for these deliveries; each name is applied to an output folder once",
+    "batch": "a name for these deliveries; by default they are known by their content",
 }
 
 
@@ -111,7 +112,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query and show its first rows."""
     options = {name: getattr(arguments, name) for name in _QUERY_OPTIONS if getattr(arguments, name, None)}
     if getattr(arguments, "trees", None) is not None:
-        options["settings"] = Settings(Boosting(n_trees=arguments.trees))
+        usual = inspect.signature(arguments.query).parameters["settings"].default
+        options["settings"] = replace(usual, boosting=replace(usual.boosting, n_trees=arguments.trees))
     arguments.query(spark, arguments.data_dir, **options).show(arguments.rows, truncate=60)
 
 
@@ -128,7 +130,8 @@ def _parameter(assignment: str) -> tuple[str, float]:
     name, _, value = assignment.partition("=")
     if not Boosting.can_apply(name):
         raise argparse.ArgumentTypeError(f"the learner has no parameter {name!r}, only {', '.join(vars(Boosting()))}")
-    return name, type(getattr(Boosting, name))(value)
+    kind = type(getattr(Boosting, name))
+    return name, bool(int(value)) if kind is bool else kind(value)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -166,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--random-trials", type=int, default=Budget.n_random, help="default: %(default)s")
     add("fit", _fit, fitting).add_argument("--per-fold", action="store_true", help="one early-stopped model per fold")
     score = add("score", _score, folders)
-    score.add_argument("--models", required=True, help="the output folder of fit")
+    score.add_argument("--models", required=True, help="the output folder of fit, or the model folder of tune")
     score.add_argument("--batch", required=True, help="a name for these applications; each name is stored once")
 
     stream = add("stream", _stream, folders)

@@ -11,15 +11,23 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.learning.boosting import Boosting, best_rounds, fit_trees, fit_with_early_stopping, held_out_aucs
+from riskframe.learning.boosting import (
+    Boosting,
+    as_examples,
+    best_rounds,
+    fit_trees,
+    fit_with_early_stopping,
+    held_out_auc,
+)
 from riskframe.learning.ensemble import TreeEnsemble
+from riskframe.learning.nodes import NODE_COLUMNS, NodeTotals
 from riskframe.operators.columns import small_table, union_all
 from riskframe.operators.folds import FOLD, N_FOLDS, split_fold
 from riskframe.schema import InputError
 from riskframe.session import concurrently
 from riskframe.sources.folders import checkpoint
 
-# Every level of every tree is one pass with one task per partition. Few partitions keep that cheap on
+# Every level of a block of trees is one pass with one task per partition. Few partitions keep that cheap on
 # small data, and their size is capped so that a task's share stays small on large data.
 _SMALL_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 500_000
@@ -58,12 +66,12 @@ class CrossValidator:
     def __init__(self, rows: DataFrame, key: str, label: str, n_folds: int = N_FOLDS) -> None:
         self._key, self._label = key, label
         self.folds = range(n_folds)
-        self._class_sizes: dict[int, list[int]] = {fold: [] for fold in self.folds}
-        for fold, _, size in rows.groupBy(FOLD, label).count().collect():
-            self._class_sizes[fold].append(size)
+        self._class_sizes: dict[int, dict[int, int]] = {fold: {} for fold in self.folds}
+        for fold, value, size in rows.groupBy(FOLD, label).count().collect():
+            self._class_sizes[fold][value] = size
         if sum(1 for sizes in self._class_sizes.values() if sizes) < 2:
             raise InputError("There are too few training rows to cross-validate")
-        self._rows = training_layout(rows, key, sum(map(sum, self._class_sizes.values())))
+        self._rows = training_layout(rows, key, sum(sum(sizes.values()) for sizes in self._class_sizes.values()))
 
     def fit_fold(
         self, fold: int, features: Sequence[str], boosting: Boosting, early_stopping: bool = True
@@ -73,12 +81,12 @@ class CrossValidator:
         With early stopping the held-out rows also choose the round, so their AUC is slightly optimistic.
         """
         train, held_out = split_fold(self._rows, fold)
-        n_held_out, measurable = sum(self._class_sizes[fold]), len(self._class_sizes[fold]) > 1
+        n_held_out, measurable = sum(self._class_sizes[fold].values()), len(self._class_sizes[fold]) > 1
         if measurable and early_stopping:
             model, curve = fit_with_early_stopping(train, held_out, features, self._label, boosting)
             return FoldResult(fold, model, n_held_out, curve[model.n_trees - 1], curve)
         model = fit_trees(train, features, self._label, boosting)
-        auc = held_out_aucs(model, held_out, self._label, [model.n_trees])[0] if measurable else None
+        auc = held_out_auc(model, held_out, self._label) if measurable else None
         return FoldResult(fold, model, n_held_out, auc, [])
 
     def fit_all(self, features: Sequence[str], boosting: Boosting, early_stopping: bool = True) -> list[FoldResult]:
@@ -100,6 +108,19 @@ class CrossValidator:
             for result in results
         )
 
+    def has_both_classes(self, fold: int) -> bool:
+        """Whether both the held-out and the fitting rows of a fold have both classes."""
+        fitting = {label for other in self.folds if other != fold for label in self._class_sizes[other]}
+        return len(self._class_sizes[fold]) > 1 and len(fitting) > 1
+
+    def tree_table(self, result: FoldResult, boosting: Boosting) -> DataFrame:
+        """The nodes of a fold's model, with the totals of the rows that it was fitted on."""
+        model = result.model
+        examples = as_examples(split_fold(self._rows, result.fold)[0], model.features, self._label, boosting)
+        totals = NodeTotals.measure(model, examples.withColumn("margin", F.lit(model.base)))
+        rows = (row | {FOLD: result.fold} for row in totals.rows())
+        return small_table(self._rows.sparkSession, rows, f"{FOLD} int, {NODE_COLUMNS}")
+
     def refit(self, features: Sequence[str], boosting: Boosting) -> TreeEnsemble:
         """Fit one model on the rows of all folds."""
         return fit_trees(self._rows, features, self._label, boosting)

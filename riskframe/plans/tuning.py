@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import logging
+from bisect import insort
 from dataclasses import asdict, dataclass
+from functools import partial
+from threading import Lock
 from typing import Any
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.learning.boosting import Boosting
-from riskframe.learning.cross_validation import weighted_auc
-from riskframe.learning.ensemble import TreeEnsemble
+from riskframe.learning.boosting import Booster, Boosting
+from riskframe.learning.cross_validation import CrossValidator, weighted_auc
 from riskframe.learning.search import SEARCH_SPACE, propose
 from riskframe.operators.columns import small_table
+from riskframe.plans.scoring import Scorer
 from riskframe.plans.training import Experiment, Settings
 from riskframe.schema import TRAINING_TABLES
+from riskframe.session import concurrently
 from riskframe.sources.csv_files import write_report
-from riskframe.sources.folders import exists, read_record, write_record
 from riskframe.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
-RESULTS_FILE = f"{GBTClassifier.__name__}_cv_results"
-TUNABLE = {name: bounds for name, bounds in SEARCH_SPACE.items() if Boosting.can_apply(name)}
+RESULTS_FILE = f"{Booster.__name__}_cv_results"
+TRIALS_AT_ONCE = 3
 
 _LOG_COLUMNS = ", ".join(
     [
@@ -63,6 +65,7 @@ class ParameterSearch:
         self._experiment = experiment
         self._output = output
         self._budget = budget
+        self._saving = Lock()
         # The number of trials is left out, so that a finished search can be extended.
         settings = asdict(experiment.settings) | {"n_random": budget.n_random, "seed": budget.seed}
         self._journal = Journal(experiment.spark, f"{experiment.folder}/journal", settings)
@@ -71,37 +74,41 @@ class ParameterSearch:
         log.info("Search %s starts with %d finished trials", self.run_id, len(self.trials))
 
     def run(self, up_to: int | None = None) -> None:
-        """Run the missing trials of the budget, or only those ``up_to`` a trial number."""
+        """Run the missing trials of the budget, or only those ``up_to`` a trial number.
+
+        Random trials depend on nothing and run side by side. Each guided one waits for all before it.
+        """
         last = self._budget.n_trials if up_to is None else min(up_to, self._budget.n_trials)
-        if len(self.trials) >= last:
+        pending = sorted(set(range(1, last + 1)) - {trial.trial_no for trial in self.trials})
+        if not pending:
             # A stop may have come between the last trial and its export.
             self._export()
-        while len(self.trials) < last:
-            trial = self._next_trial()
-            self._journal.record(trial.trial_no, asdict(trial))
-            self.trials.append(trial)
-            self._export()
+            return
+        run_trial = partial(self._run_trial, self._experiment.validator)
+        random = [trial_no for trial_no in pending if trial_no <= self._budget.n_random]
+        concurrently(self._experiment.spark, run_trial, random, TRIALS_AT_ONCE)
+        for trial_no in pending[len(random) :]:
+            run_trial(trial_no)
 
     def best(self) -> Trial | None:
         """The trial with the highest score, the earliest on ties."""
         scored = (trial for trial in self.trials if trial.score is not None)
         return max(scored, key=lambda trial: trial.score, default=None)
 
-    def refit(self) -> TreeEnsemble | None:
-        """The best parameters fitted on all training rows. The model is saved, and fitted only once."""
+    def refit(self) -> Scorer | None:
+        """The best parameters fitted on all training rows, once, and saved below the output ready for scoring."""
         best, experiment = self.best(), self._experiment
         if best is None:
             return None
-        path = f"{experiment.folder}/model_of_trial_{best.trial_no}.json"
-        if exists(experiment.spark, path):
-            return TreeEnsemble(**read_record(experiment.spark, path))
-        boosting = experiment.settings.boosting.with_trial(best.parameters)
-        model = experiment.validator.refit(experiment.features, boosting)
-        write_record(experiment.spark, path, vars(model))
-        return model
+        folder = f"{self._output}/model_{self.run_id}_trial_{best.trial_no}"
+        log.info("The model of the best trial is kept in %s", folder)
+        if Scorer.is_saved(experiment.spark, folder):
+            return Scorer.load(experiment.spark, folder)
+        model = experiment.validator.refit(experiment.features, experiment.settings.boosting.with_trial(best.parameters))
+        return Scorer.of_model(experiment, model, folder, self.run_id)
 
     def results(self) -> DataFrame:
-        """One row per trial, with the best score up to it. Parameters that the learner lacks are null."""
+        """One row per trial, with the best score up to it."""
         best, best_score = self.best(), None
         rows: list[dict[str, Any]] = []
         for trial in self.trials:
@@ -109,20 +116,26 @@ class ParameterSearch:
             rows.append(asdict(trial) | trial.parameters | {"best_score": best_score, "is_best": trial is best})
         return small_table(self._experiment.spark, rows, _LOG_COLUMNS)
 
-    def _next_trial(self) -> Trial:
+    def _run_trial(self, validator: CrossValidator, trial_no: int) -> None:
         experiment = self._experiment
-        history = [(trial.parameters, trial.score) for trial in self.trials]
-        parameters = propose(TUNABLE, history, self._budget.n_random, self._budget.seed)
+        with self._saving:
+            finished = {trial.trial_no: (trial.parameters, trial.score) for trial in self.trials}
+        history = [finished.get(earlier, ({}, None)) for earlier in range(1, trial_no)]
+        parameters = propose(SEARCH_SPACE, history, self._budget.n_random, self._budget.seed)
         boosting = experiment.settings.boosting.with_trial(parameters)
-        folds = experiment.validator.fit_all(experiment.features, boosting, early_stopping=False)
-        return Trial(
-            trial_no=len(self.trials) + 1,
+        folds = validator.fit_all(experiment.features, boosting, early_stopping=False)
+        trial = Trial(
+            trial_no=trial_no,
             attempt=self._journal.attempt,
             parameters=parameters,
             fold_rows=[fold.n_held_out for fold in folds],
             fold_aucs=[fold.auc for fold in folds],
             score=weighted_auc(folds),
         )
+        with self._saving:
+            self._journal.record(trial_no, asdict(trial))
+            insort(self.trials, trial, key=lambda one: one.trial_no)
+            self._export()
 
     def _export(self) -> None:
         results = self.results().withColumns({name: F.to_json(name) for name in ("fold_rows", "fold_aucs")})
@@ -144,8 +157,8 @@ def tune(
 ) -> ParameterSearch:
     """Search on the CSV files or Parquet tables in ``data_dir``, export the log to ``output`` and refit the best.
 
-    All trials use the same folds and no early stopping. With a ``run_folder``, the trials and the refitted
-    model are kept there, and calling again after a stop does only what is missing.
+    All trials use the same folds and no early stopping. The refitted model is saved below ``output``. With
+    a ``run_folder``, the trials are kept there, and calling again after a stop does only what is missing.
     """
     search = ParameterSearch(Experiment(spark, data_dir, settings, run_folder, TRAINING_TABLES), output, budget)
     search.run()

@@ -35,8 +35,8 @@ def test_missing_inputs_give_a_message_and_a_failing_status(spark, tmp_path, cap
 
 def test_an_unknown_parameter_is_refused(capsys):
     with pytest.raises(SystemExit):
-        main(["train", "in", "out", "--set", "reg_alpha=0.1"])
-    assert "no parameter 'reg_alpha'" in capsys.readouterr().err
+        main(["train", "in", "out", "--set", "drop_rate=0.1"])
+    assert "no parameter 'drop_rate'" in capsys.readouterr().err
 
 
 def test_a_stream_takes_up_the_files_that_arrived_since_its_last_start(spark, tiny_dir, tmp_path):
@@ -61,3 +61,10 @@ def test_from_csv_files_to_stored_scores(spark, tiny_dir, tmp_path):
     for _ in range(2):
         assert main(["score", f"{tmp_path}/raw", store, "--models", fitted, "--batch", "monday"]) == 0
     assert PredictionStore(spark, store).read().count() == read_table(spark, tiny_dir, schema.TEST).count()
+
+
+def test_the_model_of_a_search_scores_new_applications(spark, tiny_dir, tmp_path):
+    assert main(["tune", tiny_dir, f"{tmp_path}/search", "--trees", "1", "--trials", "1"]) == 0
+    (model,) = tmp_path.glob("search/model_*")
+    assert main(["score", tiny_dir, f"{tmp_path}/store", "--models", str(model), "--batch", "monday"]) == 0
+    assert PredictionStore(spark, f"{tmp_path}/store").read().count() == read_table(spark, tiny_dir, schema.TEST).count()

@@ -6,9 +6,10 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from riskframe.learning import boosting as boosting_module
 from riskframe.learning.boosting import Boosting, best_rounds, fit_trees, fit_with_early_stopping, stopping_round
 from riskframe.learning.cross_validation import CrossValidator, FoldResult, mean_auc, top_features, weighted_auc
 from riskframe.learning.ensemble import TreeEnsemble, model_inputs
@@ -36,9 +37,10 @@ def rows(spark):
 
 def test_the_node_table_scores_like_the_mllib_model(spark, rows):
     examples = rows.withColumns({"features": array_to_vector(model_inputs(FEATURES)), "weight": F.lit(1.0)})
-    fitted = SMALL.estimator().fit(examples)
-    model = TreeEnsemble(**json.loads(json.dumps(vars(TreeEnsemble.from_mllib(spark, fitted, FEATURES)))))
-    both = fitted.transform(examples).select(vector_to_array("probability")[1], model.score())
+    fitted = SMALL.estimator(block_no=0, total_weight=600).fit(examples)
+    model = TreeEnsemble(**json.loads(json.dumps(vars(TreeEnsemble.from_mllib(fitted, FEATURES)))))
+    total = model.margins(model_inputs(FEATURES), F.lit(0.0), [model.n_trees])[0]
+    both = fitted.transform(examples).select("prediction", total / SMALL.block_trees)
     expected, actual = zip(*both.collect())
     assert actual == pytest.approx(expected, abs=1e-12)
     counts = model.split_counts()
@@ -74,6 +76,69 @@ def test_boosting_stops_early_and_keeps_the_best_round(rows):
         assert curve[round_no - 1] == pytest.approx(pairwise_auc(scored))
 
 
+def test_no_tree_is_fitted_and_no_round_is_measured_twice(rows, monkeypatch):
+    blocks, rounds = [], []
+    estimator, aucs = Boosting.estimator, boosting_module._aucs
+    monkeypatch.setattr(Boosting, "estimator", lambda *given: blocks.append(given[1]) or estimator(*given))
+    monkeypatch.setattr(boosting_module, "_aucs", lambda scores: rounds.extend(found := aucs(scores)) or found)
+    boosting = replace(SMALL, n_trees=3500, max_depth=1, learning_rate=0.2, patience=6)
+    _, curve = fit_with_early_stopping(*split_fold(rows, 0), FEATURES, "label", boosting)
+    assert blocks == list(range(math.ceil(len(curve) / boosting.block_trees))) and len(blocks) > 1
+    assert rounds[: len(curve)] == curve and len(rounds) == len(blocks) * boosting.block_trees
+
+
+def test_trees_reach_their_depth_and_keep_to_their_leaves(rows):
+    def depth(model, node=0):
+        return 0 if model.is_leaf(node) else 1 + max(depth(model, model.left[node]), depth(model, model.right[node]))
+
+    deep = replace(SMALL, n_trees=1, max_depth=9, num_leaves=128, min_child_samples=1, min_child_weight=0.01)
+    assert depth(fit_trees(rows, FEATURES, "label", deep)) == 9
+    assert sum(fit_trees(rows, FEATURES, "label", replace(deep, num_leaves=16)).split_counts().values()) == 15
+    for limit in ({"min_split_gain": 1e6}, {"min_child_weight": 1e6}):
+        idle = fit_trees(rows, FEATURES, "label", replace(deep, n_trees=3500, learning_rate=0.03, **limit))
+        assert idle.n_trees == 3500 and not any(idle.log_odds)
+
+
+def test_a_leaf_takes_a_penalised_newton_step(spark):
+    # A quarter of 80 rows are positive, all of them among the 40 with x = 1: residuals of ±10, weights of 7.5.
+    halves = spark.range(80, numPartitions=2).selectExpr("id % 2 AS x", "int(id % 4 = 1) AS label")
+    model = fit_trees(halves, ["x"], "label", Boosting(n_trees=1, learning_rate=0.5, reg_alpha=1, reg_lambda=1.5))
+    assert (model.base, *model.log_odds[1:]) == pytest.approx((math.log(1 / 3), -0.5, 0.5))
+
+
+def test_exported_nodes_score_and_add_up_like_the_model(rows):
+    boosting = replace(SMALL, n_trees=12, max_depth=5, learning_rate=0.15, subsample_freq=0, exact_limits=True)
+    rows = rows.withColumn("label", F.expr("if(id % 6 = 1, int(id % 5 > 1), if(id % 6 IN (2, 3), int(id % 7 = 0), label))"))
+    validator = CrossValidator(rows, "id", "label")
+    result = validator.fit_fold(0, FEATURES, boosting, early_stopping=False)
+    nodes = {(node.tree_no, node.node_no): node for node in validator.tree_table(result, boosting).collect()}
+    assert {node.missing_left for node in nodes.values()} == {True, False, None}
+
+    totals = {place: [0, 0.0, 0.0] for place in nodes}
+    for row in rows.where("fold != 0").withColumn("score", result.model.score()).collect():
+        log_odds = nodes[0, 1].value
+        for tree_no in range(1, 13):
+            p, node_no = 1 / (1 + math.exp(-log_odds)), 1
+            while True:
+                node, total = nodes[tree_no, node_no], totals[tree_no, node_no]
+                total[:] = total[0] + 1, total[1] + p * (1 - p), total[2] + row.label - p
+                if node.feature is None:
+                    break
+                value = row[node.feature]
+                goes_left = node.missing_left if value is None or math.isnan(value) else value <= node.threshold
+                node_no = 2 * node_no + (not goes_left)
+            log_odds += node.value
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+    for (tree_no, node_no), node in nodes.items():
+        assert tree_no == 0 or [node.n_rows, node.weight, node.residual] == pytest.approx(totals[tree_no, node_no], abs=1e-9)
+        assert node_no == 1 or node.weight >= boosting.min_child_weight
+        if node.feature is not None:
+            own, *children = (nodes[tree_no, no] for no in (node_no, 2 * node_no, 2 * node_no + 1))
+            gain = sum(child.residual**2 / child.weight for child in children) - own.residual**2 / own.weight
+            assert boosting.min_split_gain <= node.gain == pytest.approx(gain)
+
+
 def test_a_held_out_fold_with_one_class_has_no_auc(rows):
     validator = CrossValidator(rows.where("fold != 0 OR label = 0"), "id", "label")
     result = validator.fit_fold(0, FEATURES, SMALL)

@@ -1,23 +1,26 @@
 """The training, scoring and search jobs from end to end, judged by held-out accuracy and brute force."""
 
+import inspect
 import logging
 from collections import Counter, defaultdict
 from dataclasses import replace
-from statistics import correlation, fmean, harmonic_mean
+from statistics import correlation, fmean, harmonic_mean, median
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe import schema
+from riskframe.cli import ready_made_queries
 from riskframe.learning.boosting import Boosting
 from riskframe.learning.cross_validation import CrossValidator
 from riskframe.learning.search import SEARCH_SPACE
+from riskframe.plans import scoring
 from riskframe.plans.raw_tables import write_tables
 from riskframe.plans.scoring import Scorer
 from riskframe.plans.training import Experiment, Settings, TrainingRun, train_and_predict
-from riskframe.plans.tuning import TUNABLE, Budget, tune
-from riskframe.queries import models, searches_sql, streams
+from riskframe.plans.tuning import Budget, tune
+from riskframe.queries import features, models, searches_sql, streams
 from riskframe.sources.folders import write_parquet
 from riskframe.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, pairwise_auc, run_sql
@@ -26,9 +29,12 @@ from tests.failures import stop_after_writing
 FEW_TREES = Settings(Boosting(n_trees=2, max_depth=3))
 
 
-def test_the_defaults_are_the_full_budgets():
-    assert (Settings().boosting.n_trees, Settings().boosting.patience, Settings().debug) == (3500, 150, False)
-    assert (Budget().n_trials, Budget().n_random) == (100, 30)
+def test_every_query_defaults_to_the_full_budgets():
+    signatures = map(inspect.signature, ready_made_queries().values())
+    defaults = [parameter.default for signature in signatures for parameter in signature.parameters.values()]
+    settings = [(one.boosting.n_trees, one.boosting.patience, one.debug) for one in defaults if isinstance(one, Settings)]
+    assert settings == [(3500, 150, False)] * 15
+    assert [(one.n_trials, one.n_random) for one in defaults if isinstance(one, Budget)] == [(100, 30)] * 2
 
 
 def test_the_main_job_learns_and_blends(spark, small_dir, tmp_path, caplog):
@@ -156,14 +162,46 @@ def test_a_restarted_stream_scores_each_applicant_once_with_the_same_models(spar
     assert all(row.mean_blend == pytest.approx(fmean(row[1:6])) for row in at_rest)
 
 
-def test_the_best_logged_trial_is_refitted(spark, awkward_dir, caplog):
+def test_the_best_logged_trial_is_refitted(spark, awkward_dir, caplog, monkeypatch):
+    fitted_with, fit_on_all = [], scoring.fit_on_all
+    monkeypatch.setattr(scoring, "fit_on_all", lambda *given: fitted_with.append(given) or fit_on_all(*given))
     refitted = models.refit_best_trial(spark, awkward_dir, FEW_TREES)
     order = "ORDER BY round(score, 9) DESC NULLS LAST, search_id, trial_no"
     best = run_sql(f"FROM ({searches_sql.TRIAL_RESULTS}) {order}", awkward_dir).to_pylist()[0]
     shown = ["search_id", "trial_no", "learning_rate", "max_depth"]
     assert_same_rows(refitted.select(*shown).distinct(), [[best[name] for name in shown]])
     assert refitted.where("score BETWEEN 0 AND 1").count() == 163
-    assert "cannot apply" in caplog.text and "reg_alpha" in caplog.text
+    matrix, boosting = fitted_with[0]
+    assert boosting.max_depth == best["max_depth"] and "cannot apply" not in caplog.text
+    scoring.fit_trial(matrix, {"drop_rate": 0.1}, FEW_TREES.boosting)
+    assert "cannot apply" in caplog.text and "drop_rate" in caplog.text
+
+
+def test_segments_split_at_the_median_and_are_measured_apart(spark, awkward_dir):
+    settings = replace(FEW_TREES, n_folds=2)
+    rows = models.train_by_completeness(spark, awkward_dir, settings).collect()
+    train = [row for row in rows if row.data_set == "train"]
+    shared = models.cross_validate(spark, awkward_dir, settings).drop("fold_auc")
+    assert_same_rows([(row.sk_id_curr, row.target, row.fold, row.shared_score) for row in train], shared)
+
+    raw = read_table(spark, awkward_dir, schema.TRAIN).toPandas().set_index("sk_id_curr").isna().sum(axis=1)
+    matrix = features.feature_matrix(spark, awkward_dir).where("data_set = 'train'").collect()
+    expected = {row.sk_id_curr: raw[row.sk_id_curr] + pd.isna(row.history).sum() for row in matrix}
+    assert {row.sk_id_curr: row.n_missing for row in train} == expected
+    assert len(rows) == 163
+    for row in rows:
+        peers = [other for other in train if other.segment == row.segment]
+        assert (row.segment == "sparse") == (row.n_missing > median(expected.values()))
+        assert 0 < row.score < 1 and (row.fold is None) == (row.data_set == "test")
+        assert row.auc == pytest.approx(pairwise_auc([(peer.score, peer.target) for peer in peers]))
+        assert row.shared_auc == pytest.approx(pairwise_auc([(peer.shared_score, peer.target) for peer in peers]))
+
+
+def test_twenty_thousand_applicants_give_better_models(spark, large_dir):
+    experiment = Experiment(spark, large_dir, Settings(Boosting(n_trees=33)))
+    for result in experiment.cross_validate():
+        assert result.n_held_out >= 3999 and 0.7 < result.auc < 0.9
+        assert result.model.split_counts()["ext_score_2"] > 0
 
 
 def test_a_stopped_search_ends_like_an_unbroken_one(spark, tiny_dir, tmp_path, monkeypatch):
@@ -173,14 +211,14 @@ def test_a_stopped_search_ends_like_an_unbroken_one(spark, tiny_dir, tmp_path, m
     for number, trial in enumerate(trials, start=1):
         assert trial.score == pytest.approx(fmean(trial.fold_aucs, trial.fold_rows))
         assert (trial.trial_no, trial.best_score) == (number, max(earlier.score for earlier in trials[:number]))
-        assert [name for name in SEARCH_SPACE if trial[name] is not None] == list(TUNABLE)
+        assert [name for name in SEARCH_SPACE if trial[name] is not None] == list(SEARCH_SPACE)
     assert [trial for trial in trials if trial.is_best] == [max(trials, key=lambda trial: trial.score)]
 
     resumed = models.tune_resume(spark, tiny_dir, str(tmp_path), settings, budget)
     assert [row.attempt for row in resumed.collect()] == [1, 2, 2]
     assert_same_rows(resumed.drop("attempt"), unbroken.select(*resumed.drop("attempt").columns))
-    assert spark.read.csv(str(tmp_path / "GBTClassifier_cv_results"), header=True).count() == 3
+    assert spark.read.csv(str(tmp_path / "Booster_cv_results"), header=True).count() == 3
 
     monkeypatch.delattr(CrossValidator, "__init__")
     finished = tune(spark, tiny_dir, str(tmp_path), settings, budget, f"{tmp_path}/run")
-    assert len(finished.trials) == 3 and len(finished.run_id) == 6 and finished.refit().n_trees == 2
+    assert len(finished.trials) == 3 and len(finished.run_id) == 6 and finished.refit().models[0].n_trees == 2
