@@ -128,7 +128,7 @@ def _strict_cast(name: str, data_type: str) -> Column:
 
 def _number_lines(rows: DataFrame, order: str) -> DataFrame:
     """Number lines from 1 without sorting them: only one summary row per input split is put in order."""
-    splits = checkpoint(rows.groupBy("_file", "_split").agg(F.min("_line").alias("_first"), F.count("*").alias("_size")))
+    splits = checkpoint(rows.groupBy("_file", "_split").agg(F.expr("min(_line) _first"), F.expr("count(*) _size")))
     table = with_preceding(
         splits.withColumn("_input", F.lit(0)),
         ["_input"],

@@ -67,4 +67,5 @@ def test_the_model_of_a_search_scores_new_applications(spark, tiny_dir, tmp_path
     assert main(["tune", tiny_dir, f"{tmp_path}/search", "--trees", "1", "--trials", "1"]) == 0
     (model,) = tmp_path.glob("search/model_*")
     assert main(["score", tiny_dir, f"{tmp_path}/store", "--models", str(model), "--batch", "monday"]) == 0
-    assert PredictionStore(spark, f"{tmp_path}/store").read().count() == read_table(spark, tiny_dir, schema.TEST).count()
+    stored = PredictionStore(spark, f"{tmp_path}/store").read()
+    assert stored.count() == read_table(spark, tiny_dir, schema.TEST).count()

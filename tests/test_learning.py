@@ -108,7 +108,9 @@ def test_a_leaf_takes_a_penalised_newton_step(spark):
 
 def test_exported_nodes_score_and_add_up_like_the_model(rows):
     boosting = replace(SMALL, n_trees=12, max_depth=5, learning_rate=0.15, subsample_freq=0, exact_limits=True)
-    rows = rows.withColumn("label", F.expr("if(id % 6 = 1, int(id % 5 > 1), if(id % 6 IN (2, 3), int(id % 7 = 0), label))"))
+    # Minus infinity and missing values mean different things here, so that a split must part them.
+    label = "CASE WHEN id % 6 = 1 THEN int(id % 5 > 1) WHEN id % 6 IN (2, 3) THEN int(id % 7 = 0) ELSE label END"
+    rows = rows.withColumn("label", F.expr(label))
     validator = CrossValidator(rows, "id", "label")
     result = validator.fit_fold(0, FEATURES, boosting, early_stopping=False)
     nodes = {(node.tree_no, node.node_no): node for node in validator.tree_table(result, boosting).collect()}
@@ -131,7 +133,8 @@ def test_exported_nodes_score_and_add_up_like_the_model(rows):
         assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
     for (tree_no, node_no), node in nodes.items():
-        assert tree_no == 0 or [node.n_rows, node.weight, node.residual] == pytest.approx(totals[tree_no, node_no], abs=1e-9)
+        if tree_no:
+            assert [node.n_rows, node.weight, node.residual] == pytest.approx(totals[tree_no, node_no], abs=1e-9)
         assert node_no == 1 or node.weight >= boosting.min_child_weight
         if node.feature is not None:
             own, *children = (nodes[tree_no, no] for no in (node_no, 2 * node_no, 2 * node_no + 1))

@@ -32,7 +32,7 @@ FEW_TREES = Settings(Boosting(n_trees=2, max_depth=3))
 def test_every_query_defaults_to_the_full_budgets():
     signatures = map(inspect.signature, ready_made_queries().values())
     defaults = [parameter.default for signature in signatures for parameter in signature.parameters.values()]
-    settings = [(one.boosting.n_trees, one.boosting.patience, one.debug) for one in defaults if isinstance(one, Settings)]
+    settings = [(it.boosting.n_trees, it.boosting.patience, it.debug) for it in defaults if isinstance(it, Settings)]
     assert settings == [(3500, 150, False)] * 15
     assert [(one.n_trials, one.n_random) for one in defaults if isinstance(one, Budget)] == [(100, 30)] * 2
 

@@ -85,7 +85,8 @@ def test_a_keyed_lookup_scans_all_layers_once_and_shuffles_only_its_rows(spark,
     stored = KeyedTable(spark, str(tmp_path), ["key"])
     stored.upsert(spark.range(400_000).selectExpr("id * 7 % 400000 AS key", "0 AS value"), "all")
     for number in range(1, 16):
-        stored.upsert(spark.range(number, 20, numPartitions=1).selectExpr("id AS key", f"{number} AS value"), str(number))
+        changes = spark.range(number, 20, numPartitions=1).selectExpr("id AS key", f"{number} AS value")
+        stored.upsert(changes, str(number))
     found = stored.look_up(spark.sql("VALUES (3L), (399999L) AS wanted(key)"))
     assert sorted(found.collect()) == [(3, 3), (399_999, 0)]
 
