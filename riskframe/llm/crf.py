@@ -32,7 +32,8 @@ class ChainModel:
         if_false, if_true, choices = 0.0, 0.0, []
         for features, edge in zip(chain.features, chain.edges):
             (stay_false, turn_true), (turn_false, stay_true) = self.transitions[edge] if choices else ((0, 0), (0, 0))
-            to_false, to_true = (if_false + stay_false, if_true + turn_false), (if_false + turn_true, if_true + stay_true)
+            to_false = if_false + stay_false, if_true + turn_false
+            to_true = if_false + turn_true, if_true + stay_true
             choices.append((to_false[1] > to_false[0], to_true[1] > to_true[0]))
             if_false, if_true = max(to_false), max(to_true) + sum(map(self.weights.get, features, repeat(0.0)))
         labels = [if_true > if_false]
@@ -66,7 +67,9 @@ def fit_chain_model(chains: Sequence[Chain], penalty: float = 1.0, n_steps: int
     return ChainModel(dict(zip(numbers, parameters.tolist())), parameters[-8:].reshape(2, 2, 2).tolist())
 
 
-def marginals(evidence: np.ndarray, transitions: np.ndarray, steps: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def marginals(
+    evidence: np.ndarray, transitions: np.ndarray, steps: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains at once; ``steps[k]`` lists the items at place ``k + 1`` of their chains.
 
     Returns each item's probability of being true, and that of each pair of labels on the edge that leads to it.

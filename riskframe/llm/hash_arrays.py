@@ -50,7 +50,7 @@ def format_shard(hashes: np.ndarray, values: np.ndarray, shard_bits: int, wide:
 
 @dataclass(frozen=True)
 class HashTable:
-    """A table of ``2**shard_bits`` files with ``n_values`` counts per entry. Its ``name`` is unique among all tables."""
+    """A table of ``2**shard_bits`` files with ``n_values`` counts per entry. No other table has its ``name``."""
 
     name: str
     shard_bits: int

@@ -25,10 +25,10 @@ UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template
 # Words in tag names, classes, ids and roles that say what an element is for.
 PURPOSES = {
     "comments": "comment comments commentlist discussion replies reply respond responses reviews".split(),
-    "advert": "ad ads adsense advert adverts advertisement advertising banner promo promotion sponsor sponsored".split(),
+    "advert": "ad ads adsense advert adverts advertisement advertising banner promo sponsor sponsored".split(),
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay popup".split(),
     "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip toolbar".split(),
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget widgets".split(),
+    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget".split(),
     "signup": "login newsletter search share sharing signup social subscribe subscription".split(),
     "footer": "bottom colophon contentinfo copyright foot footer legal".split(),
     "credits": "author byline dateline meta tags".split(),
@@ -39,7 +39,14 @@ PURPOSES = {
 CONTENT_PURPOSES = frozenset({"article", "main"})
 
 # An open element of the second kind ends where one of the first kind starts.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 _ANCESTOR_TAGS = frozenset("article aside blockquote figure footer form header main nav".split())
 # A comment or a teaser may call itself an article, too.
 _BESIDE_THE_ARTICLE = frozenset({"under=comments", "in=aside", "in=footer", "in=nav"})
@@ -176,7 +183,8 @@ class _Reader:
         if purpose in CONTENT_PURPOSES and not parent.ancestry.isdisjoint(_BESIDE_THE_ARTICLE):
             purpose = None
         ancestry = _inherit(parent.ancestry, tag, purpose)
-        self._open.append(Element(tag, self._holders[-1], ancestry, purpose or parent.purpose, parent.is_hidden or is_hidden))
+        purpose, is_hidden = purpose or parent.purpose, is_hidden or parent.is_hidden
+        self._open.append(Element(tag, self._holders[-1], ancestry, purpose, is_hidden))
         self._n_open[tag] += 1
         if tag in BLOCK_TAGS:
             self._holders.append(self._open[-1])

@@ -83,7 +83,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """Keep one row of each class, the one with the least id, and every row without words."""
     classes = save(similarity_classes(docs, similarity).where("component_size > 1"))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    winners = classes.groupBy("class_key").agg(F.min_by("key", rank).alias("key")).select("key", F.lit(True).alias("wins"))
+    winners = classes.groupBy("class_key").agg(F.min_by("key", rank).alias("key")).selectExpr("key", "true AS wins")
     verdicts = save(classes.groupBy("key").agg(F.count("*").alias("n_rows")).join(winners, "key", "left"))
 
     rows = docs.select(row_key(), F.struct("*").alias("document"))

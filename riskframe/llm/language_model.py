@@ -68,7 +68,8 @@ class LanguageModel:
         count, and under this model. All unknown words are one more word of the vocabulary. A null or empty
         text is just the end token.
         """
-        vocabulary, *tables = (table.reader(docs.sparkSession, self.folder) for table in (self.vocabulary, *self.tables))
+        vocabulary = self.vocabulary.reader(docs.sparkSession, self.folder)
+        tables = [table.reader(docs.sparkSession, self.folder) for table in self.tables]
 
         def scores(batch: pa.RecordBatch) -> Columns:
             lengths, words = _look_up_words(batch, vocabulary)
@@ -160,11 +161,13 @@ class _Counter:
         bits = self.bits_for((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_DISTINCT_WORD)
 
         def count(batch: pa.RecordBatch) -> Columns:
-            return self.deal(np.stack(np.unique_counts(_tokens(batch)[1]), 1, dtype=np.uint64, casting="unsafe"), 1, bits)
+            words, counts = np.unique(_tokens(batch)[1], return_counts=True)
+            return self.deal(np.column_stack([words, counts.astype(np.uint64)]), 1, bits)
 
         def number(shard: int, hashes: np.ndarray, matrix: np.ndarray) -> tuple:
             # Frequent words get small numbers, which compress well, without a sort across shards.
-            matrix[np.argsort(matrix[:, 1], kind="stable")[::-1], 0] = _FIRST_WORD + shard + (np.arange(len(matrix)) << bits)
+            commonest_first = np.argsort(matrix[:, 1], kind="stable")[::-1]
+            matrix[commonest_first, 0] = _FIRST_WORD + shard + (np.arange(len(matrix)) << bits)
             return shard, format_shard(hashes, matrix, bits, wide=True), int(matrix[:, 1].sum()), len(matrix)
 
         tally = map_texts(texts, count, tallies.SCHEMA, _BATCH_BYTES)

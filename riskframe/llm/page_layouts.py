@@ -43,7 +43,8 @@ class _Layout:
         before = self._some(0.6, self._header, self._menu) + self._some(0.3, self._notice, self._advert, self._sidebar)
         content = self._some(0.15, self._menu, self._advert) + self._article()
         content += self._some(0.3, self._comments, self._sidebar, self._advert, self._form)
-        after = self._some(0.3, self._comments, self._sidebar) + self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        after = self._some(0.3, self._comments, self._sidebar) + self._some(0.9, self._footer)
+        after += self._some(0.2, self._notice)
         page = before + (self._box("main", content) if self._maybe(0.4) else content) + after
         wrapper = self._draw.choices(["{}", "<div>{}</div>", "<form>{}</form>", self._box("main", "{}")], [12, 5, 1, 1])
         return f"<html><body>{wrapper[0].replace('{}', page)}</body></html>"
@@ -89,7 +90,8 @@ class _Layout:
         return self._box("menu", self._links())
 
     def _sidebar(self) -> str:
-        return self._box("sidebar", self._other("h3", 1, 3) * self._maybe(0.7) + self._some(0.6, self._links, self._blurb, self._blurb))
+        heading = self._other("h3", 1, 3) * self._maybe(0.7)
+        return self._box("sidebar", heading + self._some(0.6, self._links, self._blurb, self._blurb))
 
     def _advert(self) -> str:
         return self._box("advert", self._blurb())
@@ -102,10 +104,12 @@ class _Layout:
 
     def _form(self) -> str:
         form = f"<form>{self._some(0.5, self._blurb)}{self._other('label', 1, 8)}<input></form>"
-        return self._box("signup", self._draw.choice([form, self._blurb(), self._links()])) if self._maybe(0.5) else form
+        boxed = self._box("signup", self._draw.choice([form, self._blurb(), self._links()]))
+        return self._draw.choice([boxed, form])
 
     def _footer(self) -> str:
-        rights = self._draw.choice(["<p>&copy; {}</p>", "&copy; {}", "<p>{}</p>"]).replace("{}", self._other("span", 2, 25))
+        line = self._draw.choice(["<p>&copy; {}</p>", "&copy; {}", "<p>{}</p>"])
+        rights = line.format(self._other("span", 2, 25))
         return self._box("footer", self._some(0.4, self._links, self._blurb) + rights)
 
     def _comments(self) -> str:
@@ -115,7 +119,8 @@ class _Layout:
             said = self._other("b", 1, 3, linked=self._maybe(0.4)) * self._maybe(0.7) + said
             return self._box("comments", said) if self._maybe(0.6) else f"<div>{said}</div>"
 
-        return self._box("comments", self._other("h3", 1, 3) * self._maybe(0.6) + "".join(comment() for _ in self._times(1, 5)))
+        heading = self._other("h3", 1, 3) * self._maybe(0.6)
+        return self._box("comments", heading + "".join(comment() for _ in self._times(1, 5)))
 
     def _links(self) -> str:
         tag = self._draw.choice(["li", "li", "span"])

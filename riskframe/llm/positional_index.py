@@ -160,7 +160,8 @@ class _Segment:
             is_near = self._next_position(terms[phrase, offsets[phrase]], expected - slop) <= expected + slop
             phrase, starts = phrase[is_near], starts[is_near]
         if slop:
-            return self._in_order(terms, np.repeat(phrase, slop + 1), (starts[:, None] - np.arange(slop + 1)).ravel(), slop)
+            possible_starts = starts[:, None] - np.arange(slop + 1)
+            return self._in_order(terms, np.repeat(phrase, slop + 1), possible_starts.ravel(), slop)
         return phrase, starts, starts + terms.shape[1]
 
     def _in_order(

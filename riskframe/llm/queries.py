@@ -46,7 +46,10 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "document.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("document.text", F.lit("")), 256).alias("kept_sha256")
+        "document.doc_id",
+        "n_lines",
+        "n_dropped",
+        F.sha2(F.coalesce("document.text", F.lit("")), 256).alias("kept_sha256"),
     )
 
 

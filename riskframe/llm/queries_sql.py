@@ -102,7 +102,10 @@ WITH split AS (
     FROM split, (SELECT DISTINCT size FROM item_windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_places, list_sort(list(DISTINCT item_id::VARCHAR)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM windows JOIN item_windows USING (content))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
+        FROM windows JOIN item_windows USING (content)
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_places, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

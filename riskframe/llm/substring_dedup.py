@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = 2**
     spans = repeated_spans(docs, window, shard_words, crowd)
     rows = docs.select(row_key(), doc_id(), text_bytes()).join(spans, "key", "left")
     schema = f"doc_id long, n_words long, n_removed long, text binary, spans {_SPANS}"
-    return map_texts(rows, lambda batch: columns_of(cut(batch)), schema).withColumn("text", F.col("text").cast("string"))
+    cleaned = map_texts(rows, lambda batch: columns_of(cut(batch)), schema)
+    return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, shard_words: int = 2**19, crowd: int = 128) -> DataFrame:

@@ -73,7 +73,8 @@ def sum_by_key(matrix: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]
     hashes, matrix = hashes[order], matrix.take(order, axis=0)
     starts = run_starts(hashes)
     sums = np.add.reduceat(matrix[:, n_keys:], starts, dtype=np.uint64)
-    summed = matrix.take(starts, axis=0).astype(np.result_type(matrix, np.min_scalar_type(sums.max(initial=0))), copy=False)
+    wide_enough = np.result_type(matrix, np.min_scalar_type(sums.max(initial=0)))
+    summed = matrix.take(starts, axis=0).astype(wide_enough, copy=False)
     summed[:, n_keys:] = sums
     return hashes[starts], summed
 

@@ -60,8 +60,8 @@ def write_archives(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def members(batch: pa.RecordBatch) -> Columns:
-        records = (record for row in batch.to_pylist() for record in _format_capture(row, date, segment_bytes, chunk_bytes))
-        return [[_open_member(record) for record in records]]
+        captures = (_format_capture(row, date, segment_bytes, chunk_bytes) for row in batch.to_pylist())
+        return [[_open_member(record) for records in captures for record in records]]
 
     # The text writer passes bytes through unchanged, and commits tasks safely on any file system.
     lines = map_texts(_plan_captures(pages, min_revisit_bytes), members, "member binary")

@@ -75,4 +75,5 @@ def test_matches_do_not_depend_on_segments_or_blocks(spark, slop):
 
 def test_empty_tables(spark):
     assert decontamination.measure_contamination(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
-    assert decontamination.drop_contaminated(documents(spark, [(1, None), (2, "one")]), benchmark(spark, [])).count() == 2
+    docs = documents(spark, [(1, None), (2, "one")])
+    assert decontamination.drop_contaminated(docs, benchmark(spark, [])).count() == 2

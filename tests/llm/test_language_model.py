@@ -30,7 +30,7 @@ class TextbookModel:
             spectra[len(gram) - 1][adjusted] += 1
         self.discounts = {size: [0, *language_model.discounts([n[k] for k in range(5)])] for size, n in spectra.items()}
         self.sums = {
-            context: (sum(counts.values()), sum(self.discounts[len(context)][min(count, 3)] for count in counts.values()))
+            context: (sum(counts.values()), sum(self.discounts[len(context)][min(n, 3)] for n in counts.values()))
             for context, counts in self.followers.items()
         }
 

@@ -28,7 +28,8 @@ HAND_WRITTEN = [
     <main><article><header><h1>{TITLE}</h1></header>{PARAGRAPHS}<div class="share-bar">Share this story</div></article>
     <section id="comments"><h2>Comments</h2><article><p>{REMARK}</p></article></section></main>
     <aside><p>{REMARK}</p></aside><footer>All rights reserved.</footer>""",
-    f"""<body class="has-sidebar"><div class="topbar">{LINKS}</div><div id="content"><div class="post tag-ads"><h2>{TITLE}</h2>
+    f"""<body class="has-sidebar"><div class="topbar">{LINKS}</div>
+    <div id="content"><div class="post tag-ads"><h2>{TITLE}</h2>
     {PARAGRAPHS.replace("</p>", '</p><div class="ad-slot"><p>Buy two, get one free.</p></div>', 1)}</div>
     <ol class="comment-list"><li><p>{REMARK}<li><p>Agreed.</ol><form><p>Leave a message.</p></form></div>""",
     f"""<div><div>{LINKS}</div><div><h1>{TITLE}</h1>{PARAGRAPHS}</div><div>&copy; 2020 Daily Post</div></div>""",
@@ -59,7 +60,8 @@ def test_leaf_blocks(page, texts):
 @given(st.lists(st.sampled_from("< > </ <p> </p> <a </a> <td> <tr> <svg> </svg> <br> <!-- = \" &#0; &nbsp; x".split())))
 def test_any_tag_soup_is_read(fragments):
     blocks = leaf_blocks("".join(fragments))
-    assert len(block_features(blocks)) == len(blocks) and all(block.text == block.text.strip() != "" for block in blocks)
+    assert len(block_features(blocks)) == len(blocks)
+    assert all(block.text == block.text.strip() != "" for block in blocks)
 
 
 @pytest.mark.parametrize("length", [1, 2, 6])
@@ -93,10 +95,13 @@ def test_held_out_pages_give_their_article_element(spark, small_dir, model):
 
 def test_odd_pages(spark, model):
     long = [f"Paragraph {number} of a very long article, with an emoji 😀." for number in range(5000)]
-    rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", f"<nav>{LINKS}</nav>"), (3, "u", "<p>".join(["<article>", *long]))]
-    pages = spark.createDataFrame([(*row, "x", 1) for row in rows], "page_id long, url string, html string, text string, draw int")
+    rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", f"<nav>{LINKS}</nav>")]
+    rows.append((3, "u", "<p>".join(["<article>", *long])))
+    columns = "page_id long, url string, html string, text string, draw int"
+    pages = spark.createDataFrame([(*row, "x", 1) for row in rows], columns)
     texts = ["", "", "", "", "\n\n".join(long)]
-    assert_same_rows(main_text.extract_main_text(pages, model), [(*row[:2], text, len(text)) for row, text in zip(rows, texts)])
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    assert_same_rows(main_text.extract_main_text(pages, model), expected)
     for few in (pages.limit(0), pages.where("html IS NULL")):
         own_model = main_text.fit_extractor(main_text.label_by_layout(few, n_pages=20))
         assert main_text.extract_main_text(few, own_model).count() == few.count()

@@ -69,7 +69,9 @@ def test_sequences_give_back_every_piece_of_odd_documents(spark):
         assert ids[filled:] == ([] if filled.bit_count() == 1 else [7] * (window - filled))
     encoded = [(doc_id, [*ids_of(text), 2]) for doc_id, text in rows]
     assert found == Counter(
-        (doc_id, start, tuple(ids[start : start + window])) for doc_id, ids in encoded for start in range(0, len(ids), window)
+        (doc_id, start, tuple(ids[start : start + window]))
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), window)
     )
 
 

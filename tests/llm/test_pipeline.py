@@ -8,9 +8,8 @@ from tests.llm.corpora import documents, edited, odd_rows, prose
 def test_each_stage_takes_out_what_is_planted_for_it(spark, tmp_path):
     question = prose(70, 30)
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    spark.createDataFrame([(0, 1, 0), (1, 1, None), (None, None, 1)], "doc_id long, quality int, toxic int").write.parquet(
-        f"{tmp_path}/labels.parquet"
-    )
+    labels = spark.createDataFrame([(0, 1, 0), (1, 1, None), (None, None, 1)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     rows = [(number, f"{prose(number, 200)}\nAll rights reserved") for number in range(12)]
     rows += [(20, "spam " * 99), (21, edited(prose(3, 200), 0, 2)), (22, f"{prose(22, 100)} {question}"), *odd_rows()]
     docs = documents(spark, rows).selectExpr("*", "length(text) AS n_chars")

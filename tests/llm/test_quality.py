@@ -25,7 +25,8 @@ def test_odd_documents_without_a_trusted_sample_face_the_base_rules_only(spark):
     model = quality.fit_quality_model(docs, documents(spark, [(None, None), (-5, None), (-5, None)]))
     expected = [(doc_id, *brute_force(text), not brute_force(text)[-1], 0.0) for doc_id, text in rows]
     assert_same_rows(quality.judge_quality(docs, model), expected)
-    assert_same_rows(quality.keep_good_documents(docs, model), [row for row in docs.collect() if not brute_force(row.text)[-1]])
+    passing = [row for row in docs.collect() if not brute_force(row.text)[-1]]
+    assert_same_rows(quality.keep_good_documents(docs, model), passing)
 
 
 def test_no_documents_give_no_verdicts(spark):

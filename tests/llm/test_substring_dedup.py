@@ -28,7 +28,8 @@ def test_matching_statistics_match_a_plain_search(indexed, streamed, depth):
         return sum(any(bytes(rest[:size]) in text for text in earlier) for size in range(1, min(depth, len(rest)) + 1))
 
     found = FMIndex(*as_arrays(indexed), depth).matching_statistics(*as_arrays(streamed))
-    assert found.tolist() == [longest(rank, symbols[at:]) for rank, symbols in streamed for at in range(len(symbols) + 1)]
+    expected = [longest(rank, symbols[at:]) for rank, symbols in streamed for at in range(len(symbols) + 1)]
+    assert found.tolist() == expected
 
 
 def brute_force(rows, window):
@@ -41,9 +42,9 @@ def brute_force(rows, window):
             first[content] = min(doc_id, first.get(content, doc_id))
     for doc_id, text in rows:
         words = words_of(text)
-        starts = [start for start, content in enumerate(windows(words)) if doc_id is not None and first[content] < doc_id]
+        starts = [at for at, content in enumerate(windows(words)) if doc_id is not None and first[content] < doc_id]
         removed = {start + step for start in starts for step in range(window)}
-        yield doc_id, len(words), len(removed), " ".join(word for place, word in enumerate(words) if place not in removed)
+        yield doc_id, len(words), len(removed), " ".join(word for at, word in enumerate(words) if at not in removed)
 
 
 @pytest.mark.parametrize("window", [50, 7])

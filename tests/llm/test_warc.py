@@ -36,7 +36,8 @@ def test_odd_pages_come_back_from_segments_in_different_files(spark, tmp_path):
         ((9, "http://a/9", framing * 99), "response", None),
     ]
     folder = f"{tmp_path}/archives"
-    warc.write_archives(pages(spark, [row[0] for row in rows]), folder, segment_bytes=700, chunk_bytes=333, archive_bytes=3000)
+    crawl = pages(spark, [row[0] for row in rows])
+    warc.write_archives(crawl, folder, segment_bytes=700, chunk_bytes=333, archive_bytes=3000)
     found = warc.resolve_revisits(warc.read_archives(spark, folder))
     expected = [(page[0], (page[2] or "").encode(), kind, refers_to, None) for page, kind, refers_to in rows]
     assert_same_rows(found.select("page_id", "payload", "record_type", "refers_to", "problem"), expected)
@@ -48,11 +49,13 @@ def test_odd_pages_come_back_from_segments_in_different_files(spark, tmp_path):
 
 def test_damage_is_reported_per_capture(spark, tmp_path):
     # Made-up records, most of them deliberately corrupted.
-    block = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n2;name=value\r\nab\r\n1\r\nc\r\n0\r\nTrailer: x\r\n\r\n"
+    block = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+    block += b"2;name=value\r\nab\r\n1\r\nc\r\n0\r\nTrailer: x\r\n\r\n"
 
     def response(name, content, **more):
         fields = {"WARC-Type": "response", "WARC-Record-ID": name, "Content-Type": "application/http"}
-        return warc_records.format_record(fields | {key.replace("_", "-"): value for key, value in more.items()}, content)
+        fields |= {key.replace("_", "-"): value for key, value in more.items()}
+        return warc_records.format_record(fields, content)
 
     def continuation(name, number, content, total=None):
         fields = {"WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number, "WARC-Segment-Total-Length": total}
@@ -73,7 +76,8 @@ def test_damage_is_reported_per_capture(spark, tmp_path):
     (tmp_path / "by-hand.warc").write_bytes(b"".join(records))
     found = {row.record_id: row.problem or row.payload for row in warc.read_archives(spark, str(tmp_path)).collect()}
     assert found.pop("shuffled") == b"abc"
-    hints = {"gap": "missing", "short": "instead of", "orphan": "missing", "framing": "framing", "digest": "digest", None: "shorter"}
+    hints = {"gap": "missing", "orphan": "missing", "short": "instead of"}
+    hints |= {"framing": "framing", "digest": "digest", None: "shorter"}
     assert found.keys() == hints.keys() and all(hints[name] in problem for name, problem in found.items())
 
 
@@ -86,5 +90,8 @@ def test_no_pages_give_no_captures_and_no_folder_is_overwritten(spark, tmp_path)
 
 def test_the_crawl_survives_a_round_trip(spark, small_dir):
     payloads = {row.page_id: row.html.encode() for row in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}
-    expected = [(page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()) for page, data in payloads.items()]
-    assert_same_rows(queries.archive_round_trip(spark, small_dir).select("page_id", "payload_bytes", "payload_digest"), expected)
+    expected = [
+        (page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "response", None, None)
+        for page, data in payloads.items()
+    ]
+    assert_same_rows(queries.archive_round_trip(spark, small_dir), expected)
