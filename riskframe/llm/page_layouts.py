@@ -123,8 +123,9 @@ class _Layout:
         return self._box("comments", heading + "".join(comment() for _ in self._times(1, 5)))
 
     def _links(self) -> str:
-        tag = self._draw.choice(["li", "li", "span"])
-        links = " ".join(self._other(tag, 1, self._draw.choice([2, 9]), linked=True) for _ in self._times(2, 6))
+        tag = self._draw.choice(["li", "span"])
+        between = "" if tag == "li" else self._draw.choice([" ", " | ", " &middot; ", " &gt; "])
+        links = between.join(self._other(tag, 1, self._draw.choice([1, 9]), linked=True) for _ in self._times(2, 6))
         holder = "ul" if tag == "li" else "td" if self._uses_tables else self._draw.choice(["div", "p"])
         return f"<{holder}>{links}</{holder}>"
 

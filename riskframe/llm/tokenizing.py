@@ -21,7 +21,7 @@ ENCODING_BATCH_BYTES = 6 * 2**20
 
 _REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 1024
-_SPACING_PROBE = " It's  one\ttext,\n\nof the ́ 12 kinds .\x0b\x0cThat is all\r\n".encode()
+_SPACING_PROBE = " It's  one\ttext,\n\nof the \u0301 12 kinds .\x0b\x0cThat is all\r\n".encode()
 
 
 def default_vocabulary() -> str:

@@ -43,7 +43,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9001, None),
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c"),
-        (9004, "Ünï cödé İ ΣΑΣ 😀 é ́x a\x00b\x1fc d\x85e"),
+        (9004, "Ünï\u00a0cödé İ ΣΑΣ 😀 e\u0301 \u0301x a\x00b\x1fc\u2028d\x85e"),
         (9005, prose(900, 30_000)),
         (9006, "x" * 20_000),
         (9007, twice),

@@ -26,7 +26,7 @@ def outcome(cleaned):
 
 
 def test_odd_documents_match_brute_force(spark):
-    spellings = ["Menu É", " MENU É\r", "\x0bmenu É\t", "menu é", " menu É"]
+    spellings = ["Menu É", " MENU É\r", "\x0bmenu É\t", "menu é", "\u00a0menu É"]
     rows = odd_rows() + [(number, f"{line}\n\nown {number}\n{line}\n") for number, line in enumerate(spellings)]
     rows += [(10, "menu É"), (11, "echo\necho\necho\necho"), (12, "\n".join(map(str, range(50_000))))]
     docs = documents(spark, rows)

@@ -16,7 +16,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 
 TOKENIZER = Tokenizer.from_file(tokenizing.default_vocabulary())
 ENCODER = tokenizing.Encoder(Path(tokenizing.default_vocabulary()).read_bytes())
-FRAGMENTS = st.sampled_from([" ", "\n", " ", "\x1f", "'s", "Σ", "İ", "e", "́", "<|endoftext|>", "12", "!"])
+FRAGMENTS = st.sampled_from([" ", "\n", "\u00a0", "\x1f", "'s", "Σ", "İ", "e", "\u0301", "<|endoftext|>", "12", "!"])
 
 
 def ids_of(text):
