@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.learning.boosting import Booster, Boosting
+from riskframe.learning.boosting import Booster
 from riskframe.learning.cross_validation import CrossValidator, weighted_auc
 from riskframe.learning.search import SEARCH_SPACE, propose
 from riskframe.operators.columns import small_table
