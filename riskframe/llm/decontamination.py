@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.columns import without_rows
+from riskframe.llm.columns import row_key
 from riskframe.llm.positional_index import build_index, find_matches, indexed_documents
-from riskframe.llm.runtime import save
+from riskframe.llm.runtime import save, shuffled
 from riskframe.sources.folders import temporary_folder
 
 WINDOW = 13
@@ -58,7 +58,8 @@ def contamination_in_index(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """The rows that are not contaminated, with all their columns."""
-    return without_rows(docs, measure_contamination(docs, benchmark, window, slop).where("contaminated"))
+    unwanted = measure_contamination(docs, benchmark, window, slop).where("contaminated").select("key")
+    return docs.join(shuffled(unwanted), row_key() == unwanted["key"], "left_anti")
 
 
 def _covered(spans: Column) -> Column:

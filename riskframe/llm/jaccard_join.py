@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.columns import doc_id, fingerprint, row_key, text, text_bytes
 from riskframe.llm.components import connected_components
 from riskframe.llm.parity_sketches import Similarity
-from riskframe.llm.runtime import Columns, columns_of, map_groups, map_texts, save
+from riskframe.llm.runtime import Columns, columns_of, map_groups, map_texts, save, shuffled
 from riskframe.sources.folders import temporary_folder
 
 TEXTS_PER_CHUNK = 256
@@ -87,7 +87,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     verdicts = save(classes.groupBy("key").agg(F.count("*").alias("n_rows")).join(winners, "key", "left"))
 
     rows = docs.select(row_key(), F.struct("*").alias("document"))
-    kept = rows.join(verdicts.where("wins IS NULL OR n_rows > 1"), "key", "left_anti")
+    kept = rows.join(shuffled(verdicts.where("wins IS NULL OR n_rows > 1")), "key", "left_anti")
     repeated_winners = verdicts.where("wins AND n_rows > 1")
     if not repeated_winners.isEmpty():
         kept = kept.union(rows.join(repeated_winners, "key", "left_semi").dropDuplicates(["key"]))
@@ -108,7 +108,7 @@ def _find_candidates(docs: DataFrame, similarity: Similarity, folder: str) -> tu
         groups = connected_components(_pigeonhole_edges(blocks, similarity, sketch_folder))
     candidates = (
         keyed.select(node, "doc_id", "text")
-        .join(groups.toDF("node", "group"), "node")
+        .join(shuffled(groups.toDF("node", "group")), "node")
         .groupBy("group", "text")
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("text_key", fingerprint(F.col("text")))
@@ -141,7 +141,7 @@ def _pigeonhole_edges(blocks: DataFrame, similarity: Similarity, folder: str) ->
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("n_holders"), "signature")
     spare = F.get(F.lit([similarity.spare_blocks(band) for band in range(_N_BANDS)]), F.col("band"))
     rare = save(
-        blocks.join(shared.hint("shuffle_hash"), "signature")
+        blocks.join(shuffled(shared), "signature")
         .withColumn("rank", F.dense_rank().over(commonest_first))
         .where(F.col("rank") > spare)
         .select("signature", "node"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.columns import WHITE_SPACE, fingerprint, let, lower_ascii, row_key, text
-from riskframe.llm.runtime import save
+from riskframe.llm.runtime import save, shuffled
 from riskframe.operators.columns import small_table
 from riskframe.sources.folders import list_names, qualified, read_record, temporary_folder, write_record
 
@@ -164,7 +164,7 @@ def drop_common_lines(docs: DataFrame, hashed: DataFrame, runs: LineRuns) -> Dat
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
         )
-    rows = docs.select(row_key(), F.struct("*").alias("document")).join(kept, "key", "left")
+    rows = docs.select(row_key(), F.struct("*").alias("document")).join(shuffled(kept), "key", "left")
     old_text = F.col("document.text").cast("string")
     lines = F.split(F.coalesce(old_text, F.lit("")), "\n")
     kept_numbers = F.coalesce("kept", F.array())

@@ -43,6 +43,14 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join without broadcast or sort.
+
+    Spark would otherwise judge it by its compressed size, which can be a thirtieth of its size in memory.
+    """
+    return table.hint("shuffle_hash")
+
+
 def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
