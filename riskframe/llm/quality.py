@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from dataclasses import dataclass
+from functools import partial
+from string import punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.columns import doc_id, let, text
+from riskframe.llm.columns import WHITE_SPACE, doc_id, let, text
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -26,7 +29,8 @@ MIN_SCORE = -0.2
 _WORD = r"[^\x20\x09-\x0D]+"
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
 # A run of ASCII punctuation is a token of its own, so "cheap!!" and "pills!!" share a feature.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+# Java tests listed characters with one table lookup, but ranges one by one.
+_TOKEN = f"[^{WHITE_SPACE}{re.escape(punctuation)}]+|[{re.escape(punctuation)}]+"
 
 
 @dataclass(frozen=True)
@@ -60,14 +64,16 @@ def fit_quality_model(
     counts = (
         docs.select(doc_id(), text().alias("text"))
         .join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .select("trusted", F.explode(gram_buckets(F.col("text"), n_buckets)).alias("bucket"))
+        .select("trusted", gram_buckets(F.col("text"), n_buckets).alias("buckets"))
+        # The plain ``explode`` would compute the buckets a second time, to filter out empty arrays.
+        .select("trusted", F.explode_outer("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("trusted").alias("n_trusted"), F.count("*").alias("n_raw"))
         .collect()
     )
     trusted_share = sum(row.n_trusted for row in counts) / max(sum(row.n_raw for row in counts), 1)
     log_ratios = [0.0] * n_buckets
-    for bucket, n_trusted, n_raw in counts:
+    for bucket, n_trusted, n_raw in (row for row in counts if row.bucket is not None):
         log_ratios[bucket] = round(math.log((n_trusted + prior) / (n_raw * trusted_share + prior)), 6)
     return QualityModel(tuple(log_ratios))
 
@@ -112,24 +118,21 @@ def text_statistics(value: Column) -> Column:
 
 
 def gram_buckets(value: Column, n_buckets: int) -> Column:
-    """The bucket of each token of a text and of each pair of neighbours.
+    """The bucket of each token of a text, and of its pair with the next token or the end.
 
     All pairs of two equal tokens share a bucket, so stuttering shows whichever word is repeated.
     """
 
-    def bucket(hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(n_buckets))
+    def pair(first: Column, second: Column) -> Column:
+        return F.when(first == second, 0).otherwise(F.pmod(F.hash(first, second), F.lit(n_buckets)))
 
-    def of_tokens(tokens: Column) -> Column:
-        followers = F.slice(tokens, 2, F.size(tokens))
+    tokens = F.regexp_extract_all(value, F.lit(_TOKEN), 0)
+    singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(n_buckets)))
+    return let(singles, lambda buckets: F.concat(buckets, F.zip_with(buckets, _without_first(buckets, 1), pair)))
 
-        def pair(second: Column, place: Column) -> Column:
-            first = F.get(tokens, place)
-            return F.when(first == second, 0).otherwise(bucket(F.hash(first, second)))
 
-        return F.concat(F.transform(tokens, bucket), F.transform(followers, pair))
-
-    return let(F.transform(F.regexp_extract_all(value, F.lit(_TOKEN), 0), lambda token: F.hash(token)), of_tokens)
+def _without_first(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
 def _words(value: Column) -> Column:
@@ -144,26 +147,40 @@ def _count_duplicates(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _count_repeated_words(words: Column) -> Column:
-    """Hashes clear most texts. In the others the windows themselves are sorted, which puts equal ones together."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+def _window_hashes(words: Column) -> Column:
+    """The XOR of each window's word hashes, shifted by their places. Windows double in length from one word on.
+
+    Two different windows collide with a chance of 2^-57 at most.
+    """
+
+    def doubled(hashes: Column, length: int) -> Column:
+        later = _without_first(hashes, length)
+        return F.zip_with(hashes, later, lambda first, second: F.shiftleft(first, length).bitwiseXOR(second))
 
-    def window_hashes(hashes: Column) -> Column:
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, length=2**power))
+    return F.slice(hashes, 1, F.size(words) - (REPEAT_WINDOW - 1))
 
-    def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+
+def _count_repeated_words(words: Column) -> Column:
+    """Most texts have no window twice. In the others the windows are sorted, which puts equal ones together."""
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return one["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
+            return one["hash"].isin(F.get(windows, place - 1)["hash"], F.get(windows, place + 1)["hash"])
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
-    def covered(repeated: Column) -> Column:
-        gains = F.transform(repeated, lambda start, place: F.least(start - F.get(repeated, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
+    def covered(starts: Column) -> Column:
+        def gain(start: Column, place: Column) -> Column:
+            return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
+
+        return F.aggregate(F.transform(starts, gain), F.lit(0), lambda so_far, more: so_far + more)
+
+    def count(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda one, start: F.struct(one.alias("hash"), start.alias("start")))
+        exact = let(let(F.sort_array(windows), repeated_starts), covered)
+        return F.when(_count_duplicates(hashes) == 0, 0).otherwise(exact)
 
-    n_equal_hashes = let(let(F.transform(words, lambda word: F.hash(word)), window_hashes), _count_duplicates)
-    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(n_equal_hashes == 0, 0).otherwise(exact)
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(let(_window_hashes(words), count))
