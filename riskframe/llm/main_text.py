@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.crf import Chain, ChainModel, fit_chain_model
 from riskframe.llm.html_blocks import are_siblings, block_features, leaf_blocks
 from riskframe.llm.page_layouts import lay_out
-from riskframe.llm.runtime import Columns, columns_of, map_texts
+from riskframe.llm.runtime import Columns, bounded_sample, columns_of, map_texts
 
 MAX_LABELLED_PAGES = 1000
 BLOCK_SEPARATOR = "\n\n"
@@ -57,7 +57,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> C
                 labels[start : start + size] = [True] * size
             yield [sorted(features) for features in block_features(blocks)], are_siblings(blocks), labels
 
-    sample = _sample(labelled.select("html", "main_text").dropna().select(_html_bytes(), "main_text"), max_pages)
+    sample = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages).select(_html_bytes(), "main_text")
     schema = "features array<array<string>>, edges array<boolean>, labels array<boolean>"
     rows = map_texts(sample, lambda batch: columns_of(chains(batch)), schema).toArrow().to_pylist()
     return fit_chain_model([Chain(**row) for row in rows])
@@ -75,19 +75,13 @@ def label_by_layout(pages: DataFrame, n_pages: int = MAX_LABELLED_PAGES) -> Data
             yield lay_out([block.text for block in leaf_blocks(html) if block.link_share < 0.5], seed)
 
     n_uses = n_pages // max(1, min(pages.count(), n_pages))
-    uses = _sample(pages.select(_html_bytes()), n_pages).withColumn("use", F.explode(F.lit(list(range(n_uses)))))
+    sample = bounded_sample(pages.select("page_id", "html"), n_pages)
+    uses = sample.select(_html_bytes(), F.explode(F.sequence(F.lit(1), F.lit(n_uses))))
     # The sample is one sorted partition, so its row numbers are the same in every attempt.
     seeded = uses.select("text", F.monotonically_increasing_id().alias("seed"))
     return map_texts(seeded, lambda batch: columns_of(laid_out(batch)), "html string, main_text string")
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """The rows with the least hashes. Their bound is found first, so that only these pages are moved."""
-    drawn = rows.withColumn("draw", F.xxhash64("text"))
-    highest = drawn.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    return drawn.where(F.col("draw") <= F.lit(highest)).orderBy("draw").limit(size).drop("draw")
-
-
 def _html_bytes() -> Column:
     return F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("text")
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.columns import WHITE_SPACE, doc_id, let, text
+from riskframe.llm.runtime import bounded_sample
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -60,7 +61,7 @@ def fit_quality_model(
     ``prior`` is added to both the observed and the expected trusted count of a bucket, so rare buckets
     say little. Without any trusted document every ratio is 0.
     """
-    sample = trusted.select(doc_id()).dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    sample = bounded_sample(trusted.select(doc_id()).dropna().distinct(), max_trusted)
     counts = (
         docs.select(doc_id(), text().alias("text"))
         .join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")

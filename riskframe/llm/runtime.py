@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,16 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash")
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the least hashes, in that order.
+
+    A bound from the row count comes first, so that the task which sorts gets only about twice so many.
+    """
+    draw = F.xxhash64(*rows.columns)
+    highest = min(2**64, 2**65 * size // max(rows.count(), 1)) - 2**63 - 1
+    return rows.where(draw <= highest).orderBy(draw).limit(size)
+
+
 def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
