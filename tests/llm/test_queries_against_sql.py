@@ -21,3 +21,11 @@ def test_a_query_matches_its_sql(spark, small_dir, query):
 def test_the_text_statistics_match_their_sql(spark, small_dir):
     statistics = queries.judge_quality(spark, small_dir).drop("kept", "score")
     assert_same_table(statistics.toArrow(), run_sql(queries_sql.TEXT_STATISTICS, small_dir))
+
+
+def test_results_outlast_lost_shuffle_output(spark, tiny_dir):
+    result = queries.dedup_substrings(spark, tiny_dir)
+    result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_table(result.toArrow(), run_sql(queries_sql.WORDS_KEPT, tiny_dir))
