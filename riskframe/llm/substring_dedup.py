@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.columns import doc_id, fingerprint, row_key, text_bytes
 from riskframe.llm.fm_index import SEPARATOR, FMIndex
-from riskframe.llm.runtime import Columns, columns_of, map_groups, map_texts, save
+from riskframe.llm.runtime import Columns, columns_of, map_groups, map_texts, save, shuffled
 from riskframe.llm.words import Words, gram_hashes, merge_spans, ranges, run_starts
 from riskframe.sources.folders import temporary_folder
 
@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = 2**
             yield document, len(words), len(words) - len(kept), b" ".join(kept), removed
 
     spans = repeated_spans(docs, window, shard_words, crowd)
-    rows = docs.select(row_key(), doc_id(), text_bytes()).join(spans, "key", "left")
+    rows = docs.select(row_key(), doc_id(), text_bytes()).join(shuffled(spans), "key", "left")
     schema = f"doc_id long, n_words long, n_removed long, text binary, spans {_SPANS}"
     cleaned = map_texts(rows, lambda batch: columns_of(cut(batch)), schema)
     return cleaned.withColumn("text", F.col("text").cast("string"))
@@ -110,7 +110,8 @@ def _deal(texts: DataFrame, window: int, anchor_words: int, stretch: int, crowd:
             .groupBy("key", "start")
             .agg(F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("runs"))
         )
-        wanted = texts.select("key", "doc_id", "start", "text").join(save(runs, anchor_folder), ["key", "start"])
+        runs = shuffled(save(runs, anchor_folder))
+        wanted = texts.select("key", "doc_id", "start", "text").join(runs, ["key", "start"])
         schema = "key binary, doc_id long, start long, n_words long, home long, text binary"
         passages = map_texts(wanted, lambda batch: columns_of(_cut_passages(batch, window)), schema)
         return save(passages.withColumn("content", fingerprint(F.col("text"))), folder)
