@@ -85,50 +85,35 @@ class CreditSpacing(Spacing):
 def count_credits(credits: DataFrame) -> DataFrame:
     """Per applicant: the credits (``entries_in``), the active ones, and the distinct values of each category."""
     categories = text_columns(credits)
-    marked = credits.withColumn("_active", (F.col("credit_active") == ACTIVE).cast("int"))
-    return (
-        Rollup(APPLICANT, totals=["_active"], categories=categories)
-        .of(marked)
-        .selectExpr(
-            APPLICANT,
-            f"{N_ROWS} AS entries_in",
-            "bigint(_active_total) AS amt_active_credits",
-            *(f"`{name}_nunique`" for name in categories),
-        )
-    )
+    summary = Rollup(APPLICANT, totals=["_active"], categories=categories).of(_mark_active(credits))
+    return summary.select(APPLICANT, *_counts(), *(f"{name}_nunique" for name in categories))
 
 
-def total_debts(credits: DataFrame, recipe: Recipe = CLASSIC, means: Sequence[str] = ()) -> DataFrame:
-    """Per applicant: any ``means``, the ``TOTALS`` and their ``RATIOS``. An undefined ratio is null."""
-    summary = Rollup(APPLICANT, means, totals=list(TOTALS.values()), fill=recipe.fill).of(credits)
-    return summary.select(
-        APPLICANT,
-        *means,
-        *(F.col(f"{amount}_total").alias(name) for name, amount in TOTALS.items()),
-        *(
-            ratio(f"{part}_total", f"{whole}_total", recipe.infinite_ratios).alias(name)
-            for name, (part, whole) in RATIOS.items()
-        ),
-    )
+def total_debts(credits: DataFrame, recipe: Recipe = CLASSIC) -> DataFrame:
+    """Per applicant: the ``TOTALS`` and their ``RATIOS``. An undefined ratio is null."""
+    summary = Rollup(APPLICANT, totals=list(TOTALS.values())).of(credits).withColumns(_ratios(recipe))
+    totals = (F.col(f"{amount}_total").alias(name) for name, amount in TOTALS.items())
+    return summary.select(APPLICANT, *totals, *RATIOS)
 
 
 def summarise_credits(credits: DataFrame, flags: DataFrame, recipe: Recipe = CLASSIC) -> DataFrame:
     """Per applicant: all bureau features, from the credits and their :func:`credit_flags`.
 
-    Amounts, categories and dates are summarised apart, each from its own columns. All three end up
+    Amounts, counts and categories share one rollup; the spacing reads only the opening days. Both end up
     partitioned by applicant, so putting them side by side needs no further shuffle.
     """
-    own_means = number_columns(credits, exclude=(ROW_NO, APPLICANT, CREDIT))
+    own_means, categories = number_columns(credits, exclude=(ROW_NO, APPLICANT, CREDIT)), text_columns(credits)
     (flags,) = suffix_clashes(credits.columns, [flags], ["_balance"], CREDIT)
     flag_means = flags.drop(CREDIT).columns
-    summaries = [count_credits(credits), CreditSpacing().of(credits).drop("entries_in")]
-    amounts = total_debts(credits.join(flags, CREDIT, "left"), recipe, [*own_means, *flag_means])
-    return star_join(amounts, summaries, APPLICANT).select(
+    rollup = Rollup(
+        APPLICANT, [*own_means, *flag_means], ["_active", *TOTALS.values()], categories=categories, fill=recipe.fill
+    )
+    summary = rollup.of(_mark_active(credits).join(flags, CREDIT, "left")).withColumns(_ratios(recipe))
+    return star_join(summary, [CreditSpacing().of(credits).drop("entries_in")], APPLICANT).select(
         APPLICANT,
         *own_means,
-        *(f"{name}_nunique" for name in text_columns(credits)),
-        "entries_in",
-        "amt_active_credits",
+        *(f"{name}_nunique" for name in categories),
+        *_counts(),
         "days_credit_diff",
         *(filled(name, recipe.fill).alias(name) for name in ("days_credit_diff_std", *RATIOS)),
         *flag_means,
@@ -138,3 +123,17 @@ def summarise_credits(credits: DataFrame, flags: DataFrame, recipe: Recipe = CLA
 def features_that_need(columns: Collection[str]) -> set[str]:
     """The bureau features that cannot be computed without these columns of the credits."""
     return {*columns, *(name for name, amounts in RATIOS.items() if set(amounts) & set(columns))}
+
+
+def _mark_active(credits: DataFrame) -> DataFrame:
+    return credits.withColumn("_active", (F.col("credit_active") == ACTIVE).cast("int"))
+
+
+def _counts() -> list[Column]:
+    return [F.col(N_ROWS).alias("entries_in"), F.col("_active_total").cast("bigint").alias("amt_active_credits")]
+
+
+def _ratios(recipe: Recipe) -> dict[str, Column]:
+    return {
+        name: ratio(f"{part}_total", f"{whole}_total", recipe.infinite_ratios) for name, (part, whole) in RATIOS.items()
+    }
