@@ -14,7 +14,7 @@ from riskframe.operators.columns import union_all
 from riskframe.operators.joins import attach
 from riskframe.operators.slicing import with_preceding
 from riskframe.schema import InputError
-from riskframe.sources.folders import checkpoint, claim, glob_literal
+from riskframe.sources.folders import checkpoint, claim, glob_literal, scratch_folder, write_parquet
 
 # Quotes are doubled inside a quoted field, and padding belongs to the value.
 _DIALECT = {
@@ -59,6 +59,7 @@ def read_csv(
     order: str | None = None,
     multiline: bool | None = None,
     head: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Empty fields and the spellings of ``NA`` become null.
 
@@ -70,6 +71,8 @@ def read_csv(
     :param multiline: allows line breaks in quoted fields, at the price of one task per file. By
         default a quick pass looks for a line with an open quote.
     :param head: read only so many records from the start. Nothing after them is parsed or counts for types.
+    :param stored: keep the typed rows as Parquet in the shared folder, for jobs that scan them several times.
+        Rows that get numbers are always kept, as a second read might cut the files at other places.
 
     A malformed line or number fails the read instead of turning into null.
     """
@@ -90,11 +93,12 @@ def read_csv(
         return spark.read.options(**options).schema(header).csv(files).select(*values, *position)
 
     rows = scan(path) if head is None else _first_records(scan, path, head)
-    if needs_order:
-        rows = _number_lines(checkpoint(rows) if head is None else rows, order).select(*names, order)
     if types is None:
         types = _infer_types(rows, [name for name in names if name not in text], ids)
-    return rows.withColumns({name: _strict_cast(name, kind) for name, kind in types.items() if kind != "string"})
+    rows = rows.withColumns({name: _strict_cast(name, kind) for name, kind in types.items() if kind != "string"})
+    if stored or needs_order:
+        rows = write_parquet(rows, f"{scratch_folder(spark, 'parsed')}/rows")
+    return _number_lines(rows, order).select(*names, order) if needs_order else rows
 
 
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
@@ -136,4 +140,4 @@ def _number_lines(rows: DataFrame, order: str) -> DataFrame:
         ["_file", "_split"],
         sums={"_before": F.col("_size")},
     ).selectExpr("_file", "_split", "_before + 1 - _first AS _shift")
-    return attach(rows, table, ["_file", "_split"], ["_line"]).withColumn(order, F.expr("_line + _shift"))
+    return attach(rows, checkpoint(table), ["_file", "_split"], ["_line"]).withColumn(order, F.expr("_line + _shift"))

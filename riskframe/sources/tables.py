@@ -10,7 +10,7 @@ from riskframe.operators.columns import text_columns
 from riskframe.schema import ID_COLUMNS, REQUIRED_COLUMNS, ROW_NO, TEST, TEXT, TRAIN, InputError
 from riskframe.session import concurrently
 from riskframe.sources.csv_files import plain_name, read_csv
-from riskframe.sources.folders import exists, list_names, scratch_folder, write_parquet
+from riskframe.sources.folders import exists, list_names, write_parquet
 
 
 def find_input(
@@ -39,13 +39,13 @@ def read_table(
 ) -> DataFrame:
     """Read one table, with lower-case column names.
 
-    A CSV input is parsed once, into the shared folder, since jobs scan their inputs several times. The ``text``
+    A CSV input is written once to the shared folder, since jobs scan their inputs several times. The ``text``
     columns and those that jobs require as text keep that type. ``csv_head`` limits it to its first records.
     """
     path = find_input(spark, folder, name)
     if path.lower().endswith(".csv"):
         required = (column for column, kind in REQUIRED_COLUMNS.get(name, {}).items() if kind == TEXT)
-        return load_csv(spark, path, f"{scratch_folder(spark, 'parsed')}/{name}", {*text, *required}, csv_head)
+        return read_csv(spark, path, text={*text, *required}, ids=ID_COLUMNS, order=ROW_NO, head=csv_head, stored=True)
     df = spark.read.parquet(path)
     names = [plain_name(column) for column in df.columns]
     return df if names == df.columns else df.toDF(*names)
