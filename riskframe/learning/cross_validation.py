@@ -29,13 +29,17 @@ from riskframe.sources.folders import checkpoint
 
 # Every level of a block of trees is one pass with one task per partition. Few partitions keep that cheap on
 # small data, and their size is capped so that a task's share stays small on large data.
-_SMALL_PARTITION_ROWS = 5_000
+_MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 500_000
 
 
 def training_layout(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Fix the partitions and order of the rows by key, so that the row samples of the trees are repeatable."""
-    n_partitions = max(2, math.isqrt(n_rows // _SMALL_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    """Fix the partitions and order of the rows by key, so that the row samples of the trees are repeatable.
+
+    The number of shuffle partitions stands for the cluster's size, as it does not change when executors come and go.
+    """
+    cluster_size = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(2, min(cluster_size, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
     return checkpoint(rows.repartition(n_partitions, F.col(key).cast("string")).sortWithinPartitions(key))
 
 
