@@ -1,18 +1,21 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from riskframe import schema
+from riskframe.learning.cross_validation import training_layout
 from riskframe.operators.joins import attach
 from riskframe.operators.slicing import probe_rows
 from riskframe.plans.features import FeatureInputs, Featurizer
 from riskframe.plans.histories import all_applications
 from riskframe.queries import histories, models, scores, searches
 from riskframe.session import BROADCAST_BYTES, session_settings
+from riskframe.sources.folders import shared_folder
 from riskframe.sources.stored_tables import KeyedTable
-from riskframe.sources.tables import read_tables
+from riskframe.sources.tables import read_table, read_tables
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython", "collect_")
 
@@ -41,6 +44,23 @@ def test_the_feature_matrix_joins_its_summaries_without_shuffling_them_again(spa
     assert not [node for node in UNSCALABLE if node in plan]
 
 
+def test_bureau_amounts_counts_and_categories_share_one_scan(spark, tiny_dir, plan_of):
+    plan = plan_of(histories.bureau_features(spark, tiny_dir))
+    assert plan.count("ReadSchema") == 3
+    assert len(shuffle_keys(plan)) == 6
+
+
+def test_a_csv_input_is_stored_once_and_scanned_by_column(spark, tmp_path, plan_of):
+    (tmp_path / "loans.csv").write_text("ID,AMOUNT,NOTE\n7,2.5,a\n8,NA,b\n9,4,c\n")
+    shared = Path(shared_folder(spark))
+    earlier_tables = set(shared.glob("parsed-*/*/_SUCCESS"))
+    large = read_table(spark, str(tmp_path), "loans").where("amount > 3").select("id", schema.ROW_NO)
+    assert large.collect() == [(9, 3)]
+    assert len(set(shared.glob("parsed-*/*/_SUCCESS")) - earlier_tables) == 1
+    plan = plan_of(large)
+    assert "GreaterThan(amount,3.0)" in plan and "note:string" not in plan
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, tiny_dir, plan_of):
     plan = plan_of(histories.credit_gap_deviation(spark, tiny_dir))
     assert "ReadSchema: struct<sk_id_curr:bigint,days_credit:int>" in plan
@@ -103,6 +123,15 @@ def test_a_small_batch_pushes_its_keys_to_the_saved_history(spark, tiny_dir, tmp
     assert rows_scanned(spark, history) < featurizer.summaries[0].count() / 4
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "shuffle_partitions", "expected"), [(500, 200, 2), (300_000, 8, 8), (300_000, 200, 30)]
+)
+def test_training_spreads_as_far_as_the_cluster_and_the_rows_allow(spark, n_rows, shuffle_partitions, expected):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(shuffle_partitions)}):
+        rows = training_layout(spark.range(n_rows), "id", n_rows)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == expected
+
+
 def test_the_probe_passes_through_no_single_task(spark, as_if_huge, plan_of):
     plan = plan_of(probe_rows(spark.range(10**6), ["id"]))
     assert not [node for node in ("TakeOrderedAndProject", "Limit", "Exchange") if node in plan]
