@@ -56,6 +56,8 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -160,7 +162,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         if self._open[-1].is_hidden:
             return
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)))
         if size := len(self._pieces[-1].strip()):
             self._is_after_break = False
             self._n_linked += size if self._link else 0

@@ -50,8 +50,9 @@ def model(spark, tiny_dir):
         ("a<br>b<br> <br>c<hr>d", ["a b", "c", "d"]),
         ('<p title="a>b">1 < 2</i></div><p hidden>x<p style="display: none">y<p>z<button>Go</button>', ["1 < 2", "z"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<script>never closed", ["deep"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000}; &#0; &#1114109;", ["A \ufffd \ufffd \U0010fffd"]),
     ],
-    ids=["inline", "raw", "breaks", "hidden", "deep"],
+    ids=["inline", "raw", "breaks", "hidden", "deep", "references"],
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
