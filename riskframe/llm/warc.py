@@ -7,6 +7,7 @@ the chunked transfer framing. Records that are whole need no shuffle.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -38,6 +39,7 @@ _SEGMENT = "origin string, number long, fields map<string,string>, block binary"
 _CAPTURE_TYPES = {"response", "resource", "revisit", "continuation"}
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_SEGMENT_BYTES = 8 * 2**20
+_INTEGER = re.compile(r"-?[0-9]{1,64}")
 
 
 def write_archives(
@@ -240,7 +242,7 @@ def _capture(fields: dict[str, str], block: bytes | DamagedRecord) -> tuple:
 
 
 def _integer(value: str | None) -> int | None:
-    is_long = value is not None and value.removeprefix("-").isdecimal() and -(2**63) <= int(value) < 2**63
+    is_long = value is not None and _INTEGER.fullmatch(value) and -(2**63) <= int(value) < 2**63
     return int(value) if is_long else None
 
 

@@ -69,6 +69,7 @@ def test_damage_is_reported_per_capture(spark, tmp_path):
         continuation("gap", 3, block[60:], len(block)),
         continuation("short", 2, block[10:], len(block) + 1),
         continuation("orphan", 2, block[10:], len(block)),
+        continuation("endless", "9" * 5000, block[10:], "9" * 5000),
         response("framing", block[:70]),
         response("digest", block, warc_payload_digest=f"sha1:{'A' * 32}"),
         response("cut", block)[:-20],
@@ -76,7 +77,7 @@ def test_damage_is_reported_per_capture(spark, tmp_path):
     (tmp_path / "by-hand.warc").write_bytes(b"".join(records))
     found = {row.record_id: row.problem or row.payload for row in warc.read_archives(spark, str(tmp_path)).collect()}
     assert found.pop("shuffled") == b"abc"
-    hints = {"gap": "missing", "orphan": "missing", "short": "instead of"}
+    hints = {"gap": "missing", "orphan": "missing", "endless": "missing", "short": "instead of"}
     hints |= {"framing": "framing", "digest": "digest", None: "shorter"}
     assert found.keys() == hints.keys() and all(hints[name] in problem for name, problem in found.items())
 
