@@ -5,6 +5,8 @@
    *candidate groups*, with one edge per document and block instead of one per pair.
 3. Within a group, the Hamming distance of bit sketches rules out pairs and the shingle sets verify the rest.
    Equal texts are verified once, and a large group is cut into tiles of bounded size.
+4. A group that only chains of shared blocks hold together is split up again, by the blocks that lie in
+   two classes, so that its far ends are never compared.
 
 No link is lost. Shingles are compared by 64-bit hashes.
 """
@@ -23,6 +25,7 @@ from riskframe.llm.columns import doc_id, fingerprint, row_key, text, text_bytes
 from riskframe.llm.components import connected_components
 from riskframe.llm.parity_sketches import Similarity
 from riskframe.llm.runtime import Columns, columns_of, map_groups, map_texts, save, shuffled
+from riskframe.operators.columns import union_all
 from riskframe.sources.folders import temporary_folder
 
 TEXTS_PER_CHUNK = 256
@@ -30,6 +33,8 @@ TEXTS_PER_CHUNK = 256
 # A text counts once more towards its chunk for every so many bytes.
 _BYTES_PER_TEXT = 16 * 2**10
 _N_BANDS = 33
+# Every chunk outside a group's largest class costs one copy of the group. Beyond so many, splitting it is cheaper.
+_MAX_OPEN_CHUNKS = 16
 
 
 def similarity_classes(
@@ -39,8 +44,8 @@ def similarity_classes(
 
     The component is the least id that links reach, the row's own included; null ids take part in links
     but name no component. A text without words links with nothing, not even with its like, and has a
-    null ``class_key``. The work on a group of near copies is linear in its size, plus a comparison of the
-    group with those of its candidates that stay outside its largest class.
+    null ``class_key``. The work on a crowd or a chain of near copies is linear in its size, plus a comparison
+    of a crowd with the texts that share its blocks without linking to it.
     """
     with temporary_folder(docs.sparkSession, "jaccard") as folder:
         rows, candidates = _find_candidates(docs, similarity, folder)
@@ -97,17 +102,14 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _find_candidates(docs: DataFrame, similarity: Similarity, folder: str) -> tuple[DataFrame, DataFrame]:
     """All rows without their texts, and the distinct texts that may have a partner, with their ``group``."""
     keyed = docs.select(doc_id(), row_key(), fingerprint(text()).alias("text_key"), text_bytes())
-    # Rows whose short keys collide only end up in one candidate group.
-    node = F.xxhash64("key").alias("node")
     with temporary_folder(docs.sparkSession, "sketches") as sketch_folder:
         sketches = save(_sketch(keyed, similarity), sketch_folder)
         rows = save(sketches.where("is_own_band").select("doc_id", "key", "text_key", "n_shingles"), folder)
-        blocks = sketches.select(node, "band", "signatures").select(
-            "node", "band", F.explode("signatures").alias("signature")
-        )
-        groups = connected_components(_pigeonhole_edges(blocks, similarity, sketch_folder))
+        rare = _rare_blocks(sketches, similarity, sketch_folder)
+        least_holders = save(rare.groupBy("signature").agg(F.min("node").alias("least")), sketch_folder)
+        groups = connected_components(rare.join(least_holders, "signature").select("node", "least"))
     candidates = (
-        keyed.select(node, "doc_id", "text")
+        keyed.select(_node(), "doc_id", "text")
         .join(shuffled(groups.toDF("node", "group")), "node")
         .groupBy("group", "text")
         .agg(F.min("doc_id").alias("doc_id"))
@@ -116,6 +118,11 @@ def _find_candidates(docs: DataFrame, similarity: Similarity, folder: str) -> tu
     return rows, save(candidates, folder)
 
 
+def _node() -> Column:
+    """A short form of the ``key``. Rows whose nodes collide only end up in one candidate group."""
+    return F.xxhash64("key").alias("node")
+
+
 def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document and band, with the signatures of its sketch."""
 
@@ -131,31 +138,33 @@ def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(keyed, lambda batch: columns_of(sketches(batch)), schema)
 
 
-def _pigeonhole_edges(blocks: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """Edges that connect any two similar documents, through the least holder of a block that they share.
+def _rare_blocks(sketches: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+    """The rows of the pigeonhole join, ``signature`` and ``node``. Any two similar documents share a signature.
 
     Each document sets aside its most common blocks, as many as the band can spare. One that shares only
     a header or a quotation with others has none left and drops out.
     """
+    blocks = sketches.select(_node(), "band", "signatures").select(
+        "node", "band", F.explode("signatures").alias("signature")
+    )
     shared = save(blocks.groupBy("signature").agg(F.count("*").alias("n_holders")).where("n_holders > 1"), folder)
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("n_holders"), "signature")
     spare = F.get(F.lit([similarity.spare_blocks(band) for band in range(_N_BANDS)]), F.col("band"))
-    rare = save(
+    return save(
         blocks.join(shuffled(shared), "signature")
         .withColumn("rank", F.dense_rank().over(commonest_first))
         .where(F.col("rank") > spare)
         .select("signature", "node"),
         folder,
     )
-    least_holders = save(rare.groupBy("signature").agg(F.min("node").alias("least")), folder)
-    return rare.join(least_holders, "signature").select("node", "least")
 
 
 def _link_classes(candidates: DataFrame, similarity: Similarity, texts_per_chunk: int, folder: str) -> DataFrame:
     """The ``node`` and ``root`` text keys of the components of verified links.
 
     First every chunk of a group meets chunk 0, which settles groups of one chunk and unites the bulk of a
-    large one. Then only the texts outside the group's largest class meet all others.
+    large one. Then only the texts outside the group's largest class meet all others. If they are many,
+    the group is split up first.
     """
 
     def stars(tiles: GroupedData) -> DataFrame:
@@ -170,11 +179,47 @@ def _link_classes(candidates: DataFrame, similarity: Similarity, texts_per_chunk
         return roots
     classed = large.join(roots.toDF("text_key", "root"), "text_key", "left")
     classed = save(classed.withColumn("root", F.coalesce("root", "text_key")), folder)
+    chunked = _around_largest_class(classed, texts_per_chunk, folder)
+    sprawls = F.col("n_open") > _MAX_OPEN_CHUNKS
+    parts = [chunked.where(~sprawls)]
+    if not chunked.where(sprawls).isEmpty():
+        split = _split_groups(chunked.where(sprawls), similarity, texts_per_chunk, folder)
+        parts.append(_around_largest_class(split, texts_per_chunk, folder))
+    partners = F.when(F.col("is_settled"), _chunks_below("n_open")).otherwise(_chunks_below("n_chunks"))
+    links = [stars(_tiles(part.where("n_open > 0"), partners)) for part in parts]
+    return connected_components(union_all([roots, *links]))
+
+
+def _split_groups(classed: DataFrame, similarity: Similarity, texts_per_chunk: int, folder: str) -> DataFrame:
+    """Smaller, overlapping groups in which any two similar texts of different classes still meet.
+
+    A block whose holders are in one class can add no link, and is left out. The holders of any other gather
+    around the least of them. Only blocks with more holders than a chunk are chained, so a crowd is not copied.
+    """
+    texts = classed.select("doc_id", F.col("text_key").alias("key"), "text_key", "text", "root").select(_node(), "*")
+    with temporary_folder(classed.sparkSession, "sketches") as sketch_folder:
+        rare = _rare_blocks(save(_sketch(texts, similarity), sketch_folder), similarity, sketch_folder)
+        between_classes = (
+            rare.join(shuffled(texts.select("node", "root")), "node")
+            .groupBy("signature")
+            .agg(
+                F.min("node").alias("group"),
+                (F.count("*") > texts_per_chunk).alias("is_crowded"),
+                (F.min("root") != F.max("root")).alias("is_open"),
+            )
+            .where("is_open")
+        )
+        holders = save(rare.join(save(between_classes, sketch_folder), "signature"), sketch_folder)
+        crowds = connected_components(holders.where("is_crowded").select("node", "group"))
+        members = holders.where("NOT is_crowded").select("node", "group").union(crowds).distinct()
+        return save(texts.join(shuffled(members), "node").drop("node", "key"), folder)
+
+
+def _around_largest_class(classed: DataFrame, texts_per_chunk: int, folder: str) -> DataFrame:
+    """:func:`_in_chunks`, with the texts of each group's most common ``root`` settled."""
     sizes = classed.groupBy("group", "root").count()
     largest = save(sizes.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("largest")), folder)
-    chunked = _in_chunks(classed.join(largest, "group"), F.col("root") == F.col("largest"), texts_per_chunk, folder)
-    partners = F.when(F.col("is_settled"), _chunks_below("n_open")).otherwise(_chunks_below("n_chunks"))
-    return connected_components(roots.union(stars(_tiles(chunked.where("n_open > 0"), partners))))
+    return _in_chunks(classed.join(largest, "group"), F.col("root") == F.col("largest"), texts_per_chunk, folder)
 
 
 def _in_chunks(texts: DataFrame, is_settled: Column, texts_per_chunk: int, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskframe.llm import jaccard_join
 from riskframe.llm.components import connected_components
@@ -80,6 +81,25 @@ def test_classes_match_brute_force(spark, similarity, texts_per_chunk):
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id", "component_size"), expected)
 
 
+def test_a_long_chain_and_a_loose_crowd_lose_no_link_and_are_not_compared_all_with_all(spark, monkeypatch):
+    words = prose(3, 8000, 10**6).split()
+    # Each text links to its two neighbours only, and every hundredth step is too long for that.
+    starts = [8 * step + 4 * (step // 100) for step in range(900)]
+    texts = [" ".join(words[start : start + 84]) for start in starts]
+    rows = list(enumerate(texts + [edited(texts[450], seed, 1 + seed % 3) for seed in range(60)]))
+    tiles, n_copies = jaccard_join._tiles, []
+
+    def counted_tiles(chunked, partners):
+        n_copies.append(chunked.select(F.explode(partners)).count())
+        return tiles(chunked, partners)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    found = jaccard_join.similarity_classes(documents(spark, rows), texts_per_chunk=12)
+    classes = classes_of(range(len(rows)), all_links(rows, Similarity()))
+    assert_same_rows(found.select("doc_id", "component_id"), [(node, min(classes[node])) for node in classes])
+    assert sum(n_copies) < len(rows) ** 2 / 12 / 5
+
+
 def test_every_link_between_different_texts_is_listed_once(spark):
     firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(families())}.values())
     expected = [(firsts[one][0], firsts[other][0], *sizes) for one, other, *sizes in all_links(firsts, Similarity())]
