@@ -118,6 +118,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder and its subfolders."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_written(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     """The sorted names of the subfolders that match ``glob`` and whose write ran to its end."""
     file_system, pattern = _resolve(spark, f"{glob_literal(folder)}/{glob}/{SUCCESS_MARKER}")
