@@ -15,13 +15,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.runtime import releasing_shuffles
+from riskframe.llm.runtime import from_stream, releasing_shuffles, to_stream
 from riskframe.llm.tallies import top_bits
 from riskframe.llm.words import hash_rows, offsets_of, run_starts
-from riskframe.sources.folders import qualified
+from riskframe.sources.folders import folder_bytes, qualified
 
 LookUp = Callable[[np.ndarray], np.ndarray]
 
@@ -41,36 +41,54 @@ def format_shard(hashes: np.ndarray, values: np.ndarray, shard_bits: int, wide:
         "codes": codes.astype(np.min_scalar_type(len(example) - 1)),
         "values": values[example].astype(np.int64).ravel(),
     }
-    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    return to_stream(pa.record_batch(lists))
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """A table of ``2**shard_bits`` files with ``n_values`` counts per entry. No other table has its ``name``."""
+    """``n_bytes`` in ``2**shard_bits`` files, with ``n_values`` counts per entry. No other table has its ``name``."""
 
     name: str
     shard_bits: int
     n_values: int
+    n_bytes: int
 
     @classmethod
     def write(cls, files: DataFrame, folder: str, label: str, shard_bits: int, n_values: int) -> HashTable:
         """Write rows of ``shard`` and ``content`` as one file each, into a new subfolder."""
-        table = cls(f"{label}-{uuid.uuid4().hex}", shard_bits, n_values)
+        name = f"{label}-{uuid.uuid4().hex}"
         # The text writer passes bytes through and commits tasks safely. Its line end follows the end of the stream.
         writer = files.select("shard", F.col("content").cast("string")).write.partitionBy("shard")
         with releasing_shuffles(files.sparkSession):
-            writer.text(f"{folder}/{table.name}", "none")
-        return table
+            writer.text(f"{folder}/{name}", "none")
+        return cls(name, shard_bits, n_values, folder_bytes(files.sparkSession, f"{folder}/{name}"))
+
+    def files(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The ``shard`` and ``content`` of each file of a table that is not empty."""
+        files = spark.read.format("binaryFile").load(f"{folder}/{self.name}")
+        return files.select(F.col("shard").cast("long"), "content")
+
+    def shard_of(self, value: Column) -> Column:
+        """The shard that holds a hash, given as a long."""
+        return F.shiftrightunsigned(F.shiftrightunsigned(value, 1), 63 - self.shard_bits)
+
+    def search(self, shard: pa.RecordBatch, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some hashes the arrays of their shard have, and the rows of those."""
+        directory, keys, codes, values = (array.values.to_numpy() for array in shard.columns)
+        slots, wanted = _split(hashes, self.shard_bits, (len(directory) - 1).bit_length() - 1, keys.dtype)
+        places, ends = directory.take(slots).astype(np.int64), directory.take(slots + 1).astype(np.int64)
+        for bit in reversed(range(int((ends - places).max()).bit_length())):
+            probes = places + (2**bit - 1)
+            places += ((probes < ends) & (keys.take(probes, mode="clip") < wanted)) * 2**bit
+        is_found = (places < ends) & (keys.take(places, mode="clip") == wanted)
+        return is_found, values.reshape(-1, self.n_values).take(codes.take(places[is_found]), axis=0)
 
     def reader(self, spark: SparkSession, folder: str) -> LookUp:
         """A function for tasks that gives each hash its row, or zeros if it has none.
 
         A mounted folder is mapped in place, so only the pages that are touched get read. A table in a
-        remote store is first copied to each executor's disk by Spark.
+        remote store is first copied to each executor's disk by Spark, so the caller checks ``n_bytes``.
         """
         location = qualified(spark, f"{folder}/{self.name}")
         if location.startswith("file:"):
@@ -86,24 +104,12 @@ class HashTable:
         rows = np.zeros((len(hashes), self.n_values), np.int64)
         for asking in np.split(order, run_starts(shards[order]))[1:]:
             for file in (folder / f"shard={shards[asking[0]]}").glob("part-*"):
-                is_found, found = _search(file, self.shard_bits, self.n_values, hashes[asking])
+                with pa.memory_map(str(file)) as mapped:
+                    is_found, found = self.search(from_stream(mapped), hashes[asking])
                 rows[asking[is_found]] = found
         return rows
 
 
-def _search(file: Path, shard_bits: int, n_values: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    with pa.memory_map(str(file)) as mapped:
-        arrays = pa.ipc.open_stream(mapped).read_next_batch()
-    directory, keys, codes, values = (array.values.to_numpy() for array in arrays.columns)
-    slots, wanted = _split(hashes, shard_bits, (len(directory) - 1).bit_length() - 1, keys.dtype)
-    places, ends = directory.take(slots).astype(np.int64), directory.take(slots + 1).astype(np.int64)
-    for bit in reversed(range(int((ends - places).max()).bit_length())):
-        probes = places + (2**bit - 1)
-        places += ((probes < ends) & (keys.take(probes, mode="clip") < wanted)) * 2**bit
-    is_found = (places < ends) & (keys.take(places, mode="clip") == wanted)
-    return is_found, values.reshape(-1, n_values).take(codes.take(places[is_found]), axis=0)
-
-
 def _split(hashes: np.ndarray, shard_bits: int, slot_bits: int, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     below_shard = hashes << np.uint64(shard_bits)
     keys = below_shard << np.uint64(slot_bits) >> np.uint64(64 - 8 * key_type.itemsize)

@@ -2,7 +2,8 @@
 
 Tokens are the words of a text, with A to Z lower-cased, and one end token. Spark counts the words, then the
 longest n-grams, and derives each shorter order from the one above it. Every order is stored as sorted hash
-arrays, which the scoring tasks map into memory: scoring is one pass without a shuffle.
+arrays, which the scoring tasks map into memory: scoring is one pass without a shuffle. A table that outgrows
+one machine is searched shard by shard instead; see :mod:`riskframe.llm.lookups`.
 
 An entry of a lower order serves twice. It holds the n-gram's continuation count and, for the n-gram as a
 context, the total count of what follows it and how many followers were counted once, twice and more often.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import tallies
 from riskframe.llm.columns import doc_id, text_bytes
 from riskframe.llm.hash_arrays import HashTable, LookUp, format_shard
+from riskframe.llm.lookups import MAX_MAPPED_BYTES, map_with_tables
 from riskframe.llm.runtime import Columns, map_partitions, map_texts, save
 from riskframe.llm.words import Words, hash_rows, offsets_of, ranges
 from riskframe.sources.folders import read_record, temporary_folder, write_record
@@ -61,17 +63,15 @@ class LanguageModel:
         tables = [HashTable(**table) for table in saved["tables"]]
         return cls(folder, saved["n_tokens"], HashTable(**saved["vocabulary"]), tables, saved["spectra"])
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         The scores are log10 probabilities of the whole text: under a unigram model that adds 0.1 to every
         count, and under this model. All unknown words are one more word of the vocabulary. A null or empty
-        text is just the end token.
+        text is just the end token. No executor gets the whole of a table above ``max_mapped_bytes``.
         """
-        vocabulary = self.vocabulary.reader(docs.sparkSession, self.folder)
-        tables = [table.reader(docs.sparkSession, self.folder) for table in self.tables]
 
-        def scores(batch: pa.RecordBatch) -> Columns:
+        def scores(batch: pa.RecordBatch, vocabulary: LookUp, *tables: LookUp) -> Columns:
             lengths, words = _look_up_words(batch, vocabulary)
             n_words = sum(self.spectra[0][1:]) + 1
             base = (words[:, 1] + ADDED_COUNT) / (self.n_tokens + ADDED_COUNT * n_words)
@@ -82,7 +82,8 @@ class LanguageModel:
             return batch["doc_id"], lengths, n_known, base_score, score, 10 ** (-score / lengths)
 
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double"
-        return map_texts(docs.select(doc_id(), text_bytes()), scores, schema, _BATCH_BYTES)
+        texts, steps = docs.select(doc_id(), text_bytes()), [[self.vocabulary], self.tables]
+        return map_with_tables(texts, scores, schema, self.folder, steps, _BATCH_BYTES, max_mapped_bytes)
 
     def _probabilities(self, grams: np.ndarray, n_words: int, tables: Sequence[LookUp]) -> np.ndarray:
         """The probability of the last token of each n-gram, interpolated upwards from the uniform distribution."""
@@ -117,26 +118,27 @@ def fit_language_model(
     order: int = ORDER,
     shard_tokens: int = SHARD_TOKENS,
     fan_out_bits: int = tallies.FAN_OUT_BITS,
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
 ) -> LanguageModel:
     """Count all n-grams of all rows into an empty folder that every executor can read.
 
     Repeated rows count again. The number of shards grows with the corpus, so that each is built from
-    about ``shard_tokens`` tokens. A model of no rows knows only the unknown word.
+    about ``shard_tokens`` tokens. No executor gets the whole of a vocabulary above ``max_mapped_bytes``.
+    A model of no rows knows only the unknown word.
     """
     if order < 1:
         raise ValueError("The order is at least 1")
     spark, texts = docs.sparkSession, docs.select(text_bytes())
     counter = _Counter(folder, shard_tokens, fan_out_bits)
     vocabulary, n_tokens, n_words = counter.count_words(texts)
-    look_up = vocabulary.reader(spark, folder)
     bits = [counter.bits_for(n_words * _SENDERS_PER_WORD)] + [counter.bits_for(n_tokens)] * (order - 1)
 
-    def count_grams(batch: pa.RecordBatch) -> Columns:
+    def count_grams(batch: pa.RecordBatch, look_up: LookUp) -> Columns:
         lengths, words = _look_up_words(batch, look_up)
         return counter.deal(_with_ones(_grams(words[:, 0], lengths, order)), order, bits[-1])
 
-    orders = counter.count_orders(map_texts(texts, count_grams, tallies.SCHEMA, _BATCH_BYTES), bits)
-    tables, spectra = map(list, zip(*orders))
+    tally = map_with_tables(texts, count_grams, tallies.SCHEMA, folder, [[vocabulary]], _BATCH_BYTES, max_mapped_bytes)
+    tables, spectra = map(list, zip(*counter.count_orders(tally, bits)))
     model = LanguageModel(folder, n_tokens, vocabulary, tables, spectra)
     write_record(spark, f"{folder}/model.json", asdict(model))
     return model

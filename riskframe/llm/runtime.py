@@ -96,6 +96,19 @@ def columns_of(rows: Iterable[tuple]) -> Columns:
     return zip(*rows)
 
 
+def to_stream(batch: pa.RecordBatch) -> bytes:
+    """A batch as an Arrow stream."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def from_stream(stream: bytes | pa.NativeFile) -> pa.RecordBatch:
+    """Undo :func:`to_stream`, without copying."""
+    return pa.ipc.open_stream(stream).read_next_batch()
+
+
 def slices_of(sizes: np.ndarray, budget: int) -> list[slice]:
     """Cut a sequence into stretches whose sizes add up to less than ``budget`` plus that of their last item."""
     stretch = (np.cumsum(sizes, dtype=np.int64) - sizes) // budget

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from riskframe.llm import language_model, queries
+from riskframe.llm.hash_arrays import HashTable
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, lower_ascii, odd_rows, prose, words_of
 
@@ -77,6 +78,27 @@ def test_scores_match_the_textbook_model(spark, tmp_path, order, fan_out_bits):
     assert_same_rows(scores.drop("perplexity"), expected)
 
 
+def test_tables_too_large_to_map_give_the_same_scores(spark, tmp_path, monkeypatch):
+    training = odd_rows() + [(seed, prose(seed, seed % 40, 20)) for seed in range(100)] + [(7, "the same row")] * 60
+    rows = training + [(500, "W1 unseen w2")]
+    corpus, docs = documents(spark, training), documents(spark, rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(HashTable, "reader", lambda *_: pytest.fail("A whole table was sent to the executors"))
+        model = language_model.fit_language_model(corpus, str(tmp_path), shard_tokens=2000, max_mapped_bytes=0)
+        by_shard = model.score(docs, max_mapped_bytes=0)
+    textbook = TextbookModel([text for _, text in training], 3)
+    assert_same_rows(by_shard.select("doc_id", "score"), [(doc_id, textbook.score(text)) for doc_id, text in rows])
+    assert_same_rows(by_shard, model.score(docs))
+
+
+def test_one_large_table_with_empty_shards_among_mapped_ones(spark, tmp_path):
+    model = language_model.fit_language_model(documents(spark, [(1, "a b " * 20)]), str(tmp_path), 2, shard_tokens=2)
+    limit = max(table.n_bytes for table in model.tables) - 1
+    docs = documents(spark, [(1, "b a a b b"), (2, f"a {prose(2, 50)} b"), (3, None)])
+    assert_same_rows(model.score(docs, limit), model.score(docs))
+    assert model.score(documents(spark, []), limit).isEmpty()
+
+
 def test_a_model_in_a_remote_store_is_copied_to_the_executors(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     docs = documents(spark, [(1, "a b a")])
