@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
@@ -19,6 +21,8 @@ from riskframe.sources.folders import scratch_folder
 from riskframe.sources.shipping import ship_library
 
 BATCH_BYTES = 2 * 2**20
+# Smaller groups free too little memory to be worth handing back.
+_LARGE_GROUP_BYTES = 4 * 2**20
 
 # One value per output column: an Arrow array, a NumPy array or a list.
 Columns = Iterable[object]
@@ -68,7 +72,12 @@ def map_partitions(
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
     ship_library(df.sparkSession)
     layout = _arrow_schema(schema)
-    return df.mapInArrow(lambda batches: (_as_batch(columns, layout) for columns in work(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(columns, layout) for columns in work(batches))
+        release_freed_memory()
+
+    return df.mapInArrow(task, schema)
 
 
 def map_texts(
@@ -88,7 +97,25 @@ def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema:
     """``applyInArrow`` for a function that returns plain columns. The caller bounds the size of the groups."""
     ship_library(groups.session)
     layout = _arrow_schema(schema)
-    return groups.applyInArrow(lambda group: pa.Table.from_batches([_as_batch(work(group), layout)]), schema)
+
+    def one_group(group: pa.Table) -> pa.Table:
+        result = pa.Table.from_batches([_as_batch(work(group), layout)])
+        if group.nbytes > _LARGE_GROUP_BYTES:
+            release_freed_memory()
+        return result
+
+    return groups.applyInArrow(one_group, schema)
+
+
+def release_freed_memory() -> None:
+    """Hand back to the system what the allocators of Arrow and NumPy keep for reuse.
+
+    Spark keeps a Python worker between tasks, so its peak would otherwise count against the executor's memory
+    in all later stages, also in those that run no Python.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def columns_of(rows: Iterable[tuple]) -> Columns:
